@@ -15,10 +15,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.features import FEATURE_COLUMNS
+from sightline.session import ship_package
 
 ANOMALY_INPUTS = ("reqs_per_min", "cadence_std_ms", "non200_rate", "ja4_rarity_score", "cmcd_bl_avg", "referrer_entropy")
 KEY = ("channel_id", "session_id", "window_start")
@@ -77,6 +78,7 @@ def fit_isolation_forest(
     features: DataFrame, inputs=ANOMALY_INPUTS, n_trees: int = 100, sample_size: int = 256, seed: int = 7
 ) -> list[dict]:
     """Fit the forest; returns the trees (bounded by ``n_trees`` x ``sample_size``)."""
+    ship_package(features.sparkSession)
     filled = _features_filled(features, inputs)
     total = filled.count()
     if total == 0:
@@ -124,6 +126,7 @@ def anomaly_scores(features: DataFrame, trees: list[dict] | None = None, inputs=
     if trees is None:
         trees = fit_isolation_forest(features, inputs)
     spark = features.sparkSession
+    ship_package(spark)
     model = spark.sparkContext.broadcast(trees)
     filled = _features_filled(features, inputs)
 
@@ -208,16 +211,25 @@ def train_bot_model(features: DataFrame, reviews: DataFrame, test_share: float =
             LogisticRegression(featuresCol="x", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    train = data.where((F.col("split") == "train") & F.col("label").isNotNull()).withColumn(
-        "label", F.col("label").cast("double")
-    )
+    data = data.withColumn("label", F.col("label").cast("double")).persist()
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
+    stats = train.agg(F.count_distinct("label").alias("classes"), F.avg("label").alias("prior")).first()
+    if stats["classes"] < 2:
+        # One class (or none) among the training labels: no decision boundary
+        # exists, so every session gets the training prior.
+        prior = stats["prior"] if stats["prior"] is not None else 0.5
+        out = data.select(
+            "session_id", F.col("label").cast("int").alias("label"), "split", F.lit(float(prior)).alias("bot_probability")
+        )
+        return out, {"test_auc": None, "precision": None, "recall": None}, None
     model = pipe.fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(data.withColumn("label", F.col("label").cast("double")))
-    scored = scored.withColumn("bot_probability", vector_to_array("probability")[1])
+    scored = model.transform(data).withColumn("bot_probability", vector_to_array("probability")[1])
     test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test) if test.take(1) else None
+    test_classes = test.select("label").distinct().count()
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    auc = evaluator.evaluate(test) if test_classes == 2 else None
     conf = test.agg(
         F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
         F.count_if((F.col("prediction") == 1) & (F.col("label") == 0)).alias("fp"),
@@ -262,5 +274,4 @@ __all__ = [
     "session_labels",
     "session_inputs",
     "baseline_deviation",
-    "Window",
 ]

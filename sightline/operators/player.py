@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
+from sightline.session import ship_package
 
 EWMA_SCHEMA = "session_id string, timestamp timestamp, segment_sn bigint, kbps bigint, ewma_kbps bigint"
 
@@ -38,7 +39,7 @@ def segment_loads(beacons: DataFrame) -> DataFrame:
         "session_id",
         "timestamp",
         C.finite_decimal(F.col("data")["segment_sn"]).alias("sn"),
-        C.js_round(b * F.lit(8.0) / lt).cast("long").alias("kbps"),
+        C.js_round(F.try_divide(b * F.lit(8.0), lt)).cast("long").alias("kbps"),
         lt.alias("lt"),
     ).where(F.col("kbps").isNotNull() & (F.col("lt") > 0))
 
@@ -65,6 +66,7 @@ def _ewma_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def throughput_ewma(beacons: DataFrame) -> DataFrame:
     """Per player session, each segment's throughput and the rounded moving average after it."""
+    ship_package(beacons.sparkSession)
     loads = segment_loads(beacons).select("session_id", "timestamp", "sn", "kbps")
     return loads.groupBy("session_id").applyInPandas(_ewma_group, EWMA_SCHEMA)
 

@@ -49,3 +49,39 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared directory for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs).
+
+    When the package is not installed on the workers, a zip of its source is
+    written once per application to the shared folder and added with
+    ``addPyFile``.  Remote shared folders are left alone: there the package is
+    expected to be installed on the cluster.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target_dir = base.replace("file:", "", 1) if base.startswith("file:") else base
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"sightline-{app}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("sightline", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
