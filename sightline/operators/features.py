@@ -272,3 +272,62 @@ def ja4_frequency(cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
             "rarity"
         ),
     )
+
+
+# Reference SQL (DuckDB) for session_features, written with window functions
+# instead of arrays so that it checks the array code independently.
+SESSION_FEATURES_SQL = r"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, channel_id, session_id ORDER BY ts) AS copy_no
+    FROM cdn_requests
+    WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+  ) WHERE copy_no = 1
+), w AS (
+  SELECT *,
+    to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+    CASE WHEN regexp_matches(cmcd['bl'], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+         THEN TRY_CAST(trim(cmcd['bl']) AS DOUBLE) END AS bl,
+    CASE WHEN regexp_matches(cmcd['br'], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(cmcd['br']) AS BIGINT) END AS br
+  FROM v
+), g AS (
+  SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER k) / 1000.0 AS gap_ms,
+         row_number() OVER k AS pos
+  FROM w WINDOW k AS (PARTITION BY channel_id, session_id, window_start ORDER BY ts, request_id)
+), brc AS (
+  SELECT channel_id, session_id, window_start,
+         count(*) FILTER (WHERE prev_br IS NOT NULL AND br != prev_br) AS changes
+  FROM (SELECT *, lag(br) OVER (PARTITION BY channel_id, session_id, window_start ORDER BY ts, request_id) AS prev_br
+        FROM w WHERE br IS NOT NULL) GROUP BY channel_id, session_id, window_start
+), ent AS (
+  SELECT channel_id, session_id, window_start, -sum(p * log2(p)) AS entropy FROM (
+    SELECT channel_id, session_id, window_start, referrer,
+           count(*) / sum(count(*)) OVER (PARTITION BY channel_id, session_id, window_start) AS p
+    FROM w WHERE referrer IS NOT NULL AND length(referrer) > 0
+    GROUP BY channel_id, session_id, window_start, referrer) GROUP BY channel_id, session_id, window_start
+), base AS (
+  SELECT channel_id, session_id, window_start,
+    count(*) AS n_events,
+    count(DISTINCT path) FILTER (WHERE path LIKE '%.ts' OR path LIKE '%.m4s') AS unique_segments,
+    coalesce(avg(ttfb_ms) FILTER (WHERE ttfb_ms IS NOT NULL AND ttfb_ms != 0), 0) AS avg_ttfb_ms,
+    CASE WHEN count(*) < 3 THEN 0 ELSE stddev_samp(gap_ms) END AS cadence_std_ms,
+    count(*) FILTER (WHERE coalesce(status, 200) != 200) / count(*) AS non200_rate,
+    coalesce(avg(bl), 0) AS cmcd_bl_avg,
+    max(CASE WHEN pos = 1 THEN ja4 END) AS first_ja4,
+    max(CASE WHEN pos = 1 THEN asn END) AS first_asn,
+    bool_or(pos = 1 AND asn IS NULL) AS first_asn_null
+  FROM g GROUP BY channel_id, session_id, window_start
+)
+SELECT b.channel_id, b.session_id, b.window_start, b.window_start + INTERVAL 5 MINUTE AS window_end,
+  b.n_events, b.n_events / 5.0 AS reqs_per_min, b.unique_segments, b.avg_ttfb_ms, b.cadence_std_ms,
+  b.non200_rate, b.cmcd_bl_avg, coalesce(c.changes, 0) AS cmcd_br_changes,
+  CASE WHEN b.first_ja4 IS NULL OR length(b.first_ja4) = 0 THEN 0.0
+       WHEN contains(lower(b.first_ja4), 'bot') OR length(b.first_ja4) < 20 THEN 0.9
+       WHEN starts_with(b.first_ja4, 'ja4h_') THEN 0.3 ELSE 0.6 END AS ja4_rarity_score,
+  CASE WHEN b.first_asn IN (16509, 13335, 15169, 8075, 14061) THEN 'hosting'
+       WHEN b.first_asn_null OR b.first_asn = 0 THEN 'unknown' ELSE 'residential' END AS asn_type,
+  coalesce(e.entropy, 0) AS referrer_entropy
+FROM base b
+LEFT JOIN brc c USING (channel_id, session_id, window_start)
+LEFT JOIN ent e USING (channel_id, session_id, window_start)
+"""

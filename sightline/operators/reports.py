@@ -511,3 +511,177 @@ def session_timeline(cdn: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         "status",
         ((F.unix_micros("ts") - F.unix_micros(prev)) / F.lit(1000.0)).alias("gap_ms"),
     )
+
+
+# Reference SQL (DuckDB) for the decision reports at the default as_of.
+_AS_OF = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_ACTIONS = (
+    "count(*) FILTER (WHERE action = 'count') AS counted, "
+    "count(*) FILTER (WHERE action = 'suppress') AS suppressed, "
+    "count(*) FILTER (WHERE action = 'challenge') AS challenged, "
+    "count(*) FILTER (WHERE action = 'block') AS blocked"
+)
+
+ANALYTICS_SUMMARY_SQL = f"""
+SELECT count(*) AS total_decisions, count(DISTINCT session_id) AS unique_sessions,
+       count(DISTINCT channel_id) AS unique_channels, {_ACTIONS},
+       round(avg(score), 3) AS avg_score, round(quantile_cont(score, 0.95), 3) AS p95_score
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}
+"""
+
+HOURLY_ACTIONS_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, {_ACTIONS}, count(*) AS total
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}
+GROUP BY 1 ORDER BY 1
+"""
+
+MINUTE_THROUGHPUT_SQL = f"""
+SELECT date_trunc('minute', ts) AS minute, count(*) AS decisions, count(*) / 60.0 AS decisions_per_second,
+       quantile_cont(score, 0.95) AS p95_score
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 1 HOUR AND ts < {_AS_OF}
+GROUP BY 1 ORDER BY 1
+"""
+
+WEEKLY_REVIEW_SQL = f"""
+SELECT count(*) AS total_decisions, avg(score) AS avg_score,
+       count(*) FILTER (WHERE action = 'block') / nullif(count(*), 0) AS block_rate,
+       count(*) FILTER (WHERE action = 'challenge') / nullif(count(*), 0) AS challenge_rate,
+       count(*) / 604800.0 AS decisions_per_second, quantile_cont(score, 0.95) AS p95_score
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 7 DAY AND ts < {_AS_OF}
+"""
+
+MONTHLY_VOLUME_SQL = f"""
+SELECT CAST(year(ts) * 100 + month(ts) AS INTEGER) AS month, count(*) AS decisions,
+       count(DISTINCT session_id) AS unique_sessions, count(DISTINCT channel_id) AS unique_channels
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 3 MONTH AND ts < {_AS_OF}
+GROUP BY 1 ORDER BY 1
+"""
+
+CHANNEL_1H_SQL = f"""
+SELECT channel_id, date_trunc('hour', ts) AS hour, count(DISTINCT session_id) AS unique_sessions,
+       count(*) AS decisions, avg(score) AS avg_score, {_ACTIONS}
+FROM decision_log GROUP BY 1, 2
+"""
+
+CHANNEL_METRICS_BY_SCORE_SQL = f"""
+SELECT channel_id, count(DISTINCT session_id) AS unique_viewers,
+       count(*) FILTER (WHERE score < 0.3) AS count_band,
+       count(*) FILTER (WHERE score >= 0.3 AND score < 0.5) AS suppress_band,
+       count(*) FILTER (WHERE score >= 0.5 AND score < 0.8) AS challenge_band,
+       count(*) FILTER (WHERE score >= 0.8) AS block_band,
+       CAST(count(*) FILTER (WHERE score < 0.3)
+            + floor(CAST(count(*) FILTER (WHERE score >= 0.5 AND score < 0.8) AS DOUBLE) * 0.7) AS BIGINT)
+         AS adjusted_viewers,
+       round(avg(score), 3) AS avg_score
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}
+GROUP BY 1
+"""
+
+LATEST_DECISIONS_SQL = """
+SELECT session_id, count(*) OVER (PARTITION BY session_id) AS decisions, channel_id, ts, score, reasons, action
+FROM decision_log
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY ts DESC, score DESC, action DESC) = 1
+"""
+
+HEAVY_IPS_SQL = f"""
+SELECT client_ip, count(*) AS request_count, count(DISTINCT session_id) AS unique_sessions,
+       count(*) / nullif(count(DISTINCT session_id), 0) AS ratio
+FROM cdn_requests WHERE ts >= {_AS_OF} - INTERVAL 1 HOUR AND ts < {_AS_OF}
+GROUP BY 1 HAVING count(*) / nullif(count(DISTINCT session_id), 0) > 100
+ORDER BY request_count DESC, client_ip NULLS FIRST
+"""
+
+TOP_RISK_SESSIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, ts DESC, session_id, channel_id, action) AS INTEGER) AS rank,
+       session_id, channel_id, ts, score, action, reasons
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 1 HOUR AND ts < {_AS_OF}
+QUALIFY rank <= 100
+"""
+
+ATTACK_PATTERNS_SQL = f"""
+SELECT reasons, count(*) AS occurrences, count(DISTINCT session_id) AS unique_sessions,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, array_to_string(reasons, ',')) AS INTEGER) AS rank
+FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 30 DAY AND ts < {_AS_OF} AND score > 0.7
+GROUP BY reasons QUALIFY rank <= 10
+"""
+
+FALSE_POSITIVES_BY_ACTION_SQL = f"""
+WITH reviewed AS (
+  SELECT DISTINCT session_id FROM session_reviews
+  WHERE review_date >= {_AS_OF} - INTERVAL 7 DAY AND review_date < {_AS_OF}
+)
+SELECT d.action, count(r.session_id) AS false_positives, count(*) AS total_actions,
+       count(r.session_id) / count(*) AS fp_rate
+FROM decision_log d LEFT JOIN reviewed r USING (session_id)
+WHERE d.ts >= {_AS_OF} - INTERVAL 7 DAY AND d.ts < {_AS_OF}
+GROUP BY 1 ORDER BY fp_rate DESC, action
+"""
+
+FALSE_POSITIVE_RATE_SQL = f"""
+WITH latest AS (
+  SELECT session_id, lower(trim(arg_max(manual_review_result, (review_date, review_id)))) AS result
+  FROM session_reviews GROUP BY 1
+)
+SELECT count(*) AS flagged, count(*) FILTER (WHERE l.result = 'legitimate') AS legitimate,
+       count(*) FILTER (WHERE l.result = 'legitimate') / nullif(count(*), 0) AS fp_rate
+FROM decision_log d LEFT JOIN latest l USING (session_id)
+WHERE d.ts >= {_AS_OF} - INTERVAL 1 HOUR AND d.ts < {_AS_OF} AND d.score > 0.5
+"""
+
+TOP_ASNS_SQL = f"""
+WITH d AS (
+  SELECT * FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}
+), p AS (
+  SELECT d.channel_id, coalesce(r.asn, 0) AS asn, d.session_id, d.score
+  FROM d JOIN cdn_requests r ON r.session_id = d.session_id
+)
+SELECT channel_id, asn, count(*) AS pairs, count(DISTINCT session_id) AS distinct_sessions,
+       round(avg(score), 3) AS avg_score,
+       CAST(row_number() OVER (PARTITION BY channel_id ORDER BY count(*) DESC, asn) AS INTEGER) AS rank
+FROM p GROUP BY channel_id, asn QUALIFY rank <= 10
+"""
+
+GEO_DISTRIBUTION_SQL = f"""
+WITH d AS (
+  SELECT * FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}
+), p AS (
+  SELECT d.channel_id, r.country, d.session_id FROM d JOIN cdn_requests r ON r.session_id = d.session_id
+)
+SELECT channel_id, country, count(*) AS pairs, count(DISTINCT session_id) AS distinct_sessions,
+       CAST(row_number() OVER (PARTITION BY channel_id ORDER BY count(*) DESC, country NULLS LAST) AS INTEGER) AS rank
+FROM p GROUP BY channel_id, country QUALIFY rank <= 20
+"""
+
+REQUESTS_PER_5M_SQL = """
+SELECT to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, count(*) AS requests
+FROM cdn_requests WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+SESSION_TIMELINE_SQL = """
+WITH v AS (
+  SELECT * FROM cdn_requests WHERE session_id IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts) = 1
+)
+SELECT session_id, row_number() OVER w AS seq, request_id, ts, path, status,
+       (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1000.0 AS gap_ms
+FROM v WINDOW w AS (PARTITION BY session_id ORDER BY ts, request_id)
+"""
+
+DETECTION_QUALITY_SQL = """
+WITH labels AS (
+  SELECT session_id, lower(trim(arg_max(manual_review_result, (review_date, review_id)))) AS result
+  FROM session_reviews GROUP BY 1
+), d AS (
+  SELECT DISTINCT ts, session_id, channel_id, score, confidence, reasons, action, model_version,
+         CAST(features AS VARCHAR) AS f
+  FROM decision_log
+)
+SELECT coalesce(model_version, 'unknown') AS model_version, CAST(ts AS DATE) AS day,
+  count(*) FILTER (WHERE action IN ('challenge', 'block') AND result = 'bot') AS tp,
+  count(*) FILTER (WHERE action IN ('challenge', 'block') AND result = 'legitimate') AS fp,
+  count(*) FILTER (WHERE action NOT IN ('challenge', 'block') AND result = 'bot') AS fn,
+  count(*) FILTER (WHERE action NOT IN ('challenge', 'block') AND result = 'legitimate') AS tn,
+  tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall, fp / nullif(fp + tn, 0) AS fpr
+FROM d JOIN labels USING (session_id) WHERE result IN ('bot', 'legitimate')
+GROUP BY 1, 2
+"""
