@@ -261,8 +261,10 @@ def ja4_frequency(cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
-    top = per.agg(F.max("requests").alias("max_requests"))
-    return per.crossJoin(F.broadcast(top)).select(
+    # The maximum is a one-row aggregate; it is joined back on a constant key
+    # as a broadcast, so the per-fingerprint rows never move.
+    top = per.agg(F.max("requests").alias("max_requests")).withColumn("_one", F.lit(1))
+    return per.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").select(
         "ja4",
         "requests",
         "sessions",

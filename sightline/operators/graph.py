@@ -104,3 +104,11 @@ def bot_farm_clusters(
     if with_members:
         return clusters, members
     return clusters
+
+
+def run_bot_farm_clusters(cdn: DataFrame, dec: DataFrame, out_dir: str, min_size: int = 5, max_degree: int = 1000) -> None:
+    """Write the clusters and the session-to-cluster membership."""
+    clusters, members = bot_farm_clusters(cdn, dec, min_size, max_degree, with_members=True)
+    base = out_dir.rstrip("/")
+    members.write.mode("overwrite").parquet(f"{base}/members")
+    clusters.write.mode("overwrite").parquet(f"{base}/clusters")

@@ -242,3 +242,20 @@ def subject_erasure(tables: dict, requests: DataFrame) -> DataFrame:
     return agg.select(
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"
     )
+
+
+def run_subject_erasure(tables: dict, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Rewrite every table without the subjects' rows and record the requests as done.
+
+    Returns the per-table counts.  Tables are written under ``out_dir``; the
+    request log gets ``done_at`` set to the run time.
+    """
+    base = out_dir.rstrip("/")
+    sessions, viewers = erasure_subjects(requests, tables["player_beacons"])
+    sessions = sessions.checkpoint(eager=True)
+    viewers = viewers.checkpoint(eager=True)
+    kept = erase_subjects(tables, sessions, viewers)
+    for name, df in kept.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    requests.withColumn("done_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{base}/erasure_done")
+    return subject_erasure(tables, requests)

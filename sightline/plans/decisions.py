@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
 from sightline.operators import features, reports, scoring
+from sightline.sources.sinks import write_table
 
 
 def batch_decisions(cdn: DataFrame) -> DataFrame:
@@ -14,6 +15,11 @@ def batch_decisions(cdn: DataFrame) -> DataFrame:
     return scoring.stream_rule_decisions(features.session_features(cdn))
 
 
+def run_batch_decisions(cdn: DataFrame, path: str) -> None:
+    """Store the decisions partitioned by day of ``ts``, sorted by channel, session and time."""
+    write_table(batch_decisions(cdn), path, sort_by=("channel_id", "session_id", "ts"), day_from="ts")
+
+
 def adjusted_viewers(decisions: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
     """Per channel: raw viewers, action rows and adjusted viewers over a lookback."""
     dec = reports.lookback(decisions, as_of, hours)
