@@ -20,7 +20,7 @@ WINDOW = "5 minutes"
 
 def _windows(cdn: DataFrame) -> DataFrame:
     """Session windows of the feature job with their event and segment counts."""
-    win = features.window_events(features.valid_requests(cdn), WINDOW)
+    win = features.window_events(features.valid_requests(cdn), WINDOW, fields=("path",))
     return win.select(
         "channel_id",
         "session_id",

@@ -40,30 +40,41 @@ def valid_requests(cdn: DataFrame) -> DataFrame:
     return cdn.where(C.valid_request())
 
 
-def request_struct(cdn: DataFrame) -> DataFrame:
-    """The narrow per-request record the window arrays are built from."""
+# Fields each window record can carry; jobs collect only the ones they use, so
+# the scan reads only those columns and the shuffled arrays stay narrow.
+_FIELDS = {
+    "ts_us": lambda: F.unix_micros("ts"),
+    "request_id": lambda: F.col("request_id"),
+    "path": lambda: F.col("path"),
+    "ttfb_ms": lambda: F.col("ttfb_ms"),
+    "status": lambda: F.col("status"),
+    "bl": lambda: C.finite_decimal(F.col("cmcd")["bl"]),
+    "br": lambda: C.whole_number(F.col("cmcd")["br"]),
+    "mtp": lambda: C.finite_decimal(F.col("cmcd")["mtp"]),
+    "ja4": lambda: F.col("ja4"),
+    "asn": lambda: F.col("asn"),
+    "referrer": lambda: F.col("referrer"),
+    "country": lambda: F.col("country"),
+}
+FEATURE_FIELDS = ("ts_us", "request_id", "path", "ttfb_ms", "status", "bl", "br", "ja4", "asn", "referrer")
+
+
+def request_struct(cdn: DataFrame, fields=FEATURE_FIELDS) -> DataFrame:
+    """The narrow per-request record the window arrays are built from.
+
+    ``ts_us`` and ``request_id`` always lead, so sorting the array orders it
+    by time, then request id.
+    """
+    names = ["ts_us", "request_id"] + [f for f in fields if f not in ("ts_us", "request_id")]
     return cdn.select(
         "channel_id",
         "session_id",
         "ts",
-        F.struct(
-            F.unix_micros("ts").alias("ts_us"),
-            F.col("request_id"),
-            F.col("path"),
-            F.col("ttfb_ms"),
-            F.col("status"),
-            C.finite_decimal(F.col("cmcd")["bl"]).alias("bl"),
-            C.whole_number(F.col("cmcd")["br"]).alias("br"),
-            C.finite_decimal(F.col("cmcd")["mtp"]).alias("mtp"),
-            F.col("ja4"),
-            F.col("asn"),
-            F.col("referrer"),
-            F.col("country"),
-        ).alias("e"),
+        F.struct(*[_FIELDS[n]().alias(n) for n in names]).alias("e"),
     )
 
 
-def window_events(cdn: DataFrame, window: str = "5 minutes", slide: str | None = None) -> DataFrame:
+def window_events(cdn: DataFrame, window: str = "5 minutes", slide: str | None = None, fields=FEATURE_FIELDS) -> DataFrame:
     """One row per non-empty (channel, session, window) with its requests.
 
     ``ev`` holds the distinct requests sorted by ``(ts, request_id)``.  Input
@@ -71,7 +82,7 @@ def window_events(cdn: DataFrame, window: str = "5 minutes", slide: str | None =
     """
     win = F.window("ts", window, slide) if slide else F.window("ts", window)
     return (
-        request_struct(cdn)
+        request_struct(cdn, fields)
         .groupBy("channel_id", "session_id", win.alias("w"))
         .agg(F.collect_set("e").alias("ev"))
         .select(
@@ -226,7 +237,7 @@ def consistency_features(cdn: DataFrame, window: str = "5 minutes") -> DataFrame
     CMCD ``mtp`` values (0 when none or mean 0); ``geo_consistency`` is the
     share of the window's requests from its most common country (1 if none).
     """
-    win = window_events(valid_requests(cdn), window)
+    win = window_events(valid_requests(cdn), window, fields=("mtp", "country"))
     df = win.withColumn("mtps", F.expr("filter(transform(ev, e -> e.mtp), x -> x IS NOT NULL)")).withColumn(
         "countries",
         F.expr("array_sort(filter(transform(ev, e -> e.country), c -> c IS NOT NULL AND length(c) > 0))"),

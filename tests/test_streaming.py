@@ -79,18 +79,30 @@ def test_stream_equals_batch_and_quarantines(spark, tmp_path):
 
 
 def test_restart_from_checkpoint_repeats_nothing(spark, tmp_path):
-    feed_dir = str(tmp_path / "feed")
-    feed = make_feed(spark, feed_dir, n_files=6)
+    # The first run sees half of the feed files, one file per micro-batch, and
+    # stops; the restart from the same checkpoint sees the whole folder.
+    staged = str(tmp_path / "staged")
+    feed = make_feed(spark, staged, n_files=6)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    feed_dir = tmp_path / "feed"
+    feed_dir.mkdir()
+    for name in files[:3]:
+        os.link(os.path.join(staged, name), feed_dir / name)
     out = str(tmp_path / "out")
-    first = jobs.start_decision_stream(
-        spark, jobs.read_feed_stream(spark, feed_dir, max_files_per_trigger=1), out, trigger={"processingTime": "0 seconds"}
+    jobs.await_all(
+        jobs.start_decision_stream(spark, jobs.read_feed_stream(spark, str(feed_dir), max_files_per_trigger=1), out)
+    )
+    first = jobs.read_decisions(spark, out).count()
+    for name in files[3:]:
+        os.link(os.path.join(staged, name), feed_dir / name)
+    jobs.await_all(
+        jobs.start_decision_stream(spark, jobs.read_feed_stream(spark, str(feed_dir), max_files_per_trigger=1), out)
     )
-    jobs.stop_after_batches(first, 2)
-    committed = len(os.listdir(os.path.join(out, "_checkpoints", "decisions", "commits")))
-    assert committed < 6
-    jobs.run_decision_stream(spark, feed_dir, out)
     got = jobs.read_decisions(spark, out).select(*COLS).toPandas()
-    assert_same_rows(got, batch_expected(feed).select(*COLS).toPandas())
+    expected = batch_expected(feed).select(*COLS).toPandas()
+    assert 0 < first
+    assert_same_rows(got, expected)
+    assert jobs.read_audit(spark, out).count() == len(expected)
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
     assert bad.count() == bad.select("feed_offset").distinct().count() == 3
 
