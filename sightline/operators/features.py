@@ -267,7 +267,8 @@ def ja4_frequency(cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
     start = C.seconds_before(end, hours * 3600)
     rows = valid_requests(cdn).where((F.col("ts") >= start) & (F.col("ts") < end) & C.present("ja4"))
     per = rows.groupBy("ja4").agg(
-        F.count(F.lit(1)).alias("requests"),
+        # Repeated deliveries of one request count once.
+        F.count_distinct("request_id").alias("requests"),
         F.count_distinct("session_id").alias("sessions"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),

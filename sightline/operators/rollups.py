@@ -115,7 +115,8 @@ def daily_session_sketches(cdn: DataFrame, lg_config_k: int = 14) -> DataFrame:
     rows = cdn.where(C.valid_request())
     return rows.groupBy("channel_id", F.to_date("ts").alias("day")).agg(
         F.hll_sketch_agg("session_id", lg_config_k).alias("sessions_sketch"),
-        F.count(F.lit(1)).alias("requests"),
+        # Repeated deliveries of one request count once.
+        F.count_distinct("request_id").alias("requests"),
     )
 
 
