@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline import config
 from sightline.functions import columns as C
 
 FEATURE_COLUMNS = (

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
-from sightline.operators.reports import action_counts
 
 # Whole non-negative integer text (buffer length as the rollup reads it).
 UNSIGNED_TEXT = r"^[0-9]+$"
@@ -159,5 +158,4 @@ __all__ = [
     "approx_channel_uniques",
     "weekly_uniques_from_sketches",
     "approx_score_quantiles",
-    "action_counts",
 ]
