@@ -201,3 +201,15 @@ def runbook_actions(decisions: DataFrame) -> DataFrame:
         r.alias("action_runbook"),
         (d != r).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) for the action ladders over stored scores.
+RUNBOOK_ACTIONS_SQL = """
+SELECT ts, session_id, score, action AS stored_action,
+  CASE WHEN score >= 0.8 THEN 'block' WHEN score >= 0.5 THEN 'challenge' WHEN score >= 0.3 THEN 'suppress'
+       ELSE 'count' END AS action_default,
+  CASE WHEN score >= 0.9 THEN 'block' WHEN score >= 0.7 THEN 'challenge' WHEN score >= 0.3 THEN 'suppress'
+       ELSE 'count' END AS action_runbook,
+  action_default != action_runbook AS changed
+FROM decision_log
+"""
