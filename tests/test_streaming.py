@@ -120,3 +120,16 @@ def test_session_state_stream_matches_batch_spans(spark, tmp_path):
         "channel_id", "session_id", "first_seen", "last_activity", "request_count", "ja4"
     )
     assert_same_rows(got, exp.toPandas())
+
+
+def test_multi_horizon_streams_match_batch(spark, tmp_path):
+    from sightline.operators import features
+
+    feed_dir = str(tmp_path / "feed")
+    feed = make_feed(spark, feed_dir)
+    out = str(tmp_path / "out")
+    jobs.await_all(jobs.start_multi_horizon_streams(spark, jobs.read_feed_stream(spark, feed_dir), out))
+    got = jobs.read_multi_horizon(spark, out)
+    good = feed_codec.good_cdn(jobs.decoded_feed(feed)).select(*feed_codec.CDN_COLUMNS)
+    exp = features.multi_horizon_features(good)
+    assert_same_rows(got.select(*exp.columns).toPandas(), exp.toPandas())
