@@ -684,3 +684,65 @@ SELECT coalesce(model_version, 'unknown') AS model_version, CAST(ts AS DATE) AS
 FROM d JOIN labels USING (session_id) WHERE result IN ('bot', 'legitimate')
 GROUP BY 1, 2
 """
+
+SUSPICIOUS_ASNS_SQL = f"""
+WITH p AS (
+  SELECT coalesce(r.asn, 0) AS asn, d.session_id, d.score
+  FROM decision_log d JOIN cdn_requests r ON r.session_id = d.session_id
+  WHERE d.ts >= {_AS_OF} - INTERVAL 30 DAY AND d.ts < {_AS_OF}
+)
+SELECT asn, count(*) AS pairs, count(DISTINCT session_id) AS distinct_sessions, avg(score) AS avg_score,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, asn) AS INTEGER) AS rank
+FROM p GROUP BY asn HAVING count(*) > 1000 AND avg(score) > 0.5 QUALIFY rank <= 10
+"""
+
+RULE_HIT_RATES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ts, session_id, channel_id, score, confidence, reasons, action, model_version,
+         CAST(features AS VARCHAR) AS f
+  FROM decision_log
+), t AS (
+  SELECT CAST(ts AS DATE) AS day, coalesce(model_version, 'unknown') AS model_version, list_distinct(reasons) AS r
+  FROM d
+), n AS (SELECT day, model_version, count(*) AS decisions FROM t GROUP BY 1, 2)
+SELECT day, model_version, reason, count(*) AS hits, n.decisions, count(*) / n.decisions AS hit_rate
+FROM (SELECT day, model_version, unnest(r) AS reason FROM t) JOIN n USING (day, model_version)
+GROUP BY day, model_version, reason, n.decisions
+"""
+
+SCORE_DRIFT_SQL = f"""
+WITH rows AS (
+  SELECT coalesce(model_version, 'unknown') AS model_version, ts >= {_AS_OF} - INTERVAL 7 DAY AS cur,
+         least(floor(score * 10), 9) AS bin
+  FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 14 DAY AND ts < {_AS_OF}
+), tagged AS (SELECT * FROM rows UNION ALL SELECT 'all', cur, bin FROM rows),
+tot AS (
+  SELECT model_version, count(*) FILTER (WHERE cur) AS current_rows, count(*) FILTER (WHERE NOT cur) AS baseline_rows
+  FROM tagged GROUP BY 1 HAVING current_rows > 0 AND baseline_rows > 0
+), bins AS (SELECT model_version, b AS bin FROM tot, range(10) t(b)),
+shares AS (
+  SELECT bins.model_version, bins.bin,
+    greatest(count(*) FILTER (WHERE tagged.cur) / any_value(tot.current_rows), 0) AS p0,
+    count(*) FILTER (WHERE NOT tagged.cur) / any_value(tot.baseline_rows) AS q0
+  FROM bins JOIN tot USING (model_version)
+  LEFT JOIN tagged ON tagged.model_version = bins.model_version AND tagged.bin = bins.bin
+  GROUP BY 1, 2
+)
+SELECT s.model_version, sum((p - q) * ln(p / q)) AS psi, any_value(t.current_rows) AS current_rows,
+       any_value(t.baseline_rows) AS baseline_rows
+FROM (SELECT model_version, CASE WHEN p0 = 0 THEN 0.0001 ELSE p0 END AS p,
+             CASE WHEN q0 = 0 THEN 0.0001 ELSE q0 END AS q FROM shares) s
+JOIN tot t USING (model_version) GROUP BY 1
+"""
+
+ACCESS_LOG_CALLERS_SQL = """
+WITH c AS (
+  SELECT split_part(line, ' ', 1) AS caller, count(*) AS calls FROM api_access_lines
+  WHERE contains(line, 'POST /api/v1/score') GROUP BY 1
+), r AS (
+  SELECT caller, calls, CAST(row_number() OVER (ORDER BY calls DESC, caller) AS INTEGER) AS rank,
+         calls > 1000 AS over_limit
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 10 OR over_limit
+"""

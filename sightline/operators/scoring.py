@@ -213,3 +213,64 @@ SELECT ts, session_id, score, action AS stored_action,
   action_default != action_runbook AS changed
 FROM decision_log
 """
+
+
+def _rule_sql(rules: list[tuple[str, float, str]]) -> tuple[str, str]:
+    """(score, reasons) SQL for ordered (reason, weight, condition) rules."""
+    total = "0.0"
+    for _, w, cond in rules:
+        total = f"({total} + CASE WHEN coalesce({cond}, false) THEN {w} ELSE 0.0 END)"
+    reasons = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{r}' END" for r, _, cond in rules)
+    return f"least(1.0, {total})", f"list_filter([{reasons}], lambda x: x IS NOT NULL)"
+
+
+_V1_RULES_SQL = [
+    ("datacenter_asn", 0.4, "asn_type = 'hosting'"),
+    ("lockstep_cadence", 0.3, "cadence_std_ms < 10"),
+    ("high_error_rate", 0.2, "non200_rate > 0.1"),
+    ("cmcd_inconsistent", 0.25, "cmcd_bl_avg > 10000 AND non200_rate > 0.05"),
+]
+_STREAM_RULES_SQL = [
+    ("datacenter_asn", 0.4, "asn_type = 'hosting'"),
+    ("lockstep_cadence", 0.3, "cadence_std_ms < 20"),
+    ("high_error_rate", 0.2, "non200_rate > 0.1"),
+    ("unusual_request_rate", 0.15, "(reqs_per_min > 20 OR reqs_per_min < 5)"),
+    ("uncommon_ja4", 0.25, "ja4_rarity_score > 0.7"),
+    ("cmcd_inconsistent", 0.2, "cmcd_bl_avg > 0 AND cmcd_bl_avg > 10000 AND cmcd_br_changes > 10"),
+    ("low_referrer_entropy", 0.1, "referrer_entropy < 0.5"),
+    ("impossible_segment_ratio", 0.3, "unique_segments > 2 * reqs_per_min"),
+]
+_LADDER_SQL = (
+    "CASE WHEN {s} >= 0.8 THEN 'block' WHEN {s} >= 0.5 THEN 'challenge' WHEN {s} >= 0.3 THEN 'suppress' "
+    "ELSE 'count' END"
+)
+
+
+def v1_rule_scores_sql(features_sql: str) -> str:
+    score, reasons = _rule_sql(_V1_RULES_SQL)
+    return f"""
+WITH f AS ({features_sql}), s AS (SELECT *, {score} AS score, {reasons} AS reasons FROM f)
+SELECT channel_id, session_id, window_end, score, 0.9 AS confidence, reasons,
+       {_LADDER_SQL.format(s='score')} AS action, 'rules_v1.0' AS model_version
+FROM s
+"""
+
+
+def stream_decisions_sql(features_sql: str) -> str:
+    """Stream-rule decisions (without the free-form feature map) over a features query."""
+    score, reasons = _rule_sql(_STREAM_RULES_SQL)
+    return f"""
+WITH f AS ({features_sql}), s AS (SELECT *, {score} AS raw, {reasons} AS reasons FROM f)
+SELECT window_end AS ts, session_id, channel_id, round(raw, 3) AS score, 0.8 AS confidence, reasons,
+       {_LADDER_SQL.format(s='raw')} AS action, 'v2.0_advanced' AS model_version
+FROM s
+"""
+
+
+def _features_sql() -> str:
+    from sightline.operators.features import SESSION_FEATURES_SQL
+
+    return SESSION_FEATURES_SQL
+
+
+V1_RULE_SCORES_SQL = v1_rule_scores_sql(_features_sql())

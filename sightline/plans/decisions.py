@@ -51,3 +51,28 @@ def adjusted_viewers_from_logs(cdn: DataFrame, as_of=None, hours: float = 24) ->
     start = C.seconds_before(end, hours * 3600 + 300)
     recent = cdn.where((F.col("ts") >= start) & (F.col("ts") < end))
     return adjusted_viewers(batch_decisions(recent), as_of, hours)
+
+
+def _adjusted_viewers_sql() -> str:
+    from sightline.operators.features import SESSION_FEATURES_SQL
+    from sightline.operators.scoring import stream_decisions_sql
+
+    return f"""
+WITH d AS ({stream_decisions_sql(SESSION_FEATURES_SQL)})
+SELECT channel_id, count(DISTINCT session_id) AS raw_viewers,
+       count(*) FILTER (WHERE action = 'count') AS counted,
+       count(*) FILTER (WHERE action = 'suppress') AS suppressed,
+       count(*) FILTER (WHERE action = 'challenge') AS challenged,
+       count(*) FILTER (WHERE action = 'block') AS blocked,
+       CAST(count(*) FILTER (WHERE action = 'count')
+            + floor(CAST(count(*) FILTER (WHERE action = 'challenge') AS DOUBLE) * 0.7) AS BIGINT) AS adjusted_viewers,
+       round(avg(score), 3) AS avg_score
+FROM d
+WHERE ts >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 24 HOUR AND ts < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+GROUP BY channel_id
+"""
+
+
+# Reference SQL (DuckDB) for the end-to-end viewer counts, built on the
+# window-function features query and the stream rules written in SQL.
+ADJUSTED_VIEWERS_FROM_LOGS_SQL = _adjusted_viewers_sql()
