@@ -163,3 +163,60 @@ def channel_features(cdn: DataFrame, dec: DataFrame, chat: DataFrame) -> DataFra
         F.greatest(F.lit(0.0), "geo_entropy").alias("geo_entropy"),
         "asn_concentration",
     )
+
+
+# Reference SQL (DuckDB) built on the window-function features query.
+def _windows_sql() -> str:
+    from sightline.operators.features import SESSION_FEATURES_SQL
+
+    return SESSION_FEATURES_SQL
+
+
+CHAT_ENGAGEMENT_SQL = f"""
+WITH f AS ({_windows_sql()}), vc AS (
+  SELECT session_id, viewer_id, count(*) AS n FROM player_beacons WHERE length(viewer_id) > 0 GROUP BY 1, 2
+), viewer AS (
+  SELECT session_id, arg_min(viewer_id, (-n, viewer_id)) AS viewer_id FROM vc GROUP BY 1
+), msgs AS (
+  SELECT channel_id, user_id, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, count(*) AS m
+  FROM chat_log WHERE event_type = 'message' GROUP BY 1, 2, 3
+)
+SELECT f.channel_id, f.session_id, f.window_start, v.viewer_id,
+       CASE WHEN v.viewer_id IS NULL THEN 0 ELSE coalesce(m.m, 0) END AS messages,
+       CASE WHEN v.viewer_id IS NULL THEN 0 ELSE coalesce(m.m, 0) END / f.n_events AS chat_engagement_ratio
+FROM f LEFT JOIN viewer v USING (session_id)
+LEFT JOIN msgs m ON m.channel_id = f.channel_id AND m.user_id = v.viewer_id AND m.window_start = f.window_start
+"""
+
+CORRELATE_STREAMS_SQL = f"""
+WITH f AS ({_windows_sql()}), seg AS (
+  SELECT channel_id, session_id, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+         count(*) AS segment_requests
+  FROM (SELECT * FROM cdn_requests
+        WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+        QUALIFY row_number() OVER (PARTITION BY request_id, channel_id, session_id ORDER BY ts) = 1)
+  WHERE path LIKE '%.ts' OR path LIKE '%.m4s' GROUP BY 1, 2, 3
+), pe AS (
+  SELECT session_id, channel_id, to_timestamp(floor(epoch_us(timestamp) / 300000000) * 300) AS window_start,
+         count(*) AS player_events
+  FROM player_beacons GROUP BY 1, 2, 3
+), pairs AS (
+  SELECT DISTINCT session_id, viewer_id AS user_id FROM player_beacons WHERE length(viewer_id) > 0
+), cm AS (
+  SELECT p.session_id, c.channel_id, to_timestamp(floor(epoch_us(c.ts) / 300000000) * 300) AS window_start,
+         count(*) AS chat_messages
+  FROM chat_log c JOIN pairs p USING (user_id) GROUP BY 1, 2, 3
+), ch AS (
+  SELECT session_id, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, count(*) AS challenges
+  FROM challenge_results GROUP BY 1, 2
+)
+SELECT f.channel_id, f.session_id, f.window_start, f.n_events AS requests,
+       coalesce(seg.segment_requests, 0) AS segment_requests, coalesce(pe.player_events, 0) AS player_events,
+       coalesce(cm.chat_messages, 0) AS chat_messages, coalesce(ch.challenges, 0) AS challenges,
+       coalesce(seg.segment_requests, 0) > 0 AND coalesce(pe.player_events, 0) = 0 AS silent_player
+FROM f
+LEFT JOIN seg USING (channel_id, session_id, window_start)
+LEFT JOIN pe USING (session_id, channel_id, window_start)
+LEFT JOIN cm USING (session_id, channel_id, window_start)
+LEFT JOIN ch USING (session_id, window_start)
+"""

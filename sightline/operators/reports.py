@@ -618,7 +618,7 @@ GROUP BY 1 ORDER BY fp_rate DESC, action
 
 FALSE_POSITIVE_RATE_SQL = f"""
 WITH latest AS (
-  SELECT session_id, lower(trim(arg_max(manual_review_result, (review_date, review_id)))) AS result
+  SELECT session_id, lower(trim(arg_max_null(manual_review_result, (review_date, review_id)))) AS result
   FROM session_reviews GROUP BY 1
 )
 SELECT count(*) AS flagged, count(*) FILTER (WHERE l.result = 'legitimate') AS legitimate,
@@ -668,7 +668,7 @@ FROM v WINDOW w AS (PARTITION BY session_id ORDER BY ts, request_id)
 
 DETECTION_QUALITY_SQL = """
 WITH labels AS (
-  SELECT session_id, lower(trim(arg_max(manual_review_result, (review_date, review_id)))) AS result
+  SELECT session_id, lower(trim(arg_max_null(manual_review_result, (review_date, review_id)))) AS result
   FROM session_reviews GROUP BY 1
 ), d AS (
   SELECT DISTINCT ts, session_id, channel_id, score, confidence, reasons, action, model_version,
