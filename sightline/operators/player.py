@@ -44,31 +44,44 @@ def segment_loads(beacons: DataFrame) -> DataFrame:
     ).where(F.col("kbps").isNotNull() & (F.col("lt") > 0))
 
 
-def _ewma_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["timestamp", "sn"], kind="mergesort", na_position="last")
-    kbps = pdf["kbps"].to_numpy(dtype=np.int64)
-    out = np.empty(len(kbps), dtype=np.int64)
-    avg = 0
-    for i, k in enumerate(kbps):
-        avg = int(k) if avg == 0 else int(np.floor(0.7 * avg + 0.3 * int(k) + 0.5))
-        out[i] = avg
-    sn = pdf["sn"]
-    return pd.DataFrame(
-        {
-            "session_id": pdf["session_id"].to_numpy(),
-            "timestamp": pdf["timestamp"].to_numpy(),
-            "segment_sn": sn.astype("Float64").round().astype("Int64"),
-            "kbps": kbps,
-            "ewma_kbps": out,
-        }
-    )
+def _ewma_batches(batches):
+    """Moving average over rows sorted by (session, time, segment), batch by batch.
+
+    The running average is carried across Arrow batches, so memory stays at
+    one batch however many segments a session has.
+    """
+    session, avg = None, 0
+    for pdf in batches:
+        sessions = pdf["session_id"].to_numpy()
+        kbps = pdf["kbps"].to_numpy(dtype=np.int64)
+        out = np.empty(len(kbps), dtype=np.int64)
+        for i in range(len(kbps)):
+            if sessions[i] != session:
+                session, avg = sessions[i], 0
+            k = int(kbps[i])
+            avg = k if avg == 0 else int(np.floor(0.7 * avg + 0.3 * k + 0.5))
+            out[i] = avg
+        yield pd.DataFrame(
+            {
+                "session_id": sessions,
+                "timestamp": pdf["timestamp"],
+                "segment_sn": pdf["sn"].astype("Float64").round().astype("Int64"),
+                "kbps": kbps,
+                "ewma_kbps": out,
+            }
+        )
 
 
 def throughput_ewma(beacons: DataFrame) -> DataFrame:
-    """Per player session, each segment's throughput and the rounded moving average after it."""
+    """Per player session, each segment's throughput and the rounded moving average after it.
+
+    Segments are hash-partitioned by session and sorted within partitions;
+    one ordered pass per partition carries the average from row to row.
+    """
     ship_package(beacons.sparkSession)
     loads = segment_loads(beacons).select("session_id", "timestamp", "sn", "kbps")
-    return loads.groupBy("session_id").applyInPandas(_ewma_group, EWMA_SCHEMA)
+    ordered = loads.repartition("session_id").sortWithinPartitions("session_id", "timestamp", F.asc_nulls_last("sn"))
+    return ordered.mapInPandas(_ewma_batches, EWMA_SCHEMA)
 
 
 def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None) -> DataFrame:
