@@ -148,29 +148,40 @@ def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None)
     )
 
 
+BUCKET_US = 3600 * 1_000_000
+
+
 def stall_intervals(beacons: DataFrame) -> DataFrame:
     """Closed playback stalls: first opener after the previous stall end, to the next stall end.
 
-    Rows are split into segments by the stall ends before them; a segment
-    closed by a stall end and containing an opener is one stall.  Ends with no
-    opener since the previous end, and a stall still open at the session's
-    last row, give nothing.
+    Rows are split into segments by the number of stall ends before them; a
+    segment closed by a stall end and containing an opener is one stall.  Ends
+    with no opener since the previous end, and a stall still open at the
+    session's last row, give nothing.  The count of earlier ends is a two-level
+    prefix sum (hour buckets, then rows inside a bucket), so no ordered pass
+    spans more than one session-hour.
     """
     rows = distinct_beacons(beacons).select(
         "session_id",
         "timestamp",
         "event_type",
         C.finite_decimal(F.col("data")["current_time"]).alias("pos"),
+        F.floor(F.unix_micros("timestamp") / F.lit(BUCKET_US)).alias("bucket"),
+        (F.col("event_type") == "stall_end").cast("int").alias("is_end"),
     )
-    is_end = (F.col("event_type") == "stall_end").cast("int")
-    w = Window.partitionBy("session_id").orderBy("timestamp", F.col("event_type") == "stall_end").rowsBetween(
+    per_bucket = rows.groupBy("session_id", "bucket").agg(F.sum("is_end").alias("ends"))
+    bw = Window.partitionBy("session_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("session_id", "bucket", F.coalesce(F.sum("ends").over(bw), F.lit(0)).alias("offset"))
+    # Within a timestamp, a stall end sorts after openers.
+    w = Window.partitionBy("session_id", "bucket").orderBy("timestamp", "is_end").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    seg = rows.withColumn("seg", F.coalesce(F.sum(is_end).over(w), F.lit(0)))
+    local = rows.withColumn("local", F.coalesce(F.sum("is_end").over(w), F.lit(0)))
+    seg = local.join(offsets, ["session_id", "bucket"]).withColumn("seg", F.col("offset") + F.col("local"))
     opener = F.col("event_type").isin(*STALL_OPENERS)
     per = seg.groupBy("session_id", "seg").agg(
         F.min_by(F.struct("timestamp", "pos"), F.when(opener, F.col("timestamp"))).alias("o"),
-        F.min(F.when(F.col("event_type") == "stall_end", F.col("timestamp"))).alias("stall_end"),
+        F.min(F.when(F.col("is_end") == 1, F.col("timestamp"))).alias("stall_end"),
     )
     closed = per.where(F.col("o").isNotNull() & F.col("stall_end").isNotNull())
     return closed.select(

@@ -68,3 +68,27 @@ def test_session_minutes(spark):
     m2 = rows[("p1", 2)]
     assert m2["current_time"] == 55.5 and m2["buffer_length"] == 7.2
     assert m2["bitrate"] == 3000000
+
+
+def test_stalls_match_state_machine_on_odd_tables(spark):
+    import os
+
+    import pytest
+
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    b = spark.read.parquet(os.path.join(base, "odd", "player_beacons.parquet"))
+    got = sorted((r.session_id, r.stall_start, r.stall_end, r.stall_ms) for r in player.stall_intervals(b).collect())
+    rows = player.distinct_beacons(b).select("session_id", "timestamp", "event_type").toPandas()
+    rows["is_end"] = (rows.event_type == "stall_end").astype(int)
+    expected = []
+    for sid, g in rows.sort_values(["session_id", "timestamp", "is_end"]).groupby("session_id"):
+        opened = None
+        for t, e in zip(g.timestamp, g.event_type):
+            if e in ("stall_start", "buffer_empty") and opened is None:
+                opened = t
+            elif e == "stall_end" and opened is not None:
+                expected.append((sid, opened.to_pydatetime(), t.to_pydatetime(), int((t - opened).value // 1_000_000)))
+                opened = None
+    assert got == sorted(expected)
