@@ -74,7 +74,7 @@ def channel_totals(dec: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(dec: DataFrame, cdn: DataFrame, attr: str, attr_expr) -> DataFrame:
+def _pairs(dec: DataFrame, cdn: DataFrame, attr: str, attr_expr, extra=()) -> DataFrame:
     """Decision x request pair counts per (channel, session, attribute).
 
     Both sides are aggregated to one row per session (and attribute) before the
@@ -85,17 +85,26 @@ def _pairs(dec: DataFrame, cdn: DataFrame, attr: str, attr_expr) -> DataFrame:
     )
     r = (
         cdn.where(F.col("session_id").isNotNull())
-        .select("session_id", attr_expr.alias(attr))
-        .groupBy("session_id", attr)
+        .select("session_id", attr_expr.alias(attr), *extra)
+        .groupBy("session_id", attr, *extra)
         .agg(F.count(F.lit(1)).alias("n_req"))
     )
     return d.join(r, "session_id", "inner")
 
 
-def top_asns(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24, k: int = 10) -> DataFrame:
-    """Per channel, the k ASNs with the most decision-request pairs."""
-    _check_hours(hours)
-    p = _pairs(lookback(dec, as_of, hours), cdn, "asn", F.coalesce(F.col("asn"), F.lit(0)))
+def pair_counts(dec: DataFrame, cdn: DataFrame) -> DataFrame:
+    """Decision x request pair counts per (channel, session, ASN, country).
+
+    Decisions are reduced to one row per (channel, session) and requests to
+    one row per (session, ASN, country) before the equi-join on
+    ``session_id``; both breakdowns of a channel report read this one join.
+    """
+    return _pairs(
+        dec, cdn.withColumn("asn", F.coalesce(F.col("asn"), F.lit(0))), "asn", F.col("asn"), extra=("country",)
+    )
+
+
+def _top_asns(p: DataFrame, k: int) -> DataFrame:
     agg = p.groupBy("channel_id", "asn").agg(
         F.sum(F.col("n_dec") * F.col("n_req")).alias("pairs"),
         F.count_distinct("session_id").alias("distinct_sessions"),
@@ -116,10 +125,7 @@ def top_asns(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24, k: i
     )
 
 
-def geo_distribution(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24, k: int = 20) -> DataFrame:
-    """Per channel, the k countries with the most decision-request pairs."""
-    _check_hours(hours)
-    p = _pairs(lookback(dec, as_of, hours), cdn, "country", F.col("country"))
+def _geo(p: DataFrame, k: int) -> DataFrame:
     agg = p.groupBy("channel_id", "country").agg(
         F.sum(F.col("n_dec") * F.col("n_req")).cast("long").alias("pairs"),
         F.count_distinct("session_id").alias("distinct_sessions"),
@@ -132,6 +138,18 @@ def geo_distribution(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float =
     )
 
 
+def top_asns(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24, k: int = 10) -> DataFrame:
+    """Per channel, the k ASNs with the most decision-request pairs."""
+    _check_hours(hours)
+    return _top_asns(_pairs(lookback(dec, as_of, hours), cdn, "asn", F.coalesce(F.col("asn"), F.lit(0))), k)
+
+
+def geo_distribution(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24, k: int = 20) -> DataFrame:
+    """Per channel, the k countries with the most decision-request pairs."""
+    _check_hours(hours)
+    return _geo(_pairs(lookback(dec, as_of, hours), cdn, "country", F.col("country")), k)
+
+
 def suspicious_asns(
     dec: DataFrame, cdn: DataFrame, as_of=None, days: int = 30, min_pairs: int = 1000, min_score: float = 0.5, k: int = 10
 ) -> DataFrame:
@@ -151,14 +169,16 @@ def suspicious_asns(
 def channel_metrics(dec: DataFrame, cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
     """Per-channel viewer metrics with the top ASNs and countries as maps."""
     _check_hours(hours)
-    totals = channel_totals(lookback(dec, as_of, hours))
+    recent = lookback(dec, as_of, hours)
+    totals = channel_totals(recent)
+    pairs = pair_counts(recent, cdn)
     asns = (
-        top_asns(dec, cdn, as_of, hours)
+        _top_asns(pairs, 10)
         .groupBy("channel_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.col("asn").cast("string"), F.col("pairs")))).alias("top_asns"))
     )
     geo = (
-        geo_distribution(dec, cdn, as_of, hours)
+        _geo(pairs, 20)
         .where(F.col("country").isNotNull())
         .groupBy("channel_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("country", "pairs"))).alias("geo"))
