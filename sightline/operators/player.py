@@ -87,10 +87,12 @@ def throughput_ewma(beacons: DataFrame) -> DataFrame:
 def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None) -> DataFrame:
     """Per session and elapsed minute: duration, events so far, playhead, buffer, throughput, bitrate.
 
-    Minute marks and events are unioned per session and ordered by time, with
-    a mark sorting before an event at the same instant (only events strictly
-    before the mark count); running counts and last-non-null values then give
-    every column in one window pass.
+    Minute marks, events and smoothed-throughput rows are unioned and cut into
+    hour buckets per session.  Inside a bucket one ordered pass gives running
+    counts and last non-null values (a mark sorts before an event at the same
+    instant, so only earlier events count); each bucket then adds the totals
+    and last values of the session's earlier buckets, a small ordered pass over
+    bucket summaries.  No ordered pass spans more than one session-hour.
     """
     rows = distinct_beacons(beacons)
     if ewma is None:
@@ -98,53 +100,65 @@ def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None)
     bounds = rows.groupBy("session_id").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
     n_min = F.floor((F.unix_micros("t1") - F.unix_micros("t0")) / F.lit(60_000_000)).cast("int")
     marks = bounds.where(n_min >= 1).select(
-        "session_id", "t0", F.explode(F.sequence(F.lit(1), n_min)).alias("minute")
+        "session_id", F.explode(F.sequence(F.lit(1), n_min)).alias("minute"), "t0"
     ).select(
         "session_id",
-        "t0",
         "minute",
         F.timestamp_micros(F.unix_micros("t0") + F.col("minute").cast("long") * F.lit(60_000_000)).alias("t"),
+        F.lit(0).alias("order"),
     )
     events = rows.select(
         "session_id",
         F.col("timestamp").alias("t"),
+        F.lit(1).alias("order"),
         F.lit(1).alias("is_event"),
         C.finite_decimal(F.col("data")["current_time"]).alias("current_time"),
         C.finite_decimal(F.col("data")["buffer_length"]).alias("buffer_length"),
         F.when(F.col("event_type") == "level_switched", C.whole_number(F.col("data")["bitrate"])).alias("bitrate"),
     )
-    smooth = ewma.select("session_id", F.col("timestamp").alias("t"), F.col("ewma_kbps").alias("ewma"))
+    smooth = ewma.select("session_id", F.col("timestamp").alias("t"), F.lit(2).alias("order"), F.col("ewma_kbps").alias("ewma"))
+    values = ("current_time", "buffer_length", "ewma", "bitrate")
     both = (
-        marks.select("session_id", "t", "minute", "t0", F.lit(0).alias("order"))
-        .unionByName(events.withColumn("order", F.lit(1)), allowMissingColumns=True)
-        .unionByName(smooth.withColumn("order", F.lit(2)), allowMissingColumns=True)
+        marks.unionByName(events, allowMissingColumns=True)
+        .unionByName(smooth, allowMissingColumns=True)
+        .withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(BUCKET_US)))
+        .withColumn("is_event", F.coalesce("is_event", F.lit(0)))
+    )
+    summary = both.groupBy("session_id", "bucket").agg(
+        F.sum("is_event").alias("n"),
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct("t", "order"))).alias(f"b_{v}") for v in values],
+    )
+    bw = Window.partitionBy("session_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(
+        "session_id",
+        "bucket",
+        F.coalesce(F.sum("n").over(bw), F.lit(0)).alias("events_before"),
+        *[F.last(f"b_{v}", ignorenulls=True).over(bw).alias(f"p_{v}") for v in values],
     )
     w = (
-        Window.partitionBy("session_id")
+        Window.partitionBy("session_id", "bucket")
         .orderBy("t", "order")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     tagged = both.select(
         "session_id",
+        "bucket",
         "minute",
-        "t",
-        "t0",
         "order",
-        F.sum(F.coalesce("is_event", F.lit(0))).over(w).alias("events_so_far"),
-        F.last("current_time", ignorenulls=True).over(w).alias("current_time"),
-        F.last("buffer_length", ignorenulls=True).over(w).alias("buffer_length"),
-        F.last("ewma", ignorenulls=True).over(w).alias("ewma"),
-        F.last("bitrate", ignorenulls=True).over(w).alias("bitrate"),
+        F.sum("is_event").over(w).alias("local_events"),
+        *[F.last(v, ignorenulls=True).over(w).alias(f"l_{v}") for v in values],
     ).where(F.col("order") == 0)
-    return tagged.select(
+    j = tagged.join(before, ["session_id", "bucket"])
+    latest = {v: F.coalesce(F.col(f"l_{v}"), F.col(f"p_{v}")) for v in values}
+    return j.select(
         "session_id",
         F.col("minute").cast("int").alias("minute"),
         (F.col("minute").cast("long") * F.lit(60_000)).alias("session_duration_ms"),
-        F.col("events_so_far").cast("long").alias("events_so_far"),
-        "current_time",
-        "buffer_length",
-        F.coalesce("ewma", F.lit(0)).cast("long").alias("throughput_kbps"),
-        F.coalesce("bitrate", F.lit(1500)).cast("long").alias("bitrate"),
+        (F.col("events_before") + F.col("local_events")).cast("long").alias("events_so_far"),
+        latest["current_time"].alias("current_time"),
+        latest["buffer_length"].alias("buffer_length"),
+        F.coalesce(latest["ewma"], F.lit(0)).cast("long").alias("throughput_kbps"),
+        F.coalesce(latest["bitrate"], F.lit(1500)).cast("long").alias("bitrate"),
     )
 
 
