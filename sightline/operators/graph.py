@@ -110,5 +110,5 @@ def run_bot_farm_clusters(cdn: DataFrame, dec: DataFrame, out_dir: str, min_size
     """Write the clusters and the session-to-cluster membership."""
     clusters, members = bot_farm_clusters(cdn, dec, min_size, max_degree, with_members=True)
     base = out_dir.rstrip("/")
-    members.write.mode("overwrite").parquet(f"{base}/members")
-    clusters.write.mode("overwrite").parquet(f"{base}/clusters")
+    members.write.mode("errorifexists").parquet(f"{base}/members")
+    clusters.write.mode("errorifexists").parquet(f"{base}/clusters")

@@ -224,7 +224,7 @@ def train_bot_model(features: DataFrame, reviews: DataFrame, test_share: float =
         return out, {"test_auc": None, "precision": None, "recall": None}, None
     model = pipe.fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(data).withColumn("bot_probability", vector_to_array("probability")[1])
     test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
     test_classes = test.select("label").distinct().count()

@@ -194,8 +194,8 @@ def run_retention(tables: dict, out_dir: str, as_of=None) -> None:
     base = out_dir.rstrip("/")
     for name, df in tables.items():
         tiered = retention_tiers(df, name, as_of)
-        tiered.where(F.col("tier") == "hot").drop("tier").write.mode("overwrite").parquet(f"{base}/hot/{name}")
-        tiered.where(F.col("tier") == "cold").drop("tier").write.mode("overwrite").parquet(f"{base}/cold/{name}")
+        tiered.where(F.col("tier") == "hot").drop("tier").write.mode("errorifexists").parquet(f"{base}/hot/{name}")
+        tiered.where(F.col("tier") == "cold").drop("tier").write.mode("errorifexists").parquet(f"{base}/cold/{name}")
 
 
 def erasure_subjects(requests: DataFrame, beacons: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -256,6 +256,6 @@ def run_subject_erasure(tables: dict, requests: DataFrame, out_dir: str) -> Data
     viewers = viewers.checkpoint(eager=True)
     kept = erase_subjects(tables, sessions, viewers)
     for name, df in kept.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    requests.withColumn("done_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{base}/erasure_done")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    requests.withColumn("done_at", F.current_timestamp()).write.mode("errorifexists").parquet(f"{base}/erasure_done")
     return subject_erasure(tables, requests)

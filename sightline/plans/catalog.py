@@ -376,8 +376,8 @@ def channel_state_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the hourly states, then merges them to days from the stored copy."""
     numeric, members = rollups.hourly_channel_states(_t(spark, folder).decision_log)
     base = scratch_path(spark, "channel_states")
-    numeric.write.mode("overwrite").parquet(f"{base}/numeric")
-    members.write.mode("overwrite").parquet(f"{base}/members")
+    numeric.write.mode("errorifexists").parquet(f"{base}/numeric")
+    members.write.mode("errorifexists").parquet(f"{base}/members")
     return rollups.merge_channel_states(spark.read.parquet(f"{base}/numeric"), spark.read.parquet(f"{base}/members"))
 
 

@@ -79,7 +79,7 @@ def cdn_log_quarantine(cdn: DataFrame) -> DataFrame:
 def run_cdn_log_ingest(cdn: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write the clean table partitioned by day, sorted by channel, session and time."""
     write_table(cdn_log_ingest(cdn), table_path, sort_by=("channel_id", "session_id", "ts"), day_from="ts")
-    cdn_log_quarantine(cdn).write.mode("overwrite").parquet(quarantine_path)
+    cdn_log_quarantine(cdn).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def feed_ingest(feed: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def run_feed_ingest(feed: DataFrame, out_dir: str) -> None:
     write_table(feed_ingest(feed), f"{base}/cdn_requests", day_from="ts")
     write_table(feed_player_rows(feed), f"{base}/player_beacons", sort_by=("session_id", "timestamp"), day_from="timestamp")
     write_table(feed_chat_rows(feed), f"{base}/chat_log", sort_by=("channel_id", "ts"), day_from="ts")
-    feed_quarantine(feed).write.mode("overwrite").parquet(f"{base}/quarantine")
+    feed_quarantine(feed).write.mode("errorifexists").parquet(f"{base}/quarantine")
 
 
 def player_event_ingest(beacons: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ min/max statistics on the key columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def write_table(
     path: str,
     sort_by=("channel_id", "session_id", "ts"),
     day_from: str | None = "ts",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Store rows partitioned by ``day`` (derived from ``day_from``) and sorted within files.
 
@@ -41,7 +43,7 @@ def write_table(
     writer.parquet(path)
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def export_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Export rows as JSON lines, CSV (nested columns as JSON text) or Parquet."""
     fmt = fmt.lower()
     if fmt == "csv":
@@ -62,11 +64,40 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ov
         raise ValueError(f"unsupported export format {fmt!r}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt.
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> str:
+    """Write one micro-batch attempt into its own new folder and return it.
 
-    A micro-batch replayed after a failure rewrites the same folder, so the
-    sink holds each batch exactly once.
+    Nothing is overwritten: a micro-batch replayed after a failure writes a
+    second attempt folder, and readers take one committed attempt per batch.
     """
-    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    df.write.mode("overwrite").format(fmt).save(target)
+    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return target
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_batches(spark, path: str) -> list[str]:
+    """One committed attempt folder (holding ``_SUCCESS``) per batch id, oldest attempt first."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        attempts = sorted(
+            (a for a in fs.listStatus(batch.getPath()) if a.isDirectory()),
+            key=lambda a: (a.getModificationTime(), a.getPath().getName()),
+        )
+        for a in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
+                out.append(a.getPath().toString())
+                break
+    return out
