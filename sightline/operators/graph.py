@@ -22,7 +22,9 @@ from sightline.session import shared_dir
 def session_attributes(cdn: DataFrame) -> DataFrame:
     """Distinct (session_id, attr) edges: each address used, plus the start tuple."""
     valid = cdn.where(C.valid_request())
-    ips = valid.where(F.col("client_ip").isNotNull()).select(
+    # Blank and '-' are log placeholders for a missing address, not an address.
+    is_address = F.col("client_ip").isNotNull() & ~F.trim("client_ip").isin("", "-")
+    ips = valid.where(is_address).select(
         "session_id", F.concat(F.lit("ip:"), F.col("client_ip")).alias("attr")
     )
     first = valid.groupBy("session_id").agg(
@@ -84,7 +86,7 @@ def bot_farm_clusters(
         F.col("label").alias("cluster_id"), "session_id"
     )
     addresses = (
-        cdn.where(C.valid_request() & F.col("client_ip").isNotNull())
+        cdn.where(C.valid_request() & F.col("client_ip").isNotNull() & ~F.trim("client_ip").isin("", "-"))
         .select("session_id", "client_ip")
         .distinct()
         .join(members, "session_id")
