@@ -71,7 +71,18 @@ def _fit_tree_group(pdf: pd.DataFrame, inputs, sample_size: int, max_depth: int)
 
 
 def _features_filled(features: DataFrame, inputs) -> DataFrame:
-    return features.select(*KEY, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
+    """Model inputs, missing as 0, on a signed log scale.
+
+    Rates, cadences and buffer lengths are heavy-tailed; ``sign(x) log(1 + |x|)``
+    is monotone (equal inputs stay equal) and keeps split thresholds, drawn
+    uniformly between a node's minimum and maximum, from landing almost
+    always in the tail.
+    """
+    def signed_log(c):
+        x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        return (F.signum(x) * F.log1p(F.abs(x))).alias(c)
+
+    return features.select(*KEY, *[signed_log(c) for c in inputs])
 
 
 def fit_isolation_forest(
@@ -83,12 +94,20 @@ def fit_isolation_forest(
     total = filled.count()
     if total == 0:
         return []
-    fraction = min(1.0, 1.5 * n_trees * sample_size / total)
+    # Each tree needs about ``sample_size`` rows.  A hash-based Bernoulli
+    # sample keeps about 1.5 x trees x sample_size rows in all; each kept row
+    # is then dealt to ``draws`` trees by further hashes, so small tables still
+    # fill every tree while the dealt sample never exceeds that bound.
+    budget = 1.5 * n_trees * sample_size
+    fraction = min(1.0, budget / total)
+    draws = max(1, min(n_trees, math.ceil(budget / (fraction * total))))
     h = F.xxhash64(*[F.col(k) for k in KEY], F.lit(seed))
     sampled = (
         filled.withColumn("h", h)
         .where((F.abs(F.col("h") % F.lit(1_000_000)) / F.lit(1_000_000.0)) < F.lit(fraction))
-        .withColumn("tree", F.pmod(F.xxhash64(F.col("h"), F.lit(seed + 1)), F.lit(n_trees)).cast("int"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+        .withColumn("h", F.xxhash64(F.col("h"), F.col("draw"), F.lit(seed + 1)))
+        .withColumn("tree", F.pmod(F.col("h"), F.lit(n_trees)).cast("int"))
     )
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))
     fit = sampled.groupBy("tree").applyInPandas(
