@@ -179,9 +179,15 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def supervised_bot_model(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    scores, _metrics, _model = ml.train_bot_model(
-        features.session_features(t.cdn_requests), t.session_reviews, model_path=scratch_path(spark, "bot_model")
+    base = scratch_path(spark, "bot_model")
+    scores, metrics, _model = ml.train_bot_model(
+        features.session_features(t.cdn_requests), t.session_reviews, model_path=f"{base}/model"
     )
+    # The held-out metrics are a side output next to the saved model.
+    spark.createDataFrame(
+        [(metrics["test_auc"], metrics["precision"], metrics["recall"])],
+        "test_auc double, precision double, recall double",
+    ).write.mode("errorifexists").json(f"{base}/metrics")
     return scores
 
 

@@ -43,6 +43,15 @@ def write_table(
     writer.parquet(path)
 
 
+def write_decisions(decisions: DataFrame, decisions_path: str, audit_path: str) -> None:
+    """Store decisions as a day-partitioned table and the same rows as JSON audit records."""
+    decisions = decisions.persist()
+    write_table(decisions, decisions_path, sort_by=("channel_id", "session_id", "ts"), day_from="ts")
+    audit = decisions.select(F.to_json(F.struct(*[F.col(c) for c in decisions.columns])).alias("value"))
+    audit.write.mode("errorifexists").text(audit_path)
+    decisions.unpersist()
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Export rows as JSON lines, CSV (nested columns as JSON text) or Parquet."""
     fmt = fmt.lower()
