@@ -259,3 +259,55 @@ def run_subject_erasure(tables: dict, requests: DataFrame, out_dir: str) -> Data
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     requests.withColumn("done_at", F.current_timestamp()).write.mode("errorifexists").parquet(f"{base}/erasure_done")
     return subject_erasure(tables, requests)
+
+
+# Reference SQL (DuckDB) for the feed and log quality reports.
+_AS_OF = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_PARSE_TS = (
+    "CASE WHEN regexp_full_match(trim({t}), '[+-]?[0-9]+(\\.[0-9]+)?') "
+    "THEN to_timestamp(CAST(trim({t}) AS DOUBLE)) ELSE TRY_CAST(trim({t}) AS TIMESTAMPTZ) END"
+)
+
+DATA_QUALITY_SQL = f"""
+WITH f AS (
+  SELECT 'feed' AS source, date_trunc('hour', arrival_ts) AS hour, obj,
+         {_PARSE_TS.format(t="j->>'ts'")} AS ts,
+         j->>'request_id' AS request_id, j->>'session_id' AS session_id, j->>'channel_id' AS channel_id
+  FROM (SELECT *, CASE WHEN obj THEN value END AS j FROM (
+          SELECT *, coalesce(json_valid(value), false) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+                 AS obj
+          FROM event_feed WHERE topic = 'cdn-logs'))
+), rows AS (
+  SELECT source, hour, obj AND ts IS NOT NULL AS parsed, request_id, ts, session_id, channel_id FROM f
+  UNION ALL
+  SELECT 'cdn', date_trunc('hour', ts), true, request_id, ts, session_id, channel_id FROM cdn_requests
+)
+SELECT source, hour, count(*) AS rows,
+  count(*) FILTER (WHERE NOT parsed) / count(*) AS malformed_rate,
+  count(*) FILTER (WHERE parsed AND NOT (coalesce(length(session_id), 0) > 0 AND coalesce(length(channel_id), 0) > 0))
+    / count(*) AS missing_field_rate,
+  (count(*) FILTER (WHERE parsed) - count(DISTINCT CASE WHEN parsed THEN request_id END)) / count(*) AS duplicate_rate,
+  count(*) FILTER (WHERE parsed AND ts > {_AS_OF}) / count(*) AS future_rate,
+  (epoch_us({_AS_OF}) - epoch_us(max(CASE WHEN parsed THEN ts END))) / 1e6 AS freshness_s
+FROM rows GROUP BY source, hour
+"""
+
+PROCESSING_METRICS_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN obj THEN value END AS j FROM (
+    SELECT *, coalesce(json_valid(value), false) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+           AS obj
+    FROM event_feed)
+), p AS (
+  SELECT date_trunc('minute', arrival_ts) AS minute, topic,
+    {_PARSE_TS.format(t="CASE WHEN topic = 'player-events' THEN j->>'timestamp' ELSE j->>'ts' END")} AS event_ts,
+    j->>'session_id' AS session_id, arrival_ts
+  FROM m
+)
+SELECT minute, topic, count(*) AS messages, count(*) / 60.0 AS events_per_second,
+  quantile_cont((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6, 0.5) AS delay_p50,
+  quantile_cont((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6, 0.95) AS delay_p95,
+  quantile_cont((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6, 0.99) AS delay_p99,
+  count(DISTINCT CASE WHEN event_ts IS NOT NULL AND length(session_id) > 0 THEN session_id END) AS active_sessions
+FROM p GROUP BY minute, topic
+"""
