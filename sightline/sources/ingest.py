@@ -150,3 +150,18 @@ def player_event_ingest(beacons: DataFrame) -> DataFrame:
 
 def run_player_event_ingest(beacons: DataFrame, table_path: str) -> None:
     write_table(player_event_ingest(beacons), table_path, sort_by=("channel_id", "session_id", "ts"), day_from="ts")
+
+
+# Reference SQL (DuckDB) for the clean request table.
+CDN_LOG_INGEST_SQL = r"""
+SELECT request_id, ts, CAST(ts AS DATE) AS day, channel_id, session_id, client_ip,
+  CASE WHEN regexp_full_match(client_ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+        AND CAST(split_part(client_ip, '.', 1) AS INT) <= 255 AND CAST(split_part(client_ip, '.', 2) AS INT) <= 255
+        AND CAST(split_part(client_ip, '.', 3) AS INT) <= 255 AND CAST(split_part(client_ip, '.', 4) AS INT) <= 255
+    THEN CAST(split_part(client_ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(client_ip, '.', 2) AS BIGINT) * 65536
+       + CAST(split_part(client_ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(client_ip, '.', 4) AS BIGINT) END AS ip_num,
+  user_agent, referrer, host, path, query, status, ttfb_ms, resp_bytes, country, asn, ja3, ja4, cmcd,
+  coalesce(length(session_id) > 0 AND length(channel_id) > 0, false) AS valid
+FROM cdn_requests WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts) = 1
+"""
