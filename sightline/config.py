@@ -1,8 +1,8 @@
 """Default parameters of the detection and reporting jobs.
 
-Values that must equal the original system's (thresholds, weights, ASN lists,
-durations) are stated here once, in natural order, so that callers can pass
-their own.
+The values the detection rules and reports depend on (thresholds, weights,
+ASN lists, durations) are stated here once, in natural order, so that callers
+can pass their own.
 """
 
 from __future__ import annotations

@@ -144,7 +144,7 @@ def action_from_score(score: Column, thresholds=config.DEFAULT_THRESHOLDS) -> Co
 
 
 def trunc_adjusted(counted: Column, challenged: Column, rate: float = config.CHALLENGE_PASS_RATE) -> Column:
-    """counted + trunc(challenged * rate), computed in doubles like the original."""
+    """counted + trunc(challenged * rate), computed in doubles (90 challenged add 62)."""
     return (counted + F.floor(challenged.cast("double") * F.lit(rate))).cast("long")
 
 

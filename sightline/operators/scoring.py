@@ -2,8 +2,8 @@
 
 A rule set is an ordered list of ``Rule(reason, weight, condition)``.  Scoring
 is a left fold of ``when(condition, weight)`` over the rules, so weights are
-added as doubles in rule order exactly as the original scorer does (three rule
-combinations sum to 0.7999999999999999 and stay a ``challenge``).  A null
+added as doubles in rule order (three rule combinations sum to
+0.7999999999999999 and so stay a ``challenge``).  A null
 condition never fires.  Everything is a projection: no shuffle.
 """
 
@@ -70,7 +70,7 @@ def api_rules() -> list[Rule]:
 
 
 def v1_rules() -> list[Rule]:
-    """The four-rule set of the original design."""
+    """The four-rule v1 set."""
     return [
         Rule("datacenter_asn", 0.4, lambda: F.col("asn_type") == "hosting"),
         Rule("lockstep_cadence", 0.3, lambda: F.col("cadence_std_ms") < 10),
