@@ -133,3 +133,20 @@ def test_multi_horizon_streams_match_batch(spark, tmp_path):
     good = feed_codec.good_cdn(jobs.decoded_feed(feed)).select(*feed_codec.CDN_COLUMNS)
     exp = features.multi_horizon_features(good)
     assert_same_rows(got.select(*exp.columns).toPandas(), exp.toPandas())
+
+
+def test_viewer_rollup_and_counts_streams_match_batch(spark, tmp_path):
+    from sightline.operators import rollups
+
+    feed_dir = str(tmp_path / "feed")
+    feed = make_feed(spark, feed_dir)
+    out = str(tmp_path / "out")
+    jobs.await_all(jobs.start_viewer_5m_stream(spark, jobs.read_feed_stream(spark, feed_dir), out))
+    parsed = feed_codec.good_cdn(jobs.decoded_feed(feed)).dropDuplicates(["request_id"]).select(*feed_codec.CDN_COLUMNS)
+    cols = ["channel_id", "session_id", "window_start", "reqs", "avg_ttfb_ms", "uniq_referrers", "non200s"]
+    assert_same_rows(jobs.read_viewer_5m(spark, out).select(*cols).toPandas(), rollups.viewer_5m(parsed).select(*cols).toPandas())
+
+    jobs.run_decision_stream(spark, feed_dir, out + "_d")
+    got = jobs.read_viewer_counts(spark, out + "_d").toPandas()
+    exp = jobs.viewer_counts_per_window(batch_expected(feed)).select(*got.columns).toPandas()
+    assert_same_rows(got, exp)
