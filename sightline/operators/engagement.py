@@ -220,3 +220,41 @@ LEFT JOIN pe USING (session_id, channel_id, window_start)
 LEFT JOIN cm USING (session_id, channel_id, window_start)
 LEFT JOIN ch USING (session_id, window_start)
 """
+
+CHANNEL_FEATURES_SQL = """
+WITH v AS (
+  SELECT * FROM cdn_requests
+  WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+), ps AS (
+  SELECT channel_id, session_id, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+         arg_min_null(country, (ts, request_id)) AS c, arg_min_null(asn, (ts, request_id)) AS a
+  FROM v GROUP BY 1, 2, 3
+), p AS (
+  SELECT channel_id, session_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+         CASE WHEN length(c) > 0 THEN c ELSE '' END AS country, coalesce(a, 0) AS asn
+  FROM ps
+), geo AS (
+  SELECT channel_id, window_start, sum(n) AS ccv_raw, log2(sum(n)) - sum(n * log2(n)) / sum(n) AS geo_entropy
+  FROM (SELECT channel_id, window_start, country, count(*) AS n FROM p GROUP BY 1, 2, 3) GROUP BY 1, 2
+), asn AS (
+  SELECT channel_id, window_start, max(n) / sum(n) AS asn_concentration
+  FROM (SELECT channel_id, window_start, asn, count(*) AS n FROM p GROUP BY 1, 2, 3) GROUP BY 1, 2
+), latest AS (
+  SELECT p.channel_id, p.session_id, p.window_start, arg_max(d.action, (d.ts, d.score)) AS action
+  FROM p LEFT JOIN decision_log d
+    ON d.channel_id = p.channel_id AND d.session_id = p.session_id AND d.ts <= p.window_end
+  GROUP BY 1, 2, 3
+), adj AS (
+  SELECT channel_id, window_start, count(*) FILTER (WHERE coalesce(action, 'count') = 'count') AS ccv_adjusted
+  FROM latest GROUP BY 1, 2
+), chat AS (
+  SELECT channel_id, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+         count(*) AS m, count(DISTINCT user_id) AS unique_chatters
+  FROM chat_log WHERE event_type = 'message' GROUP BY 1, 2
+)
+SELECT g.channel_id, g.window_start, CAST(g.ccv_raw AS BIGINT) AS ccv_raw, a2.ccv_adjusted,
+       coalesce(c.m, 0) / 5.0 AS chat_msg_rate, coalesce(c.unique_chatters, 0) AS unique_chatters,
+       greatest(0.0, g.geo_entropy) AS geo_entropy, a.asn_concentration
+FROM geo g JOIN asn a USING (channel_id, window_start) JOIN adj a2 USING (channel_id, window_start)
+LEFT JOIN chat c USING (channel_id, window_start)
+"""
