@@ -144,7 +144,8 @@ def player_event_ingest(beacons: DataFrame) -> DataFrame:
         F.coalesce(C.whole_number(data["buffer_length"]), C.finite_decimal(data["buffer_length"]).try_cast("long")).alias(
             "buffer_len_ms"
         ),
-        data["error_code"].alias("error_code"),
+        # Error codes are kept only when they are whole numbers, as text.
+        C.whole_number(data["error_code"]).cast("string").alias("error_code"),
     )
 
 
