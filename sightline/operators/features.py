@@ -289,7 +289,7 @@ def ja4_frequency(cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
 
 # Reference SQL (DuckDB) for session_features, written with window functions
 # instead of arrays so that it checks the array code independently.
-SESSION_FEATURES_SQL = r"""
+_FEATURES_SQL_TEMPLATE = r"""
 WITH v AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id, channel_id, session_id ORDER BY ts) AS copy_no
@@ -298,7 +298,7 @@ WITH v AS (
   ) WHERE copy_no = 1
 ), w AS (
   SELECT *,
-    to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+    to_timestamp(floor(epoch_us(ts) / {us}) * {sec}) AS window_start,
     CASE WHEN regexp_matches(cmcd['bl'], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
          THEN TRY_CAST(trim(cmcd['bl']) AS DOUBLE) END AS bl,
     CASE WHEN regexp_matches(cmcd['br'], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(cmcd['br']) AS BIGINT) END AS br
@@ -331,8 +331,8 @@ WITH v AS (
     bool_or(pos = 1 AND asn IS NULL) AS first_asn_null
   FROM g GROUP BY channel_id, session_id, window_start
 )
-SELECT b.channel_id, b.session_id, b.window_start, b.window_start + INTERVAL 5 MINUTE AS window_end,
-  b.n_events, b.n_events / 5.0 AS reqs_per_min, b.unique_segments, b.avg_ttfb_ms, b.cadence_std_ms,
+SELECT b.channel_id, b.session_id, b.window_start, b.window_start + INTERVAL {sec} SECOND AS window_end,
+  b.n_events, b.n_events / {minutes} AS reqs_per_min, b.unique_segments, b.avg_ttfb_ms, b.cadence_std_ms,
   b.non200_rate, b.cmcd_bl_avg, coalesce(c.changes, 0) AS cmcd_br_changes,
   CASE WHEN b.first_ja4 IS NULL OR length(b.first_ja4) = 0 THEN 0.0
        WHEN contains(lower(b.first_ja4), 'bot') OR length(b.first_ja4) < 20 THEN 0.9
@@ -344,3 +344,45 @@ FROM base b
 LEFT JOIN brc c USING (channel_id, session_id, window_start)
 LEFT JOIN ent e USING (channel_id, session_id, window_start)
 """
+
+
+def session_features_sql(seconds: int = 300) -> str:
+    """The reference features query for tumbling windows of ``seconds``."""
+    return _FEATURES_SQL_TEMPLATE.format(us=seconds * 1_000_000, sec=seconds, minutes=repr(seconds / 60))
+
+
+SESSION_FEATURES_SQL = session_features_sql(300)
+
+# The designed variant: all paths, missing TTFB as 0, population deviation of
+# gaps between segment requests, missing status as an error, no buffer = null.
+SESSION_FEATURES_DESIGN_SQL = (
+    session_features_sql(300)
+    .replace(
+        "  SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER k) / 1000.0 AS gap_ms,",
+        "  SELECT *, CASE WHEN path LIKE '%.ts' OR path LIKE '%.m4s' THEN (epoch_us(ts) - lag(epoch_us(ts)) OVER "
+        "(PARTITION BY channel_id, session_id, window_start, (path LIKE '%.ts' OR path LIKE '%.m4s') "
+        "ORDER BY ts, request_id)) / 1000.0 END AS gap_ms,",
+    )
+    .replace(
+        "    count(DISTINCT path) FILTER (WHERE path LIKE '%.ts' OR path LIKE '%.m4s') AS unique_segments,",
+        "    count(DISTINCT path) AS unique_segments,",
+    )
+    .replace(
+        "    coalesce(avg(ttfb_ms) FILTER (WHERE ttfb_ms IS NOT NULL AND ttfb_ms != 0), 0) AS avg_ttfb_ms,",
+        "    avg(coalesce(ttfb_ms, 0)) AS avg_ttfb_ms,",
+    )
+    .replace(
+        "    CASE WHEN count(*) < 3 THEN 0 ELSE stddev_samp(gap_ms) END AS cadence_std_ms,",
+        "    CASE WHEN count(gap_ms) < 2 THEN 0 ELSE stddev_pop(gap_ms) END AS cadence_std_ms,",
+    )
+    .replace(
+        "    count(*) FILTER (WHERE coalesce(status, 200) != 200) / count(*) AS non200_rate,",
+        "    count(*) FILTER (WHERE status IS NULL OR status != 200) / count(*) AS non200_rate,",
+    )
+    .replace("    coalesce(avg(bl), 0) AS cmcd_bl_avg,", "    avg(bl) AS cmcd_bl_avg,")
+)
+
+MULTI_HORIZON_FEATURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{tag}' AS horizon, * FROM ({session_features_sql(sec)})" for tag, sec in (("30s", 30), ("5m", 300), ("1h", 3600))
+)
+
