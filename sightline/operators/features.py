@@ -386,3 +386,16 @@ MULTI_HORIZON_FEATURES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{tag}' AS horizon, * FROM ({session_features_sql(sec)})" for tag, sec in (("30s", 30), ("5m", 300), ("1h", 3600))
 )
 
+
+JA4_FREQUENCY_SQL = """
+WITH f AS (
+  SELECT ja4, count(DISTINCT request_id) AS requests, count(DISTINCT session_id) AS sessions,
+         min(ts) AS first_seen, max(ts) AS last_seen
+  FROM cdn_requests
+  WHERE ts >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 24 HOUR AND ts < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+    AND ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+    AND length(ja4) > 0
+  GROUP BY ja4
+)
+SELECT *, 1 - ln(1 + requests) / ln(1 + max(requests) OVER ()) AS rarity FROM f
+"""

@@ -294,3 +294,23 @@ __all__ = [
     "session_inputs",
     "baseline_deviation",
 ]
+
+
+# Reference SQL (DuckDB) for the robust z-scores, on the features query.
+def _baseline_sql() -> str:
+    from sightline.operators.features import SESSION_FEATURES_SQL
+
+    cols = ("reqs_per_min", "cadence_std_ms", "non200_rate", "referrer_entropy")
+    med = ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in cols)
+    mad = ", ".join(f"quantile_cont(abs(f.{c} - m.m_{c}), 0.5) AS d_{c}" for c in cols)
+    zs = ", ".join(f"CASE WHEN d_{c} != 0 THEN ({c} - m_{c}) / (1.4826 * d_{c}) END AS z_{c}" for c in cols)
+    return f"""
+WITH f AS ({SESSION_FEATURES_SQL}),
+m AS (SELECT channel_id, {med} FROM f GROUP BY channel_id),
+d AS (SELECT f.channel_id, {mad} FROM f JOIN m USING (channel_id) GROUP BY f.channel_id),
+z AS (SELECT f.channel_id, f.session_id, f.window_start, {zs} FROM f JOIN m USING (channel_id) JOIN d USING (channel_id))
+SELECT *, greatest({", ".join(f"abs(z_{c})" for c in cols)}) AS max_abs_z FROM z
+"""
+
+
+BASELINE_DEVIATION_SQL = _baseline_sql()

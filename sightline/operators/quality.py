@@ -311,3 +311,17 @@ SELECT minute, topic, count(*) AS messages, count(*) / 60.0 AS events_per_second
   count(DISTINCT CASE WHEN event_ts IS NOT NULL AND length(session_id) > 0 THEN session_id END) AS active_sessions
 FROM p GROUP BY minute, topic
 """
+
+RETENTION_SWEEP_SQL = f"""
+SELECT table_name, tier, count(*) AS rows FROM (
+  SELECT 'cdn_requests' AS table_name,
+         CASE WHEN ts IS NULL OR epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(90 AS BIGINT) * 86400 * 1000000 THEN 'expired' ELSE 'hot' END
+           AS tier
+  FROM cdn_requests
+  UNION ALL
+  SELECT 'decision_log',
+         CASE WHEN ts IS NULL OR epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(7 AS BIGINT) * 365 * 86400 * 1000000 THEN 'expired'
+              WHEN epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(180 AS BIGINT) * 86400 * 1000000 THEN 'cold' ELSE 'hot' END
+  FROM decision_log
+) GROUP BY 1, 2
+"""

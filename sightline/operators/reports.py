@@ -766,3 +766,9 @@ WITH c AS (
 )
 SELECT * FROM r WHERE rank <= 10 OR over_limit
 """
+
+RECENT_DECISIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, session_id, channel_id, score DESC, action) AS INTEGER) AS rank,
+       ts, session_id, channel_id, score, action, reasons
+FROM decision_log QUALIFY rank <= 50
+"""
