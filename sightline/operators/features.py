@@ -242,7 +242,7 @@ def consistency_features(cdn: DataFrame, window: str = "5 minutes") -> DataFrame
         F.expr("array_sort(filter(transform(ev, e -> e.country), c -> c IS NOT NULL AND length(c) > 0))"),
     )
     df = with_run_lengths(df, "countries", "country_counts").withColumn(
-        "mtp_mean", F.expr("aggregate(mtps, 0D, (a, x) -> a + x) / size(mtps)")
+        "mtp_mean", F.expr("try_divide(aggregate(mtps, 0D, (a, x) -> a + x), size(mtps))")
     )
     sd = "sqrt(aggregate(mtps, 0D, (a, x) -> a + (x - mtp_mean) * (x - mtp_mean)) / size(mtps))"
     mtp = f"IF(size(mtps) = 0 OR mtp_mean = 0, 0D, greatest(0D, 1D - {sd} / mtp_mean))"
@@ -399,3 +399,25 @@ WITH f AS (
 )
 SELECT *, 1 - ln(1 + requests) / ln(1 + max(requests) OVER ()) AS rarity FROM f
 """
+
+CONSISTENCY_FEATURES_SQL = r"""
+WITH v AS (
+  SELECT *, to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start,
+    CASE WHEN regexp_matches(cmcd['mtp'], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+         THEN TRY_CAST(trim(cmcd['mtp']) AS DOUBLE) END AS mtp
+  FROM cdn_requests
+  WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+  QUALIFY row_number() OVER (PARTITION BY request_id, channel_id, session_id ORDER BY ts) = 1
+), w AS (
+  SELECT channel_id, session_id, window_start, count(*) AS n, avg(mtp) AS mean, stddev_pop(mtp) AS sd
+  FROM v GROUP BY 1, 2, 3
+), c AS (
+  SELECT channel_id, session_id, window_start, max(k) AS top FROM (
+    SELECT channel_id, session_id, window_start, country, count(*) AS k FROM v
+    WHERE country IS NOT NULL AND length(country) > 0 GROUP BY 1, 2, 3, 4) GROUP BY 1, 2, 3
+)
+SELECT w.channel_id, w.session_id, w.window_start,
+  CASE WHEN w.mean IS NULL OR w.mean = 0 THEN 0.0 ELSE greatest(0.0, 1 - w.sd / w.mean) END AS cmcd_mtp_consistency,
+  CASE WHEN c.top IS NULL THEN 1.0 ELSE c.top / w.n END AS geo_consistency
+FROM w LEFT JOIN c USING (channel_id, session_id, window_start)
+"""

@@ -772,3 +772,22 @@ SELECT CAST(row_number() OVER (ORDER BY ts DESC, session_id, channel_id, score D
        ts, session_id, channel_id, score, action, reasons
 FROM decision_log QUALIFY rank <= 50
 """
+
+CHANNEL_METRICS_SQL = f"""
+WITH d AS (SELECT * FROM decision_log WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts < {_AS_OF}),
+t AS (
+  SELECT channel_id, count(DISTINCT session_id) AS unique_viewers, {_ACTIONS},
+         round(avg(score), 3) AS avg_score
+  FROM d GROUP BY 1
+), asn AS (
+  SELECT channel_id, map_from_entries(list((CAST(asn AS VARCHAR), pairs))) AS top_asns
+  FROM ({TOP_ASNS_SQL}) GROUP BY 1
+), geo AS (
+  SELECT channel_id, map_from_entries(list((country, pairs))) AS geo
+  FROM ({GEO_DISTRIBUTION_SQL}) WHERE country IS NOT NULL GROUP BY 1
+)
+SELECT t.channel_id, t.unique_viewers, t.counted, t.suppressed, t.challenged, t.blocked,
+       CAST(t.counted + floor(CAST(t.challenged AS DOUBLE) * 0.7) AS BIGINT) AS adjusted_viewers, t.avg_score,
+       coalesce(asn.top_asns, MAP {{}}) AS top_asns, coalesce(geo.geo, MAP {{}}) AS geo
+FROM t LEFT JOIN asn USING (channel_id) LEFT JOIN geo USING (channel_id)
+"""
