@@ -217,11 +217,12 @@ FROM decision_log
 
 def _rule_sql(rules: list[tuple[str, float, str]]) -> tuple[str, str]:
     """(score, reasons) SQL for ordered (reason, weight, condition) rules."""
-    total = "0.0"
+    # Weights are doubles (not exact decimals), added in rule order.
+    total = "CAST(0.0 AS DOUBLE)"
     for _, w, cond in rules:
-        total = f"({total} + CASE WHEN coalesce({cond}, false) THEN {w} ELSE 0.0 END)"
+        total = f"({total} + CASE WHEN coalesce({cond}, false) THEN CAST({w} AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END)"
     reasons = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{r}' END" for r, _, cond in rules)
-    return f"least(1.0, {total})", f"list_filter([{reasons}], lambda x: x IS NOT NULL)"
+    return f"least(CAST(1.0 AS DOUBLE), {total})", f"list_filter([{reasons}], lambda x: x IS NOT NULL)"
 
 
 _V1_RULES_SQL = [
