@@ -166,3 +166,35 @@ SELECT request_id, ts, CAST(ts AS DATE) AS day, channel_id, session_id, client_i
 FROM cdn_requests WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts) = 1
 """
+
+
+def _feed_ingest_sql() -> str:
+    cols = ", ".join(feed_codec.CDN_COLUMNS)
+    return f"""
+SELECT feed_offset, arrival_ts, {cols} FROM ({feed_codec.FEED_CDN_SQL}) WHERE obj AND ts IS NOT NULL
+"""
+
+
+FEED_INGEST_SQL = _feed_ingest_sql()
+
+PLAYER_EVENT_INGEST_SQL = r"""
+WITH b AS (
+  SELECT *,
+    CASE WHEN map_contains(data, 'session_id') THEN data['session_id'] ELSE session_id END AS sid
+  FROM player_beacons
+)
+SELECT sid || '_' || CAST(CAST(floor(epoch_us(timestamp) / 1000000) AS BIGINT) AS VARCHAR) AS event_id,
+  timestamp AS ts, sid AS session_id,
+  CASE WHEN map_contains(data, 'viewer_id') THEN data['viewer_id'] ELSE viewer_id END AS viewer_id,
+  CASE WHEN map_contains(data, 'channel_id') THEN data['channel_id'] ELSE channel_id END AS channel_id,
+  CASE WHEN map_contains(data, 'event_type') THEN data['event_type'] ELSE event_type END AS event_type,
+  CASE WHEN regexp_matches(data['bitrate'], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(data['bitrate']) AS BIGINT) END
+    AS bitrate,
+  CASE WHEN regexp_matches(data['stall_ms'], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(data['stall_ms']) AS BIGINT) END
+    AS stall_ms,
+  CASE WHEN regexp_matches(data['buffer_length'], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+       THEN CAST(trunc(TRY_CAST(trim(data['buffer_length']) AS DOUBLE)) AS BIGINT) END AS buffer_len_ms,
+  CASE WHEN regexp_matches(data['error_code'], '^\s*[+-]?[0-9]+\s*$')
+       THEN CAST(TRY_CAST(trim(data['error_code']) AS BIGINT) AS VARCHAR) END AS error_code
+FROM b
+"""
