@@ -126,3 +126,89 @@ def run_api_scoring(requests: DataFrame, decisions_path: str, rejects_path: str)
     requests.join(scored.where(~F.col("valid")).select("request_id", "errors"), "request_id").write.mode(
         "append"
     ).parquet(rejects_path)
+
+
+# Reference SQL (DuckDB): the same validation with DuckDB's JSON types.
+def _api_sql() -> str:
+    from sightline.operators.scoring import _rule_sql
+
+    num_text = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+    int_text = r"'^\s*[+-]?[0-9]+\s*$'"
+
+    def t(f):
+        return f"json_type(b, '$.{f}')"
+
+    def num(f):
+        return (
+            f"CASE WHEN {t(f)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(b->>'{f}' AS DOUBLE) "
+            f"WHEN {t(f)} = 'VARCHAR' AND regexp_matches(b->>'{f}', {num_text}) THEN CAST(trim(b->>'{f}') AS DOUBLE) END"
+        )
+
+    def integer(f):
+        return (
+            f"CASE WHEN {t(f)} IN ('BIGINT', 'UBIGINT') THEN CAST(b->>'{f}' AS BIGINT) "
+            f"WHEN {t(f)} = 'DOUBLE' AND CAST(b->>'{f}' AS DOUBLE) = floor(CAST(b->>'{f}' AS DOUBLE)) "
+            f"THEN CAST(CAST(b->>'{f}' AS DOUBLE) AS BIGINT) "
+            f"WHEN {t(f)} = 'VARCHAR' AND regexp_matches(b->>'{f}', {int_text}) THEN CAST(trim(b->>'{f}') AS BIGINT) END"
+        )
+
+    def present(f):
+        return f"({t(f)} IS NOT NULL AND {t(f)} != 'NULL')"
+
+    cols = {
+        "session_id": f"CASE WHEN {t('session_id')} = 'VARCHAR' THEN b->>'session_id' END",
+        "channel_id": f"CASE WHEN {t('channel_id')} = 'VARCHAR' THEN b->>'channel_id' END",
+        "reqs_per_min": num("reqs_per_min"),
+        "avg_ttfb_ms": num("avg_ttfb_ms"),
+        "cadence_std_ms": num("cadence_std_ms"),
+        "non200_rate": num("non200_rate"),
+        "unique_segments": integer("unique_segments"),
+        "cmcd_bl_avg": num("cmcd_bl_avg"),
+        "cmcd_br_changes": f"CASE WHEN {present('cmcd_br_changes')} THEN {integer('cmcd_br_changes')} ELSE 0 END",
+        "ja4_rarity_score": f"CASE WHEN {present('ja4_rarity_score')} THEN {num('ja4_rarity_score')} ELSE 0.0 END",
+        "referrer_entropy": f"CASE WHEN {present('referrer_entropy')} THEN {num('referrer_entropy')} ELSE 0.0 END",
+        "asn_type": f"CASE WHEN NOT {present('asn_type')} THEN 'unknown' WHEN {t('asn_type')} = 'VARCHAR' "
+        f"THEN b->>'asn_type' END",
+    }
+    required = ["channel_id", "session_id", "reqs_per_min", "avg_ttfb_ms", "cadence_std_ms", "non200_rate", "unique_segments"]
+    optional = ["cmcd_bl_avg", "cmcd_br_changes", "ja4_rarity_score", "referrer_entropy", "asn_type"]
+    errs = [f"CASE WHEN {cols[f]} IS NULL THEN '{f}' END" for f in required]
+    errs += [f"CASE WHEN {present(f)} AND ({cols[f]}) IS NULL THEN '{f}' END" for f in optional]
+    rules = [
+        ("datacenter_asn", 0.4, "asn_type = 'hosting'"),
+        ("lockstep_cadence", 0.3, "cadence_std_ms < 20"),
+        ("high_error_rate", 0.2, "non200_rate > 0.1"),
+        ("unusual_request_rate", 0.15, "(reqs_per_min > 25 OR reqs_per_min < 3)"),
+        ("uncommon_ja4", 0.25, "ja4_rarity_score > 0.7"),
+        ("cmcd_inconsistent", 0.2, "cmcd_bl_avg IS NOT NULL AND cmcd_bl_avg > 0 AND cmcd_bl_avg > 10000 AND cmcd_br_changes > 10"),
+        ("low_referrer_entropy", 0.1, "referrer_entropy < 0.5"),
+        ("impossible_segment_ratio", 0.3, "unique_segments > 3 * greatest(1, CAST(trunc(reqs_per_min / 10) AS BIGINT))"),
+        ("perfect_timing_pattern", 0.4, "cadence_std_ms = 0 AND reqs_per_min > 10"),
+    ]
+    score, reasons = _rule_sql(rules)
+    select = ",\n    ".join(f"{c} AS {n}" for n, c in cols.items())
+    ladder = (
+        "CASE WHEN raw >= 0.8 THEN 'block' WHEN raw >= 0.5 THEN 'challenge' WHEN raw >= 0.3 THEN 'suppress' "
+        "ELSE 'count' END"
+    )
+    return f"""
+WITH r AS (
+  SELECT request_id, received_at, CASE WHEN obj THEN body END AS b, obj FROM (
+    SELECT *, coalesce(json_valid(body), false)
+              AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' AS obj
+    FROM score_requests)
+), f AS (
+  SELECT request_id, received_at, obj,
+    {select},
+    CASE WHEN obj THEN list_sort(list_filter([{", ".join(errs)}], lambda x: x IS NOT NULL)) ELSE ['body'] END AS errors
+  FROM r
+), s AS (SELECT *, len(errors) = 0 AS valid, {score} AS raw, {reasons} AS fired FROM f)
+SELECT request_id, received_at AS ts, session_id, channel_id, valid, errors,
+  CASE WHEN valid THEN round(raw, 3) END AS score, CASE WHEN valid THEN 0.8 END AS confidence,
+  CASE WHEN valid THEN fired END AS reasons, CASE WHEN valid THEN {ladder} END AS action,
+  CASE WHEN valid THEN 'v2.0_api' END AS model_version
+FROM s
+"""
+
+
+API_SCORING_SQL = _api_sql()
