@@ -205,3 +205,52 @@ def stall_intervals(beacons: DataFrame) -> DataFrame:
         F.floor((F.unix_micros("stall_end") - F.unix_micros("o.timestamp")) / F.lit(1000)).cast("long").alias("stall_ms"),
         F.col("o.pos").alias("start_position"),
     )
+
+
+# Reference SQL (DuckDB).  Stalls: each stall end closes the first opener after
+# the previous end; the moving average as a recursive query over segments.
+_DISTINCT_BEACONS_SQL = """
+SELECT DISTINCT session_id, viewer_id, channel_id, event_type, timestamp, CAST(data AS VARCHAR) AS d,
+       data['current_time'] AS ct, data['segment_sn'] AS sn_t, data['bytes'] AS bytes_t,
+       data['load_time_ms'] AS lt_t
+FROM player_beacons
+"""
+_DEC = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+
+STALL_INTERVALS_SQL = f"""
+WITH b AS ({_DISTINCT_BEACONS_SQL}), e AS (
+  SELECT session_id, timestamp AS end_ts, lag(timestamp) OVER (PARTITION BY session_id ORDER BY timestamp) AS prev_end
+  FROM b WHERE event_type = 'stall_end'
+), o AS (
+  SELECT e.session_id, e.end_ts, arg_min_null(b.ct, b.timestamp) AS ct, min(b.timestamp) AS start_ts
+  FROM e JOIN b ON b.session_id = e.session_id AND b.event_type IN ('stall_start', 'buffer_empty')
+   AND b.timestamp <= e.end_ts AND (e.prev_end IS NULL OR b.timestamp > e.prev_end)
+  GROUP BY e.session_id, e.end_ts
+)
+SELECT session_id, start_ts AS stall_start, end_ts AS stall_end,
+       CAST(floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000) AS BIGINT) AS stall_ms,
+       CASE WHEN regexp_matches(ct, {_DEC}) THEN CAST(trim(ct) AS DOUBLE) END AS start_position
+FROM o
+"""
+
+THROUGHPUT_EWMA_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT session_id, timestamp, sn, kbps,
+         row_number() OVER (PARTITION BY session_id ORDER BY timestamp, sn NULLS LAST) AS rn
+  FROM (
+    SELECT session_id, timestamp,
+      CASE WHEN regexp_matches(sn_t, {_DEC}) THEN CAST(trim(sn_t) AS DOUBLE) END AS sn,
+      CAST(floor(CAST(trim(bytes_t) AS DOUBLE) * 8 / CAST(trim(lt_t) AS DOUBLE) + 0.5) AS BIGINT) AS kbps
+    FROM ({_DISTINCT_BEACONS_SQL})
+    WHERE event_type = 'segment_loaded' AND regexp_matches(bytes_t, {_DEC}) AND regexp_matches(lt_t, {_DEC})
+      AND CAST(trim(lt_t) AS DOUBLE) > 0)
+), r AS (
+  SELECT session_id, rn, timestamp, sn, kbps, kbps AS ewma FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.session_id, s.rn, s.timestamp, s.sn, s.kbps,
+         CASE WHEN r.ewma = 0 THEN s.kbps
+              ELSE CAST(floor(CAST(0.7 AS DOUBLE) * r.ewma + CAST(0.3 AS DOUBLE) * s.kbps + 0.5) AS BIGINT) END
+  FROM r JOIN s ON s.session_id = r.session_id AND s.rn = r.rn + 1
+)
+SELECT session_id, timestamp, CAST(round(sn) AS BIGINT) AS segment_sn, kbps, ewma AS ewma_kbps FROM r
+"""
