@@ -254,3 +254,32 @@ WITH RECURSIVE s AS (
 )
 SELECT session_id, timestamp, CAST(round(sn) AS BIGINT) AS segment_sn, kbps, ewma AS ewma_kbps FROM r
 """
+
+PLAYER_SESSION_ANALYTICS_SQL = f"""
+WITH b AS ({_DISTINCT_BEACONS_SQL}), ev AS (
+  SELECT session_id, timestamp,
+    CASE WHEN regexp_matches(ct, {_DEC}) THEN CAST(trim(ct) AS DOUBLE) END AS ct,
+    CASE WHEN regexp_matches(CAST(d AS MAP(VARCHAR, VARCHAR))['buffer_length'], {_DEC})
+         THEN CAST(trim(CAST(d AS MAP(VARCHAR, VARCHAR))['buffer_length']) AS DOUBLE) END AS bl,
+    CASE WHEN event_type = 'level_switched'
+          AND regexp_matches(CAST(d AS MAP(VARCHAR, VARCHAR))['bitrate'], '^\\s*[+-]?[0-9]+\\s*$')
+         THEN CAST(trim(CAST(d AS MAP(VARCHAR, VARCHAR))['bitrate']) AS BIGINT) END AS br
+  FROM b
+), bounds AS (
+  SELECT session_id, min(timestamp) AS t0, max(timestamp) AS t1 FROM ev GROUP BY 1
+), marks AS (
+  SELECT session_id, CAST(m AS INTEGER) AS minute, t0 + to_minutes(m) AS e
+  FROM bounds, generate_series(1, CAST(floor((epoch_us(t1) - epoch_us(t0)) / 60000000) AS BIGINT)) g(m)
+), w AS ({THROUGHPUT_EWMA_SQL})
+SELECT k.session_id, k.minute, CAST(k.minute AS BIGINT) * 60000 AS session_duration_ms,
+  (SELECT count(*) FROM ev WHERE ev.session_id = k.session_id AND ev.timestamp < k.e) AS events_so_far,
+  (SELECT arg_max(ct, timestamp) FROM ev WHERE ev.session_id = k.session_id AND ev.timestamp < k.e
+     AND ct IS NOT NULL) AS current_time,
+  (SELECT arg_max(bl, timestamp) FROM ev WHERE ev.session_id = k.session_id AND ev.timestamp < k.e
+     AND bl IS NOT NULL) AS buffer_length,
+  coalesce((SELECT arg_max(ewma_kbps, timestamp) FROM w WHERE w.session_id = k.session_id AND w.timestamp < k.e), 0)
+    AS throughput_kbps,
+  coalesce((SELECT arg_max(br, timestamp) FROM ev WHERE ev.session_id = k.session_id AND ev.timestamp < k.e
+     AND br IS NOT NULL), 1500) AS bitrate
+FROM marks k
+"""
