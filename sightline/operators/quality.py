@@ -325,3 +325,62 @@ SELECT table_name, tier, count(*) AS rows FROM (
   FROM decision_log
 ) GROUP BY 1, 2
 """
+
+SUBJECT_ERASURE_SQL = """
+WITH subj AS (SELECT DISTINCT subject_type, trim(subject_id) AS sid FROM erasure_requests),
+viewers AS (SELECT sid FROM subj WHERE subject_type = 'viewer'),
+sessions AS (
+  SELECT sid FROM subj WHERE subject_type = 'session'
+  UNION SELECT DISTINCT session_id FROM player_beacons WHERE viewer_id IN (SELECT sid FROM viewers)
+), counts AS (
+  SELECT 'cdn_requests' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) AS rows_removed FROM cdn_requests
+  UNION ALL SELECT 'player_beacons', count(*), count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)
+         OR viewer_id IN (SELECT sid FROM viewers)) FROM player_beacons
+  UNION ALL SELECT 'chat_log', count(*), count(*) FILTER (WHERE user_id IN (SELECT sid FROM viewers)) FROM chat_log
+  UNION ALL SELECT 'decision_log', count(*), count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions))
+         FROM decision_log
+  UNION ALL SELECT 'challenge_results', count(*),
+         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM challenge_results
+  UNION ALL SELECT 'enforcement_log', count(*),
+         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM enforcement_log
+  UNION ALL SELECT 'session_reviews', count(*),
+         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM session_reviews
+)
+SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM counts
+"""
+
+EVALUATE_ALERTS_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN obj THEN value END AS j FROM (
+    SELECT *, coalesce(json_valid(value), false) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+           AS obj
+    FROM event_feed)
+), p AS (
+  SELECT date_trunc('minute', arrival_ts) AS minute, arrival_ts,
+    {_PARSE_TS.format(t="CASE WHEN topic = 'player-events' THEN j->>'timestamp' ELSE j->>'ts' END")} AS event_ts
+  FROM m
+), f AS (
+  SELECT minute, count(*) / 60.0 AS events_per_second,
+         quantile_cont((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6, 0.95) AS delay_p95
+  FROM p GROUP BY 1
+), c AS (
+  SELECT date_trunc('minute', ts) AS minute,
+         count(*) FILTER (WHERE status IS NOT NULL AND status != 200) / count(*) AS error_rate
+  FROM cdn_requests WHERE ts IS NOT NULL GROUP BY 1
+), s AS (SELECT * FROM f FULL OUTER JOIN c USING (minute)),
+rules(rule, metric, threshold, duration) AS (VALUES
+  ('high_ingest', 'events_per_second', 15000.0, 1), ('latency_warning', 'delay_p95', 10.0, 2),
+  ('latency_critical', 'delay_p95', 15.0, 2), ('high_error_rate', 'error_rate', 0.1, 3)),
+hits AS (
+  SELECT r.rule, r.duration, s.minute FROM s JOIN rules r ON
+    (r.metric = 'events_per_second' AND s.events_per_second > r.threshold) OR
+    (r.metric = 'delay_p95' AND s.delay_p95 > r.threshold) OR
+    (r.metric = 'error_rate' AND s.error_rate > r.threshold)
+), g AS (
+  SELECT *, epoch(minute) / 60 - row_number() OVER (PARTITION BY rule ORDER BY minute) AS grp FROM hits
+)
+SELECT rule, min(minute) AS episode_start, max(minute) AS episode_end,
+       min(minute) + to_minutes(any_value(duration) - 1) AS fired_at, count(*) AS minutes
+FROM g GROUP BY rule, grp HAVING count(*) >= any_value(duration)
+"""

@@ -159,3 +159,12 @@ __all__ = [
     "weekly_uniques_from_sketches",
     "approx_score_quantiles",
 ]
+
+
+# Reference SQL (DuckDB): the daily grain computed directly from the rows.
+CHANNEL_STATE_ROLLUP_SQL = """
+SELECT channel_id, date_trunc('day', ts) AS period_start, count(DISTINCT session_id) AS unique_sessions,
+       sum(score) / count(score) AS avg_score, count(*) FILTER (WHERE action = 'block') AS blocks,
+       count(*) AS decisions
+FROM decision_log GROUP BY 1, 2
+"""
