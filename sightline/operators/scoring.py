@@ -275,3 +275,20 @@ def _features_sql() -> str:
 
 
 V1_RULE_SCORES_SQL = v1_rule_scores_sql(_features_sql())
+
+
+def _ensemble_sql() -> str:
+    s1, r1 = _rule_sql(_STREAM_RULES_SQL)
+    s2, r2 = _rule_sql(_V1_RULES_SQL)
+    return f"""
+WITH f AS ({_features_sql()}),
+s AS (SELECT *, {s1} AS s1, {s2} AS s2, {r1} AS r1, {r2} AS r2 FROM f),
+e AS (SELECT *, (CAST(0.5 AS DOUBLE) * s1 + CAST(0.5 AS DOUBLE) * s2) / CAST(1.0 AS DOUBLE) AS score FROM s)
+SELECT channel_id, session_id, window_end, score, 0.8 AS confidence,
+       list_sort(list_distinct(list_concat(r1, r2))) AS reasons, {_LADDER_SQL.format(s='score')} AS action,
+       'ensemble_2' AS model_version
+FROM e
+"""
+
+
+ENSEMBLE_SCORES_SQL = _ensemble_sql()
