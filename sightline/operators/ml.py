@@ -314,3 +314,36 @@ SELECT *, greatest({", ".join(f"abs(z_{c})" for c in cols)}) AS max_abs_z FROM z
 
 
 BASELINE_DEVIATION_SQL = _baseline_sql()
+
+
+def channel_baseline_alerts(deviation: DataFrame, threshold: float = 3.5, min_windows: int = 2) -> DataFrame:
+    """Alert episodes per channel: runs of consecutive 5-minute windows with an outlying session.
+
+    A window of a channel is flagged when any of its session windows has
+    ``max_abs_z`` above ``threshold``; consecutive flagged windows (gaps and
+    islands over the window index) form an episode, kept when it spans at
+    least ``min_windows`` windows.  Each episode reports its span, length,
+    distinct flagged sessions and the largest deviation seen.
+    """
+    from pyspark.sql import Window
+
+    rows = deviation.where(F.col("max_abs_z") > threshold).select("channel_id", "window_start", "session_id", "max_abs_z")
+    windows = rows.select("channel_id", "window_start").distinct()
+    idx = (F.unix_micros("window_start") / F.lit(300_000_000)).cast("long")
+    w = Window.partitionBy("channel_id").orderBy("window_start")
+    islands = windows.withColumn("grp", idx - F.row_number().over(w))
+    eps = rows.join(islands, ["channel_id", "window_start"]).groupBy("channel_id", "grp").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_start").alias("last_window"),
+        F.count_distinct("window_start").alias("windows"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.max("max_abs_z").alias("peak_abs_z"),
+    )
+    return eps.where(F.col("windows") >= min_windows).select(
+        "channel_id",
+        "episode_start",
+        (F.col("last_window") + F.expr("INTERVAL 5 MINUTES")).alias("episode_end"),
+        "windows",
+        "sessions",
+        "peak_abs_z",
+    )

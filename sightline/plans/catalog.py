@@ -195,6 +195,10 @@ def baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return ml.baseline_deviation(features.session_features(_t(spark, folder).cdn_requests))
 
 
+def channel_baseline_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.channel_baseline_alerts(ml.baseline_deviation(features.session_features(_t(spark, folder).cdn_requests)))
+
+
 def bot_farm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return graph.bot_farm_clusters(t.cdn_requests, t.decision_log)

@@ -33,3 +33,24 @@ def test_supervised_model_held_out_auc(spark):
     assert split == again
     p = scores.agg(F.min("bot_probability"), F.max("bot_probability")).first()
     assert 0.0 <= p[0] and p[1] <= 1.0
+
+
+def test_baseline_alert_episodes_match_a_loop(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    base = dt.datetime(2026, 12, 1)
+    # Made-up deviation rows: channel c1 has flagged windows 0,1,2 and 5; c2 only window 7.
+    rows = []
+    for ch, idx, sess, z in [("c1", 0, "a", 4.0), ("c1", 1, "b", 5.0), ("c1", 1, "a", 3.6), ("c1", 2, "c", 9.0),
+                             ("c1", 3, "d", 1.0), ("c1", 5, "a", 4.0), ("c1", 6, "e", None), ("c2", 7, "x", 8.0),
+                             ("c2", 8, "y", 3.5)]:
+        rows.append((ch, sess, base + dt.timedelta(minutes=5 * idx), z))
+    dev = spark.createDataFrame(rows, "channel_id string, session_id string, window_start timestamp, max_abs_z double")
+    got = [r.asDict() for r in ml.channel_baseline_alerts(dev, threshold=3.5, min_windows=1).orderBy("channel_id", "episode_start").collect()]
+    assert [(g["channel_id"], g["windows"], g["sessions"], g["peak_abs_z"]) for g in got] == [
+        ("c1", 3, 3, 9.0), ("c1", 1, 1, 4.0), ("c2", 1, 1, 8.0)
+    ]
+    assert got[0]["episode_end"] == base + dt.timedelta(minutes=15)
+    assert ml.channel_baseline_alerts(dev, threshold=3.5).where(F.col("windows") < 2).count() == 0
