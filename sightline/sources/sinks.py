@@ -90,6 +90,14 @@ def _fs(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def list_dirs(spark, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+
 def committed_batches(spark, path: str) -> list[str]:
     """One committed attempt folder (holding ``_SUCCESS``) per batch id, oldest attempt first."""
     fs, root = _fs(spark, path)
