@@ -85,3 +85,25 @@ def test_epoch_text(spark):
     df = spark.createDataFrame([(t,) for t in ts], "ts timestamp")
     got = [r[0] for r in df.select(C.epoch_text("ts")).collect()]
     assert got == ["1734090614.301284", "1734090614.3", "1734090614.0"]
+
+
+def test_read_events_by_kind(spark, tmp_path):
+    # Made-up feed messages of three topics, one of them broken.
+    rows = [
+        (0, "cdn-logs", 0, dt.datetime(2026, 12, 30, 1, 0), '{"ts": "2026-12-30T00:59:00Z", "request_id": "a"}'),
+        (1, "chat-events", 0, dt.datetime(2026, 12, 30, 1, 0),
+         '{"ts": "2026-12-30T00:59:01Z", "channel_id": "c", "user_id": "u", "event_type": "message", "message_len": "12"}'),
+        (2, "player-events", 0, dt.datetime(2026, 12, 30, 1, 0),
+         '{"session_id": "s", "timestamp": "2026-12-30T00:59:02+00:00", "data": {"bitrate": 1500}}'),
+        (3, "chat-events", 0, dt.datetime(2026, 12, 30, 1, 0), '{"ts": '),
+    ]
+    folder = str(tmp_path / "feed")
+    spark.createDataFrame(
+        rows, "feed_offset long, topic string, feed_partition int, arrival_ts timestamp, value string"
+    ).write.parquet(folder)
+    cdn, bad_cdn = feed_codec.read_events(spark, "cdn", folder)
+    chat, bad_chat = feed_codec.read_events(spark, "chat", folder)
+    player, _ = feed_codec.read_events(spark, "player", folder)
+    assert [r["request_id"] for r in cdn.collect()] == ["a"] and bad_cdn.count() == 0
+    assert chat.first()["message_len"] == 12 and bad_chat.first()["feed_offset"] == 3
+    assert player.first()["data"] == {"bitrate": "1500"}
