@@ -87,14 +87,17 @@ def whole_number(text: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast("long"))
 
 
-def asn_type(asn: Column | str, hosting_asns=config.HOSTING_ASNS) -> Column:
-    """hosting / unknown / residential from an ASN number."""
+def asn_type(asn: Column | str, hosting_asns=config.HOSTING_ASNS, mobile_asns=()) -> Column:
+    """hosting / mobile / unknown / residential from an ASN number.
+
+    ``mobile_asns`` is an allow-list of carrier networks (empty by default),
+    whose many users behind shared addresses should not look like a farm.
+    """
     a = col_of(asn)
-    return (
-        F.when(a.isin(*hosting_asns), F.lit("hosting"))
-        .when(a.isNull() | (a == 0), F.lit("unknown"))
-        .otherwise(F.lit("residential"))
-    )
+    out = F.when(a.isin(*hosting_asns), F.lit("hosting"))
+    if mobile_asns:
+        out = out.when(a.isin(*mobile_asns), F.lit("mobile"))
+    return out.when(a.isNull() | (a == 0), F.lit("unknown")).otherwise(F.lit("residential"))
 
 
 def ja4_rarity(ja4: Column | str) -> Column:

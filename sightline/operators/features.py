@@ -132,7 +132,7 @@ def _gap_std(times: str, population: bool, min_events: int) -> str:
     return f"IF({n} < {min_events}, 0D, sqrt({ss} / {denom}))"
 
 
-def features_from_events(win: DataFrame, window_minutes: float, profile: str = "stream") -> DataFrame:
+def features_from_events(win: DataFrame, window_minutes: float, profile: str = "stream", mobile_asns=()) -> DataFrame:
     """Feature columns from :func:`window_events` rows.
 
     ``profile='stream'`` gives the definitions of the running detection job;
@@ -181,7 +181,7 @@ def features_from_events(win: DataFrame, window_minutes: float, profile: str = "
         F.expr(bl_avg).alias("cmcd_bl_avg"),
         F.expr(br_changes).cast("long").alias("cmcd_br_changes"),
         C.ja4_rarity(first["ja4"]).alias("ja4_rarity_score"),
-        C.asn_type(first["asn"]).alias("asn_type"),
+        C.asn_type(first["asn"], mobile_asns=mobile_asns).alias("asn_type"),
         F.expr(entropy_of_counts("ref_counts", "size(refs)")).alias("referrer_entropy"),
     )
 
@@ -195,16 +195,17 @@ def window_minutes_of(duration: str) -> float:
 
 
 def session_features(
-    cdn: DataFrame, window: str = "5 minutes", slide: str | None = None, profile: str = "stream"
+    cdn: DataFrame, window: str = "5 minutes", slide: str | None = None, profile: str = "stream", mobile_asns=()
 ) -> DataFrame:
     """Transport features per (channel, session, window) of valid requests.
 
     ``reqs_per_min`` divides the request count by the full window length even
     for a partly covered window; cadence is the sample deviation of gaps (0
-    below three requests); JA4 rarity and ASN type come from the first request.
+    below three requests); JA4 rarity and ASN type come from the first request
+    (``mobile_asns`` optionally marks carrier networks as ``mobile``).
     """
     win = window_events(valid_requests(cdn), window, slide)
-    return features_from_events(win, window_minutes_of(window), profile)
+    return features_from_events(win, window_minutes_of(window), profile, mobile_asns)
 
 
 def session_features_design(cdn: DataFrame, window: str = "5 minutes") -> DataFrame:

@@ -176,3 +176,10 @@ def test_partitioning_does_not_change_features(spark):
     a = features.session_features(df.repartition(1)).orderBy("session_id", "window_start").collect()
     b = features.session_features(df.repartition(13).orderBy(F.rand(3))).orderBy("session_id", "window_start").collect()
     assert a == b
+
+
+def test_mobile_allow_list(spark):
+    rows = [req(i, 6 * i, asn=21928) for i in range(3)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert features.session_features(df).first()["asn_type"] == "residential"
+    assert features.session_features(df, mobile_asns=(21928,)).first()["asn_type"] == "mobile"
