@@ -132,7 +132,9 @@ def _gap_std(times: str, population: bool, min_events: int) -> str:
     return f"IF({n} < {min_events}, 0D, sqrt({ss} / {denom}))"
 
 
-def features_from_events(win: DataFrame, window_minutes: float, profile: str = "stream", mobile_asns=()) -> DataFrame:
+def features_from_events(
+    win: DataFrame, window_minutes: float, profile: str = "stream", mobile_asns=(), keep_first_ja4: bool = False
+) -> DataFrame:
     """Feature columns from :func:`window_events` rows.
 
     ``profile='stream'`` gives the definitions of the running detection job;
@@ -183,6 +185,7 @@ def features_from_events(win: DataFrame, window_minutes: float, profile: str = "
         C.ja4_rarity(first["ja4"]).alias("ja4_rarity_score"),
         C.asn_type(first["asn"], mobile_asns=mobile_asns).alias("asn_type"),
         F.expr(entropy_of_counts("ref_counts", "size(refs)")).alias("referrer_entropy"),
+        *([first["ja4"].alias("first_ja4")] if keep_first_ja4 else []),
     )
 
 
@@ -422,3 +425,23 @@ SELECT w.channel_id, w.session_id, w.window_start,
   CASE WHEN c.top IS NULL THEN 1.0 ELSE c.top / w.n END AS geo_consistency
 FROM w LEFT JOIN c USING (channel_id, session_id, window_start)
 """
+
+
+def frequency_rarity_features(cdn: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
+    """Session features whose JA4 rarity comes from fingerprint frequency, not the text heuristic.
+
+    The first request's fingerprint takes ``1 - ln(1 + requests) / ln(1 + max)``
+    over the lookback before ``as_of`` (:func:`ja4_frequency`); a fingerprint
+    not seen in the lookback is rarest (1.0) and a missing one scores 0.0.
+    Windows are those of the lookback.
+    """
+    end = C.ts_literal(as_of)
+    start = C.seconds_before(end, hours * 3600)
+    recent = cdn.where((F.col("ts") >= start) & (F.col("ts") < end))
+    feats = features_from_events(window_events(valid_requests(recent)), 5.0, keep_first_ja4=True)
+    freq = ja4_frequency(cdn, as_of, hours).select(F.col("ja4").alias("first_ja4"), F.col("rarity").alias("_r"))
+    joined = feats.join(freq, "first_ja4", "left")
+    rarity = F.when(~C.present("first_ja4"), F.lit(0.0)).otherwise(F.coalesce(F.col("_r"), F.lit(1.0)))
+    return joined.withColumn("ja4_rarity_score", rarity).select(
+        "channel_id", "session_id", "window_start", "window_end", "n_events", *FEATURE_COLUMNS
+    )

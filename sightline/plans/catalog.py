@@ -127,6 +127,10 @@ def multi_horizon_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.multi_horizon_features(_t(spark, folder).cdn_requests)
 
 
+def frequency_rarity_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.frequency_rarity_features(_t(spark, folder).cdn_requests)
+
+
 def ja4_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return features.ja4_frequency(_t(spark, folder).cdn_requests)
 

@@ -183,3 +183,23 @@ def test_mobile_allow_list(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert features.session_features(df).first()["asn_type"] == "residential"
     assert features.session_features(df, mobile_asns=(21928,)).first()["asn_type"] == "mobile"
+
+
+def test_frequency_rarity(spark):
+    import datetime as dt2
+
+    as_of = dt2.datetime(2026, 12, 1, 13, 0, 0)
+    rows = []
+    # common fingerprint: 8 requests in 2 sessions; rare one: 1 request; one session without JA4.
+    for i in range(4):
+        rows.append(req(i, 6 * i, session="s1", ja4="ja4h_common_fingerprint"))
+        rows.append(req(i, 6 * i + 1, session="s2", ja4="ja4h_common_fingerprint"))
+    rows.append(req(0, 3, session="s3", ja4="ja4h_rare_fingerprint_x"))
+    rows.append(req(0, 4, session="s4", ja4=""))
+    got = {r["session_id"]: r["ja4_rarity_score"] for r in features.frequency_rarity_features(
+        spark.createDataFrame(rows, SCHEMA), as_of=as_of).collect()}
+    import math
+
+    assert got["s1"] == got["s2"] == 0.0
+    assert abs(got["s3"] - (1 - math.log(2) / math.log(9))) < 1e-12
+    assert got["s4"] == 0.0
