@@ -102,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_passes: i
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     mean = (F.col("start_weight") + F.col("end_weight")) / 2
     named = weights.select(F.col("source").alias("weighed"), "start_weight", "end_weight", mean.alias("mean_weight"))
-    sources = staged(totals.join(named, F.col("source").eqNullSafe(F.col("weighed"))).drop("weighed"), "mix-sources")
+    # One small file: Spark then sees its size and need not shuffle documents by source.
+    sources = staged(totals.join(named, F.col("source").eqNullSafe(F.col("weighed"))).drop("weighed").coalesce(1), "mix-sources")
     sources = _targets(sources, float(max_passes)).withColumnRenamed("source", "planned")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.withColumn("passes", passes).withColumn("extra", F.col("target") - F.col("passes") * F.col("source_size"))
@@ -127,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_passes: i
         .select("doc_id", "source", "size", "shuffled", "tier", (F.col("slice_start") + F.col("end_in_slice") - F.col("size") / 2).alias("middle")),
         "mix-places",
     )
-    placed = placed.join(_needs(placed, sources), F.col("source").eqNullSafe(F.col("planned")))
+    placed = placed.join(staged(_needs(placed, sources).coalesce(1), "mix-needs"), F.col("source").eqNullSafe(F.col("planned")))
     needed = F.element_at(F.array(*[f"need{t}" for t in range(len(TIERS) + 1)]), F.col("tier") + 1)
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("passes") + F.when(F.col("middle") < needed, 1).otherwise(0)).cast("int")
     # Where in its source's demand a copy falls: a pass's words are spread evenly by the hash.
