@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from sightline.llm.common import SPACES, staged, text_or_empty
 from sightline.session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB.  Its log files are not allocated ahead: each partition
+# has its own, and a few megabytes each would outweigh the digests.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(column: str = "text") -> Column:
@@ -41,15 +45,17 @@ def remember(arrivals: DataFrame, folder: str, files_per_batch: int = 1000) -> D
     path = arrivals.inputFiles()[0].rsplit("/", 1)[0]
     stream = spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     known = stream.groupBy("digest").agg(F.min(F.struct("doc_id", "file")).alias("first"), F.count(F.lit(1)).alias("n_docs"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         query = (
             known.writeStream.format("noop").outputMode("update")
             .option("checkpointLocation", folder).trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     state = spark.read.format("statestore").load(folder)
     first, count = state.schema["value"].dataType.names
