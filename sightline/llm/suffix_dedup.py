@@ -97,8 +97,8 @@ def window_groups(data: np.ndarray, ends: np.ndarray, min_length: int, hasher: H
 def repeated_windows(texts: list[bytes], weights: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``min_length`` bytes that occur twice or more: their text's number and their start in it.
 
-    Suffixes stand in the order of their first bytes; what precedes each (8
-    bytes at a time) is the transform.  Ordering by it gives the order of the
+    Suffixes stand in the order of their first bytes; what precedes each (up
+    to 32 bytes at a time) is the transform.  Ordering by it gives the order of the
     longer suffixes, and cuts each interval into those of longer prefixes.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -114,19 +114,28 @@ def repeated_windows(texts: list[bytes], weights: np.ndarray, min_length: int) -
     odd = min_length % 8
     place = begins[owner] + window + min_length - odd
     interval, weights = np.zeros(len(owner), dtype=np.int64), np.asarray(weights)
-    alphabet = np.unique(symbols)
-    ranks = np.searchsorted(alphabet, symbols)
+    # Symbols of 8 bytes and, joined from these, of 16 and 32: fewer, longer steps.
+    ranks = {8: np.unique(symbols, return_inverse=True)[1]}
+    for width in (8, 16):
+        own = ranks[width]
+        after = own[np.minimum(np.arange(len(own)) + width, len(own) - 1)]
+        ranks[2 * width] = np.unique(own * (len(own) + 1) + after, return_inverse=True)[1]
     if odd:
         interval = np.unique(symbols[np.minimum(place, len(symbols) - 1)] >> np.uint64(64 - 8 * odd), return_inverse=True)[1]
-    for _ in range(min_length // 8):
-        place = place - 8
-        key = ranks[place] * (interval.max(initial=0) + 1) + interval
+    n_intervals = int(interval.max(initial=0)) + 1
+    steps = [8] * (min_length % 16 // 8) + [16] * (min_length % 32 // 16) + [32] * (min_length // 32)
+    for width in steps:
+        place = place - width
+        key = ranks[width][place] * n_intervals + interval
         order = np.argsort(key)
         key = key[order]
-        interval = np.cumsum(np.r_[False, key[1:] != key[:-1]][: len(key)])
-        held = np.bincount(interval, weights[owner[order]])[interval] >= 2 if len(key) else np.zeros(0, bool)
-        order, interval = order[held], interval[held]
-        interval = np.unique(interval, return_inverse=True)[1]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+        sizes = np.diff(np.r_[first, len(key)])
+        # Only intervals with more than one occurrence can hold a repeat.
+        held = np.add.reduceat(weights[owner[order]], first) > 1 if len(first) else np.zeros(0, bool)
+        order = order[np.repeat(held, sizes)]
+        n_intervals = int(held.sum())
+        interval = np.repeat(np.arange(n_intervals), sizes[held])
         place, owner = place[order], owner[order]
     return owner, place - begins[owner]
 
