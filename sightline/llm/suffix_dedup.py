@@ -210,7 +210,8 @@ def repeated_passages(docs: DataFrame, min_length: int = 200, crowd: int = 10_00
     windows are counted one by one instead, spread by their hashes.
     """
     found = staged(_groups(docs, min_length), "window-groups")
-    shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Stored, so that the join below deals rows out by itself and a frequent key's rows can be split.
+    shared = staged(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
     found = staged(found.join(shared, "key", "left_semi"), "shared-groups")
     # Copies of the same surroundings are read from one of their documents.
     kinds = found.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("copies"))
