@@ -161,12 +161,15 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float =
         for (a, b), table in model.pairs.items():
             gradient, weight = slopes()
             g, h = table_of(a, b, gradient), table_of(a, b, weight)
-            # One cut of the first feature, then a small tree of the second on each side.
-            sums = [np.cumsum(x.sum(axis=1))[:-1] for x in (g, h)]
-            cut = 1 + int(np.argmax(sums[0] ** 2 / (sums[1] + 1) + (g.sum() - sums[0]) ** 2 / (h.sum() - sums[1] + 1)))
-            step = np.empty_like(table)
-            for side in (slice(0, cut), slice(cut, None)):
-                step[side] = rate * _split(g[side].sum(axis=0), h[side].sum(axis=0), leaves=2)
+            # A cut of the first feature, then a small tree of the second on each
+            # side; the cut counts by what the whole tree explains.
+            trees = []
+            for cut in range(1, PAIR_BINS):
+                step = np.empty_like(table)
+                for side in (slice(0, cut), slice(cut, None)):
+                    step[side] = rate * _split(g[side].sum(axis=0), h[side].sum(axis=0), leaves=2)
+                trees.append(step)
+            step = max(trees, key=lambda tree: float((tree * g).sum()))
             table += step
             total += step[coarse[a], coarse[b]]
     return model
