@@ -206,7 +206,7 @@ def erasure_subjects(requests: DataFrame, beacons: DataFrame) -> tuple[DataFrame
     subj = requests.select("subject_type", F.trim("subject_id").alias("subject_id")).distinct()
     viewers = subj.where(F.col("subject_type") == "viewer").select(F.col("subject_id").alias("viewer_id"))
     direct = subj.where(F.col("subject_type") == "session").select(F.col("subject_id").alias("session_id"))
-    via_viewer = beacons.select("viewer_id", "session_id").join(viewers, "viewer_id", "left_semi").select("session_id")
+    via_viewer = beacons.select("viewer_id", "session_id").join(viewers, "viewer_id", "left_semi").select(F.trim("session_id").alias("session_id"))
     sessions = direct.unionByName(via_viewer).distinct()
     return sessions, viewers.distinct()
 

@@ -12,13 +12,6 @@ if ROOT not in sys.path:
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
-def data_dir(sf: str) -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(base, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -2,8 +2,17 @@
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
+import pytest
+
+
+def data_dir(sf: str) -> str:
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(base, sf)
 
 
 def normalise(value):

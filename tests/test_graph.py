@@ -34,3 +34,12 @@ def test_components_through_addresses_and_start_tuples(spark):
     assert got["b0"]["sessions"] == 5 and got["b0"]["addresses"] == 5 and got["b0"]["mean_score"] == 1.0
     capped = graph.bot_farm_clusters(cdn, dec, min_size=5, max_degree=3).collect()
     assert [r["cluster_id"] for r in capped] == []
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(150).selectExpr("cast(id as string) as session_id", "explode(array(id, id + 1)) as attr").selectExpr(
+        "session_id", "cast(attr as string) as attr"
+    )
+    assert {r["label"] for r in graph.session_components(edges).collect()} == {"0"}
+    pairs = spark.createDataFrame([(5, 3), (3, 9), (7, 8), (4, 4)], "a long, b long")
+    assert sorted(map(tuple, graph.connected_components(pairs).collect())) == [(3, 3), (5, 3), (7, 7), (8, 7), (9, 3)]
