@@ -1,21 +1,23 @@
 """Conversations from messages that quote each other.
 
 A reply repeats what it answers behind ``>`` marks, one more mark per level.
-Taking one mark off a reply's quotation gives back the quoted message with its
-own quotations.  That text is hashed and joined to the hashes of the messages
-themselves; where a reply quotes the words only, without older quotations, it
-is joined by the words.  Following the links gives conversations in reply
+Taking one mark off a reply's quotation gives back the quoted message's words
+and what that message quoted itself.  Both are hashed together and joined to
+the messages; where no message has these words in answer to those, the words
+alone decide.  Of several messages with the quoted text, the newest one before
+the reply is its parent.  Following the links gives conversations in reply
 order, without quotations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.common import SPACES, staged, text_or_empty
 
 QUOTE_MARKS = r"^[ \t]*(>[ \t]?)+"
+LINE_BREAK = "\r?\n"
 
 
 def _level(line: Column) -> Column:
@@ -24,60 +26,81 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
-def _joined(lines: Column) -> Column:
-    """Lines as one text with plain white space."""
-    return F.trim(F.regexp_replace(F.array_join(lines, "\n"), SPACES, " "))
+def own_words(text: Column) -> Column:
+    """A message without the lines that it quotes."""
+    return F.trim(F.array_join(F.filter(F.split(text, LINE_BREAK), lambda line: ~line.rlike(QUOTE_MARKS)), "\n"))
 
 
-def _key(text: Column) -> Column:
-    """Hash of a passage regardless of case and white space; null for an empty one."""
-    return F.when(text != "", F.sha2(F.lower(text), 256))
+def passage_keys(messages: DataFrame) -> DataFrame:
+    """message_id and the hashes of what each message says and quotes, regardless of case and white space.
 
-
-def parse_quotes(messages: DataFrame) -> DataFrame:
-    """Adds to each message: own words, quote depth, and the keys of itself and of what it quotes."""
+    ``own`` and ``quoted`` cover one level of quotation, ``own_in_context`` and
+    ``quoted_in_context`` that level and the next; null where there are no words.
+    """
     lines = F.transform(
-        F.split(text_or_empty(), "\r?\n"),
+        F.split(text_or_empty(), LINE_BREAK),
         lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("words")),
     )
 
     def at(level: int) -> Column:
-        return F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["words"])
-
-    def marked(from_level: int) -> Column:
-        """The lines from a level on, each behind the marks it has beyond that level."""
-        quoted = F.filter("lines", lambda x: (x["level"] >= from_level) & (F.trim(x["words"]) != ""))
-        return F.transform(quoted, lambda x: F.concat(F.repeat(F.lit(">"), x["level"] - from_level), F.lit(" "), x["words"]))
-
-    return messages.withColumn("lines", lines).select(
-        "message_id",
-        "role",
-        F.trim(F.array_join(at(0), "\n")).alias("words"),
-        F.array_max(F.transform("lines", lambda x: x["level"])).alias("quote_depth"),
-        _key(_joined(marked(0))).alias("full_key"),
-        _key(_joined(at(0))).alias("own_key"),
-        _key(_joined(marked(1))).alias("quoted_full_key"),
-        _key(_joined(at(1))).alias("quoted_own_key"),
+        words = F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["words"])
+        return F.lower(F.trim(F.regexp_replace(F.array_join(words, "\n"), SPACES, " "))).alias(f"at{level}")
+
+    def key(level: int, *further: str) -> Column:
+        words = F.col(f"at{level}")
+        return F.when(words != "", F.unhex(F.md5(F.concat_ws("\n", words, *further))))
+
+    return (
+        messages.select("message_id", lines.alias("lines"))
+        .select("message_id", at(0), at(1), at(2))
+        .select(
+            "message_id",
+            key(0).alias("own"),
+            key(0, "at1").alias("own_in_context"),
+            key(1).alias("quoted"),
+            key(1, "at2").alias("quoted_in_context"),
+        )
     )
 
 
-def link_replies(parsed: DataFrame) -> DataFrame:
-    """message_id and parent_id: the first message with the quoted text, null where there is none.
+def link_replies(keys: DataFrame) -> DataFrame:
+    """message_id and parent_id: the newest earlier message with the quoted text; none for messages that quote nothing known.
 
-    One message stands for all with equal text, so a phrase that thousands
-    have written is one row to join.
+    Thousands of messages may share a text, so the search runs over slices of
+    the sorted hashes and ids, and a slice without an answer takes the newest
+    message of the slices before it.
     """
-    def firsts(key: str, name: str) -> DataFrame:
-        return parsed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{name}_key")).agg(F.min("message_id").alias(name))
-
-    replies = parsed.where("quote_depth > 0").select("message_id", "quoted_full_key", "quoted_own_key")
-    linked = (
-        replies.join(firsts("full_key", "by_full"), F.col("quoted_full_key") == F.col("by_full_key"), "left")
-        .join(firsts("own_key", "by_own"), F.col("quoted_own_key") == F.col("by_own_key"), "left")
-        .select("message_id", F.coalesce("by_full", "by_own").alias("parent_id"))
+    def passage(column: str, in_context: bool, said: bool) -> Column:
+        return F.struct(F.lit(in_context).alias("in_context"), F.col(column).alias("key"), F.lit(said).alias("said"))
+
+    passages = keys.select(
+        "message_id",
+        F.inline(F.array(
+            passage("own", False, True), passage("own_in_context", True, True),
+            passage("quoted", False, False), passage("quoted_in_context", True, False),
+        )),
+    ).where("key is not null")
+    # A message's quotation sorts before its own words, so it never finds itself.
+    order = ["message_id", "said"]
+    sliced = staged(
+        passages.repartitionByRange("key", "in_context", *order).withColumn("slice", F.spark_partition_id()), "quoted-passages"
+    )
+    text = ["key", "in_context"]
+    said_by = F.when(F.col("said"), F.col("message_id"))
+    so_far = Window.partitionBy(*text, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices_before = Window.partitionBy(*text).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*text, "slice").agg(F.max(said_by).alias("newest"))
+        .select(*text, "slice", F.max("newest").over(slices_before).alias("carried"))
+        .where("carried is not null")
+    )
+    found = (
+        sliced.withColumn("near", F.max(said_by).over(so_far)).where("not said")
+        .join(carried, [*text, "slice"], "left")
+        .select("message_id", "in_context", F.coalesce("near", "carried").alias("parent"))
     )
-    # A message answers earlier ones only; this also keeps links from running in circles.
-    return linked.where("parent_id < message_id")
+    best = F.coalesce(F.max(F.when(F.col("in_context"), F.col("parent"))), F.max("parent"))
+    return found.where("parent < message_id").groupBy("message_id").agg(best.alias("parent_id"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -89,10 +112,10 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     begin a conversation; null and empty texts stay as empty messages of their
     own, and repeated rows stay repeated.  Rows with a null id are left out.
     """
-    parsed = staged(parse_quotes(messages.where("message_id is not null")), "parsed-messages")
+    messages = messages.where("message_id is not null")
     # Every message points to an ancestor and knows how far up it is; each round
     # doubles the distance, so a thread of a million replies takes 20 rounds.
-    up = staged(link_replies(parsed).groupBy("message_id").agg(F.min("parent_id").alias("parent_id")), "reply-links")
+    up = staged(link_replies(staged(passage_keys(messages), "passage-keys")), "reply-links")
     climbed = up.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"))
     while True:
         above = climbed.select(F.col("message_id").alias("next_id"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
@@ -109,11 +132,12 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         if climbed.where("moved").isEmpty():
             break
     found = climbed.join(up, "message_id").select(F.col("message_id").alias("reply_id"), "ancestor", "depth", "parent_id")
-    return parsed.join(found, F.col("message_id") == F.col("reply_id"), "left").select(
+    said = messages.select("message_id", "role", own_words(text_or_empty()).alias("text"))
+    return said.join(found, F.col("message_id") == F.col("reply_id"), "left").select(
         F.coalesce("ancestor", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("reply_depth"),
         "message_id",
         "parent_id",
         "role",
-        F.col("words").alias("text"),
+        "text",
     )

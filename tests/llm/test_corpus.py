@@ -186,3 +186,12 @@ def test_conversations_from_quotations(spark):
     got = {r.message_id: (r.conversation_id, r.reply_depth, r.text) for r in quote_links.build_conversations(
         spark.createDataFrame(rows, "message_id long, role string, text string")).collect()}
     assert got == {1: (1, 0, "Shall we meet?"), 2: (1, 1, "Yes."), 3: (1, 2, "When?"), 4: (1, 3, "At noon."), 5: (5, 0, "Hm"), 6: (6, 0, ""), 7: (7, 0, "")}
+
+
+def test_copied_conversations_stay_apart(spark):
+    # Invented mail: 300 conversations of the same three messages, over more slices than one text fits in.
+    thread = ["Hello", "Hi.\n> Hello", "Fine?\n> Hi.\n>> Hello"]
+    rows = [(10 * c + turn, "ann", text) for c in range(300) for turn, text in enumerate(thread)]
+    found = quote_links.build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string").repartition(5))
+    assert {tuple(r)[:4] for r in found.collect()} == {(10 * c, t, 10 * c + t, 10 * c + t - 1 if t else None) for c in range(300) for t in range(3)}
+    assert quote_links.build_conversations(found.select("message_id", "role", "text").where("false")).collect() == []
