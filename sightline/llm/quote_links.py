@@ -114,24 +114,27 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.where("message_id is not null")
     # Every message points to an ancestor and knows how far up it is; each round
-    # doubles the distance, so a thread of a million replies takes 20 rounds.
+    # doubles the distance, so a thread of a million replies takes 20 rounds.  Those
+    # that have arrived at a first message take no part in later rounds.
     up = staged(link_replies(staged(passage_keys(messages), "passage-keys")), "reply-links")
-    climbed = up.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        above = climbed.select(F.col("message_id").alias("next_id"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        further = climbed.join(above, F.col("ancestor") == F.col("next_id"), "left")
-        climbed = staged(
-            further.select(
+    climbing = up.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived"))
+    arrived = climbing.where("arrived")
+    while not climbing.isEmpty():
+        above = arrived.unionByName(climbing).select(
+            F.col("message_id").alias("next_id"), F.col("ancestor").alias("next"), F.col("depth").alias("more"), F.col("arrived").alias("at_top")
+        )
+        further = staged(
+            climbing.join(above, F.col("ancestor") == F.col("next_id"), "left").select(
                 "message_id",
                 F.coalesce("next", "ancestor").alias("ancestor"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
+                F.coalesce("at_top", F.lit(True)).alias("arrived"),
             ),
             "reply-roots",
         )
-        if climbed.where("moved").isEmpty():
-            break
-    found = climbed.join(up, "message_id").select(F.col("message_id").alias("reply_id"), "ancestor", "depth", "parent_id")
+        arrived = arrived.unionByName(further.where("arrived"))
+        climbing = further.where("not arrived")
+    found = arrived.join(up, "message_id").select(F.col("message_id").alias("reply_id"), "ancestor", "depth", "parent_id")
     said = messages.select("message_id", "role", own_words(text_or_empty()).alias("text"))
     return said.join(found, F.col("message_id") == F.col("reply_id"), "left").select(
         F.coalesce("ancestor", "message_id").alias("conversation_id"),
