@@ -79,13 +79,14 @@ def _pairs(dec: DataFrame, cdn: DataFrame, attr: str, attr_expr, extra=()) -> Da
 
     Both sides are aggregated to one row per session (and attribute) before the
     equi-join on ``session_id``, so the join carries counts, not pairs.
+    Requests of sessions without a decision are dropped before that.
     """
     d = dec.where(F.col("session_id").isNotNull()).groupBy("channel_id", "session_id").agg(
         F.count(F.lit(1)).alias("n_dec"), F.sum("score").alias("score_sum")
     )
     r = (
-        cdn.where(F.col("session_id").isNotNull())
-        .select("session_id", attr_expr.alias(attr), *extra)
+        cdn.select("session_id", attr_expr.alias(attr), *extra)
+        .join(d.select("session_id"), "session_id", "left_semi")
         .groupBy("session_id", attr, *extra)
         .agg(F.count(F.lit(1)).alias("n_req"))
     )

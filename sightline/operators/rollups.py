@@ -39,10 +39,10 @@ def viewer_5m_extended(cdn: DataFrame) -> DataFrame:
     return rows.groupBy("channel_id", "session_id", F.window("ts", "5 minutes").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("reqs"),
         F.avg("ttfb_ms").alias("avg_ttfb_ms"),
-        F.count_distinct("referrer").alias("uniq_referrers"),
+        F.size(F.collect_set("referrer")).cast("long").alias("uniq_referrers"),
         F.any_value("ja4").alias("ja4_sample"),
         F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("non200s"),
-        F.count_distinct("path").alias("uniq_paths"),
+        F.size(F.collect_set("path")).cast("long").alias("uniq_paths"),
         F.stddev_samp("ttfb_ms").alias("ttfb_std_ms"),
         F.avg(bl.cast("double")).alias("avg_bl"),
         F.max_by("ja4", F.struct("ts", "request_id")).alias("ja4_last"),
@@ -111,12 +111,15 @@ def daily_session_sketches(cdn: DataFrame, lg_config_k: int = 14) -> DataFrame:
     ``lg_config_k = 14`` gives a relative standard error near 0.8%; small sets
     are held exactly by the sketch's list mode.
     """
-    rows = cdn.where(C.valid_request())
-    return rows.groupBy("channel_id", F.to_date("ts").alias("day")).agg(
-        F.hll_sketch_agg("session_id", lg_config_k).alias("sessions_sketch"),
-        # Repeated deliveries of one request count once.
-        F.count_distinct("request_id").alias("requests"),
+    rows = cdn.where(C.valid_request()).withColumn("day", F.to_date("ts"))
+    sketches = rows.groupBy("channel_id", "day").agg(F.hll_sketch_agg("session_id", lg_config_k).alias("sessions_sketch"))
+    # Repeated deliveries of one request count once.  Counted apart from the
+    # sketches, which would otherwise be built per request id.
+    requests = rows.groupBy(F.col("channel_id").alias("of_channel"), F.col("day").alias("of_day")).agg(
+        F.count_distinct("request_id").alias("requests")
     )
+    same = (F.col("channel_id") == F.col("of_channel")) & F.col("day").eqNullSafe(F.col("of_day"))
+    return sketches.join(requests, same).drop("of_channel", "of_day")
 
 
 def approx_channel_uniques(cdn: DataFrame, lg_config_k: int = 14) -> DataFrame:

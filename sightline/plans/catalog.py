@@ -37,24 +37,40 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _stored(path: str, result: DataFrame) -> DataFrame:
+    """The table written at ``path``, with the columns of ``result``, which it was written from."""
+    return result.sparkSession.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
 # --- sources, ingestion, table upkeep -------------------------------------------------
 
 
 def cdn_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.cdn_log_ingest(_t(spark, folder).cdn_requests)
+    """Stores clean requests by day and the rest in quarantine."""
+    cdn, out = _t(spark, folder).cdn_requests, scratch_path(spark, "cdn_log_ingest")
+    ingest.run_cdn_log_ingest(cdn, f"{out}/cdn_requests", f"{out}/quarantine")
+    return _stored(f"{out}/cdn_requests", ingest.cdn_log_ingest(cdn))
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.feed_ingest(_t(spark, folder).event_feed)
+    """Stores the feed's typed request, player and chat rows and its quarantine."""
+    feed, out = _t(spark, folder).event_feed, scratch_path(spark, "feed_ingest")
+    ingest.run_feed_ingest(feed, out)
+    return _stored(f"{out}/cdn_requests", ingest.feed_ingest(feed))
 
 
 def player_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.player_event_ingest(_t(spark, folder).player_beacons)
+    beacons, out = _t(spark, folder).player_beacons, scratch_path(spark, "player_event_ingest")
+    ingest.run_player_event_ingest(beacons, out)
+    return _stored(out, ingest.player_event_ingest(beacons))
 
 
 def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the tables without expired rows, cold ones apart, and counts the rows of each tier."""
     t = _t(spark, folder)
-    return quality.retention_sweep({"cdn_requests": t.cdn_requests, "decision_log": t.decision_log})
+    tables = {"cdn_requests": t.cdn_requests, "decision_log": t.decision_log}
+    quality.run_retention(tables, scratch_path(spark, "retention_sweep"))
+    return quality.retention_sweep(tables)
 
 
 ERASURE_TABLES = (
@@ -71,11 +87,13 @@ ERASURE_TABLES = (
 def subject_erasure(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = {name: getattr(t, name) for name in ERASURE_TABLES}
-    return quality.subject_erasure(tables, t.erasure_requests)
+    return quality.run_subject_erasure(tables, t.erasure_requests, scratch_path(spark, "subject_erasure"))
 
 
 def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.snapshot_as_of(_t(spark, folder).decision_log)
+    dec, out = _t(spark, folder).decision_log, scratch_path(spark, "snapshot_as_of")
+    prepare.run_snapshot(dec, out)
+    return _stored(out, prepare.snapshot_as_of(dec))
 
 
 def decision_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +172,9 @@ def correlate_streams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return decision_jobs.batch_decisions(_t(spark, folder).cdn_requests)
+    cdn, out = _t(spark, folder).cdn_requests, scratch_path(spark, "batch_decisions")
+    decision_jobs.run_batch_decisions(cdn, out)
+    return _stored(out, decision_jobs.batch_decisions(cdn))
 
 
 def adjusted_viewers_from_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +194,10 @@ def runbook_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    return api.api_scoring(_t(spark, folder).score_requests)
+    """Stores decisions and rejected bodies, and returns one verdict per request."""
+    requests, out = _t(spark, folder).score_requests, scratch_path(spark, "api_scoring")
+    api.run_api_scoring(requests, f"{out}/decisions", f"{out}/rejects")
+    return api.api_scoring(requests)
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,15 +227,19 @@ def channel_baseline_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_farm_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return graph.bot_farm_clusters(t.cdn_requests, t.decision_log)
+    """Stores clusters and the sessions in them."""
+    t, out = _t(spark, folder), scratch_path(spark, "bot_farm_clusters")
+    graph.run_bot_farm_clusters(t.cdn_requests, t.decision_log, out)
+    return spark.read.parquet(f"{out}/clusters")
 
 
 # --- enforcement and session state --------------------------------------------------
 
 
 def enforcement_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return enforcement.enforcement_audit(_t(spark, folder).enforcement_log)
+    actions = _t(spark, folder).enforcement_log
+    enforcement.run_enforcement_audit(actions, scratch_path(spark, "enforcement_audit"))
+    return enforcement.enforcement_audit(actions)
 
 
 def active_enforcements(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +270,10 @@ def challenge_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforcement_planning(spark: SparkSession, folder: str) -> DataFrame:
-    return enforcement.enforcement_planning(_t(spark, folder).decision_log)
+    """Stores planned actions and their audit records."""
+    dec, out = _t(spark, folder).decision_log, scratch_path(spark, "enforcement_planning")
+    enforcement.run_enforcement_planning(dec, f"{out}/actions", f"{out}/audit")
+    return _stored(f"{out}/actions", enforcement.enforcement_planning(dec))
 
 
 def session_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,6 +486,9 @@ def stream_session_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.late_events(_t(spark, folder).event_feed)
+    """Late messages from the side table that a stream over the feed writes."""
+    out = scratch_path(spark, "late_events")
+    streams.await_all([streams.start_late_stream(spark, streams.read_feed_stream(spark, _feed(folder)), out)])
+    return streams.read_late_events(spark, out, _t(spark, folder).event_feed)
 
 
