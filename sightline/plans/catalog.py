@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import (
     api,
+    audience,
     engagement,
     enforcement,
     enrich,
@@ -22,6 +23,7 @@ from sightline.operators import (
     prepare,
     quality,
     reports,
+    review,
     rollups,
     scoring,
 )
@@ -397,6 +399,30 @@ def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.evaluate_alerts(quality.minute_series(t.event_feed, t.cdn_requests))
 
 
+def detection_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return review.detection_quality_alerts(t.decision_log, t.session_reviews)
+
+
+def cohort_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return review.cohort_detection_quality(t.decision_log, t.session_reviews, t.cdn_requests)
+
+
+def tune_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return review.tune_thresholds(t.decision_log, t.session_reviews)
+
+
+def hls_playback_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.hls_playback_patterns(_t(spark, folder).cdn_requests)
+
+
+def peak_concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.peak_concurrent_viewers(t.cdn_requests, t.decision_log)
+
+
 # --- rollups ------------------------------------------------------------------------
 
 
