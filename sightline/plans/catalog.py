@@ -26,6 +26,7 @@ from sightline.operators import (
     review,
     rollups,
     scoring,
+    surges,
 )
 from sightline.plans import decisions as decision_jobs
 from sightline.session import scratch_path
@@ -423,6 +424,11 @@ def peak_concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
     return audience.peak_concurrent_viewers(t.cdn_requests, t.decision_log)
 
 
+def viewer_surge_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return surges.viewer_surge_evidence(t.cdn_requests, t.player_beacons)
+
+
 # --- rollups ------------------------------------------------------------------------
 
 
@@ -484,13 +490,13 @@ def _feed(folder: str) -> str:
 def stream_decisions(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "stream_decisions")
     streams.run_decision_stream(spark, _feed(folder), out)
-    return streams.read_decisions(spark, out)
+    return streams.publish_decisions(spark, out)
 
 
 def sliding_decisions(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "sliding_decisions")
     streams.run_decision_stream(spark, _feed(folder), out, slide="30 seconds")
-    return streams.read_decisions(spark, out)
+    return streams.publish_decisions(spark, out)
 
 
 def stream_viewer_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,3 +150,16 @@ def test_viewer_rollup_and_counts_streams_match_batch(spark, tmp_path):
     got = jobs.read_viewer_counts(spark, out + "_d").toPandas()
     exp = jobs.viewer_counts_per_window(batch_expected(feed)).select(*got.columns).toPandas()
     assert_same_rows(got, exp)
+
+
+def test_sliding_windows_match_batch(spark, tmp_path):
+    from sightline.operators import features, scoring
+
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    feed = make_feed(spark, feed_dir)
+    jobs.run_decision_stream(spark, feed_dir, out, slide="30 seconds")
+    good = feed_codec.good_cdn(jobs.decoded_feed(feed)).select(*feed_codec.CDN_COLUMNS)
+    expected = scoring.stream_rule_decisions(features.session_features(good, slide="30 seconds")).select(*COLS).toPandas()
+    assert_same_rows(jobs.publish_decisions(spark, out).select(*COLS).toPandas(), expected)
+    # Every decision is stored once, as a row and as an audit record.
+    assert spark.read.parquet(f"{out}/final/decisions").count() == spark.read.text(f"{out}/final/audit").count() == len(expected)
