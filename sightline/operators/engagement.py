@@ -20,16 +20,16 @@ WINDOW = "5 minutes"
 
 def _windows(cdn: DataFrame) -> DataFrame:
     """Session windows of the feature job with their event and segment counts."""
-    win = features.window_events(features.valid_requests(cdn), WINDOW, fields=("path",))
-    return win.select(
-        "channel_id",
-        "session_id",
-        "window_start",
-        "window_end",
-        F.size("ev").cast("long").alias("n_events"),
-        F.expr("size(filter(ev, e -> endswith(e.path, '.ts') OR endswith(e.path, '.m4s')))").cast("long").alias(
-            "segment_requests"
-        ),
+    # Repeated deliveries of a request first become one row.
+    once = (
+        features.valid_requests(cdn)
+        .groupBy("channel_id", "session_id", F.window("ts", WINDOW).alias("w"), "request_id")
+        .agg(F.bool_or(C.is_segment("path")).alias("segment"))
+    )
+    return (
+        once.groupBy("channel_id", "session_id", "w")
+        .agg(F.count(F.lit(1)).alias("n_events"), F.count_if("segment").alias("segment_requests"))
+        .select("channel_id", "session_id", F.col("w.start").alias("window_start"), "n_events", "segment_requests")
     )
 
 

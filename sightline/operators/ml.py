@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.features import FEATURE_COLUMNS
-from sightline.session import ship_package
+from sightline.session import ship_package, staged
 
 ANOMALY_INPUTS = ("reqs_per_min", "cadence_std_ms", "non200_rate", "ja4_rarity_score", "cmcd_bl_avg", "referrer_entropy")
+REASON_INPUTS = ("cadence_std_ms", "ja4_rarity_score", "non200_rate")
 KEY = ("channel_id", "session_id", "window_start")
 
 
@@ -70,8 +72,8 @@ def _fit_tree_group(pdf: pd.DataFrame, inputs, sample_size: int, max_depth: int)
     return pd.DataFrame({"tree": [tree_id], "model": [json.dumps(tree)], "n": [len(x)]})
 
 
-def _features_filled(features: DataFrame, inputs) -> DataFrame:
-    """Model inputs, missing as 0, on a signed log scale.
+def _features_filled(features: DataFrame, inputs, as_they_are=()) -> DataFrame:
+    """Model inputs, missing as 0, on a signed log scale; columns ``as_they_are`` come along as ``raw_<name>``.
 
     Rates, cadences and buffer lengths are heavy-tailed; ``sign(x) log(1 + |x|)``
     is monotone (equal inputs stay equal) and keeps split thresholds, drawn
@@ -82,7 +84,7 @@ def _features_filled(features: DataFrame, inputs) -> DataFrame:
         x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         return (F.signum(x) * F.log1p(F.abs(x))).alias(c)
 
-    return features.select(*KEY, *[signed_log(c) for c in inputs])
+    return features.select(*KEY, *[signed_log(c) for c in inputs], *[F.col(c).alias(f"raw_{c}") for c in as_they_are])
 
 
 def fit_isolation_forest(
@@ -142,12 +144,14 @@ def anomaly_scores(features: DataFrame, trees: list[dict] | None = None, inputs=
     ``s = 2 ** (-E[h(x)] / c(256))``, ``decision = 0.5 - s``, risk
     ``max(0, (1 - decision) / 2)``; reasons are fixed thresholds on the inputs.
     """
+    # Fitting and scoring both read the features; they are computed once.
+    features = staged(features.select(*dict.fromkeys([*KEY, *inputs, *REASON_INPUTS])), "anomaly-features")
     if trees is None:
         trees = fit_isolation_forest(features, inputs)
     spark = features.sparkSession
     ship_package(spark)
     model = spark.sparkContext.broadcast(trees)
-    filled = _features_filled(features, inputs)
+    filled = _features_filled(features, inputs, REASON_INPUTS)
 
     def score(batches):
         forest = model.value
@@ -159,22 +163,23 @@ def anomaly_scores(features: DataFrame, trees: list[dict] | None = None, inputs=
                 s = np.power(2.0, -paths / norm) if norm > 0 else np.full(len(x), 0.5)
             else:
                 s = np.full(len(x), 0.5)
-            out = pdf[list(KEY)].copy()
-            out["s"] = s
-            yield out
+            yield pdf[[*KEY, *raw]].assign(s=s)
 
-    scored = filled.mapInPandas(score, "channel_id string, session_id string, window_start timestamp, s double")
+    raw = [f"raw_{c}" for c in REASON_INPUTS]
+    scored = filled.mapInPandas(
+        score,
+        "channel_id string, session_id string, window_start timestamp, " + ", ".join(f"{c} double" for c in raw) + ", s double",
+    )
     decision = F.lit(0.5) - F.col("s")
     risk = F.greatest(F.lit(0.0), (F.lit(1.0) - decision) / F.lit(2.0))
     reasons = F.array_compact(
         F.array(
-            F.when(F.col("cadence_std_ms") < 20, F.lit("low_cadence_variance")),
-            F.when(F.col("ja4_rarity_score") > 0.8, F.lit("uncommon_ja4")),
-            F.when(F.col("non200_rate") > 0.05, F.lit("elevated_error_rate")),
+            F.when(F.col("raw_cadence_std_ms") < 20, F.lit("low_cadence_variance")),
+            F.when(F.col("raw_ja4_rarity_score") > 0.8, F.lit("uncommon_ja4")),
+            F.when(F.col("raw_non200_rate") > 0.05, F.lit("elevated_error_rate")),
         )
     )
-    base = features.select(*KEY, "cadence_std_ms", "ja4_rarity_score", "non200_rate")
-    return scored.join(base, list(KEY)).select(
+    return scored.select(
         *KEY,
         risk.alias("risk"),
         F.lit(0.8).alias("confidence"),
@@ -205,16 +210,28 @@ def session_inputs(features: DataFrame) -> DataFrame:
     return features.groupBy("session_id").agg(*aggs)
 
 
+def bot_classifier(inputs: list[str]):
+    """An unfitted logistic regression on the standardised ``inputs``, for a ``label`` column of 0 and 1."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="x"),
+            LogisticRegression(featuresCol="x", labelCol="label", regParam=0.01, maxIter=100),
+        ]
+    )
+
+
 def train_bot_model(features: DataFrame, reviews: DataFrame, test_share: float = 0.2, model_path: str | None = None):
     """Logistic regression on labelled sessions; returns (scores, metrics, model).
 
     The train/test split is a hash of ``session_id``, so a session always
     lands on the same side.  Metrics are the test AUC, precision and recall.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     inputs = session_inputs(features)
@@ -223,25 +240,20 @@ def train_bot_model(features: DataFrame, reviews: DataFrame, test_share: float =
     data = inputs.join(session_labels(reviews), "session_id", "left").withColumn(
         "split", F.when(bucket < F.lit(int(round(test_share * 100))), F.lit("test")).otherwise(F.lit("train"))
     )
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=cols, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="x"),
-            LogisticRegression(featuresCol="x", labelCol="label", regParam=0.01, maxIter=100),
-        ]
-    )
-    data = data.withColumn("label", F.col("label").cast("double")).persist()
+    # Training makes many passes over the sessions' inputs; they are computed once.
+    data = staged(data.withColumn("label", F.col("label").cast("double")), "bot-sessions")
     train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
     stats = train.agg(F.count_distinct("label").alias("classes"), F.avg("label").alias("prior")).first()
     if stats["classes"] < 2:
         # One class (or none) among the training labels: no decision boundary
         # exists, so every session gets the training prior.
+        warnings.warn("the training sessions hold fewer than two classes: no model was fitted", stacklevel=2)
         prior = stats["prior"] if stats["prior"] is not None else 0.5
         out = data.select(
             "session_id", F.col("label").cast("int").alias("label"), "split", F.lit(float(prior)).alias("bot_probability")
         )
         return out, {"test_auc": None, "precision": None, "recall": None}, None
-    model = pipe.fit(train)
+    model = bot_classifier(cols).fit(train)
     if model_path:
         model.write().save(model_path)
     scored = model.transform(data).withColumn("bot_probability", vector_to_array("probability")[1])

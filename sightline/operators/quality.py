@@ -83,21 +83,20 @@ def processing_metrics(feed: DataFrame) -> DataFrame:
     ev = ev.withColumn("delay", delay)
     agg = ev.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute"), "topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.percentile("delay", 0.5).alias("delay_p50"),
-        F.percentile("delay", 0.95).alias("delay_p95"),
-        F.percentile("delay", 0.99).alias("delay_p99"),
-        F.count_distinct(F.when(F.col("event_ts").isNotNull() & C.present("session_id"), F.col("session_id"))).alias(
-            "active_sessions"
-        ),
+        F.percentile("delay", F.array(*[F.lit(q) for q in (0.5, 0.95, 0.99)])).alias("delays"),
+        # A set rather than a distinct count, which would carry the delays of every session through a shuffle.
+        F.size(F.collect_set(F.when(F.col("event_ts").isNotNull() & C.present("session_id"), F.col("session_id"))))
+        .cast("long")
+        .alias("active_sessions"),
     )
     return agg.select(
         "minute",
         "topic",
         "messages",
         (F.col("messages") / F.lit(60.0)).alias("events_per_second"),
-        "delay_p50",
-        "delay_p95",
-        "delay_p99",
+        F.get("delays", F.lit(0)).alias("delay_p50"),
+        F.get("delays", F.lit(1)).alias("delay_p95"),
+        F.get("delays", F.lit(2)).alias("delay_p99"),
         "active_sessions",
     )
 

@@ -38,7 +38,7 @@ def stream_rules() -> list[Rule]:
         Rule(
             "cmcd_inconsistent",
             0.2,
-            lambda: (F.col("cmcd_bl_avg") > 0) & (F.col("cmcd_bl_avg") > 10000) & (F.col("cmcd_br_changes") > 10),
+            lambda: (F.col("cmcd_bl_avg") > 10000) & (F.col("cmcd_br_changes") > 10),
         ),
         Rule("low_referrer_entropy", 0.1, lambda: F.col("referrer_entropy") < 0.5),
         Rule("impossible_segment_ratio", 0.3, lambda: F.col("unique_segments") > F.lit(2) * rpm),
@@ -58,10 +58,7 @@ def api_rules() -> list[Rule]:
         Rule(
             "cmcd_inconsistent",
             0.2,
-            lambda: F.col("cmcd_bl_avg").isNotNull()
-            & (F.col("cmcd_bl_avg") > 0)
-            & (F.col("cmcd_bl_avg") > 10000)
-            & (F.col("cmcd_br_changes") > 10),
+            lambda: (F.col("cmcd_bl_avg") > 10000) & (F.col("cmcd_br_changes") > 10),
         ),
         Rule("low_referrer_entropy", 0.1, lambda: F.col("referrer_entropy") < 0.5),
         Rule("impossible_segment_ratio", 0.3, lambda: F.col("unique_segments") > F.lit(3) * expected),

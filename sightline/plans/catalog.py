@@ -23,6 +23,7 @@ from sightline.operators import (
     prepare,
     quality,
     reports,
+    retraining,
     review,
     rollups,
     scoring,
@@ -33,6 +34,7 @@ from sightline.session import scratch_path
 from sightline.sources import ingest
 from sightline.sources.sinks import export_table
 from sightline.sources.tables import Tables, table_path
+from sightline.streaming import correlation
 from sightline.streaming import jobs as streams
 
 
@@ -221,6 +223,13 @@ def supervised_bot_model(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def weekly_model_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves each week's model and which of model and rules did better."""
+    t = _t(spark, folder)
+    out = scratch_path(spark, "weekly_models")
+    return retraining.weekly_model_retraining(features.session_features(t.cdn_requests), t.session_reviews, out)
+
+
 def baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return ml.baseline_deviation(features.session_features(_t(spark, folder).cdn_requests))
 
@@ -517,6 +526,19 @@ def stream_session_state(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_session_state(spark, out)
 
 
+def live_enforcement(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores viewers from the feed and stores the actions taken against them, with the time each one ended."""
+    out = scratch_path(spark, "live_enforcement")
+    streams.run_decision_stream(spark, _feed(folder), out)
+    return streams.publish_enforcement(spark, out)
+
+
+def live_stream_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "live_stream_correlation")
+    streams.await_all(correlation.start_correlation_stream(streams.read_feed_stream(spark, _feed(folder)), out))
+    return correlation.read_correlated(spark, out)
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Late messages from the side table that a stream over the feed writes."""
     out = scratch_path(spark, "late_events")

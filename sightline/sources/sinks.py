@@ -22,9 +22,10 @@ def write_table(
 ) -> None:
     """Store rows partitioned by ``day`` (derived from ``day_from``) and sorted within files.
 
-    Rows are first hash-distributed by day and the leading sort key, so each
+    Rows are first brought together by day and the leading sort key, so each
     task writes whole runs of a day's sessions rather than a sliver of every
-    partition.
+    partition.  Rebalancing splits what is too large for one task, such as a
+    busy channel's day, and merges what is small.
     """
     out = df
     partition_cols = []
@@ -33,7 +34,7 @@ def write_table(
             out = out.withColumn("day", F.to_date(day_from))
         partition_cols = ["day"]
     lead = [c for c in sort_by[:1] if c in out.columns]
-    out = out.repartition(*[F.col(c) for c in partition_cols + lead]) if partition_cols + lead else out
+    out = out.hint("rebalance", *partition_cols, *lead) if partition_cols + lead else out
     sort_cols = [c for c in sort_by if c in out.columns]
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
@@ -90,6 +91,12 @@ def _fs(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def make_dir(spark, path: str) -> None:
+    """Make the folder ``path`` unless it exists."""
+    fs, root = _fs(spark, path)
+    fs.mkdirs(root)
+
+
 def list_dirs(spark, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, root = _fs(spark, path)

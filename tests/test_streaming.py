@@ -72,7 +72,7 @@ def test_stream_equals_batch_and_quarantines(spark, tmp_path):
     exp = batch_expected(feed).select(*COLS).toPandas()
     assert len(exp) > 4
     assert_same_rows(got, exp)
-    bad = spark.read.parquet(os.path.join(out, "quarantine")).select("reject_reason").toPandas()
+    bad = jobs.read_quarantine(spark, out).select("reject_reason").toPandas()
     assert sorted(bad["reject_reason"]) == ["not_json_object", "ts_after_arrival", "unparsable_ts"]
     audit = jobs.read_audit(spark, out)
     assert audit.count() == len(exp)
@@ -103,7 +103,7 @@ def test_restart_from_checkpoint_repeats_nothing(spark, tmp_path):
     assert 0 < first
     assert_same_rows(got, expected)
     assert jobs.read_audit(spark, out).count() == len(expected)
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    bad = jobs.read_quarantine(spark, out)
     assert bad.count() == bad.select("feed_offset").distinct().count() == 3
 
 
