@@ -1,11 +1,12 @@
 """Per-session window features of the CDN request log.
 
 One ``groupBy(channel_id, session_id, window(ts))`` collects a narrow struct
-per request; every feature is then computed from that array with built-in
-higher-order functions, in time order ``(ts, request_id)``.  The same plan runs
-on a batch DataFrame and on a watermarked streaming one (ordered window
-functions such as ``lag`` are not available on streams), and the array of one
-window is bounded by the request rate of one session over the window length.
+per request; that array, in time order ``(ts, request_id)``, is summed up with
+built-in higher-order functions, and the features follow from the summary.
+Summaries of adjacent time slices can be combined.  Batch jobs cut windows into
+slices first, so a session that floods a channel spreads over many tasks and no
+array holds its whole window.  Streams, which cannot group twice before a window
+closes, take each window as one slice.
 
 ``collect_set`` removes repeated deliveries of the same request (copies are
 identical rows) already in the map-side partial aggregate, before the shuffle.
@@ -114,61 +115,106 @@ def with_run_lengths(df: DataFrame, arr: str, out: str) -> DataFrame:
     return df.drop(starts)
 
 
-def entropy_of_counts(counts: str, total: str) -> str:
-    """Shannon entropy in bits of a value distribution given as counts summing to ``total``."""
-    return (
-        f"IF(size({counts}) = 0, 0D, 0D - aggregate({counts}, 0D, "
-        f"(acc, c) -> acc + (c / {total}) * log2(c / {total})))"
-    )
+def _gap_deviation(times: str) -> str:
+    """Sum of squared deviations of a sorted micros array's gaps (ms) from their mean."""
+    gaps = f"transform(sequence(1, size({times}) - 1), i -> (get({times}, i) - get({times}, i - 1)) / 1000D)"
+    mean = f"((element_at({times}, -1) - {times}[0]) / 1000D / (size({times}) - 1))"
+    return f"IF(size({times}) < 2, 0D, aggregate({gaps}, 0D, (acc, g) -> acc + (g - {mean}) * (g - {mean})))"
+
 
+def summarise_events(win: DataFrame, profile: str = "stream") -> DataFrame:
+    """What the features need of each :func:`window_events` row, as one struct ``s``.
 
-def _gap_std(times: str, population: bool, min_events: int) -> str:
-    """Standard deviation of consecutive gaps (ms) of a sorted micros array."""
-    n = f"size({times})"
-    gaps = f"transform(sequence(1, {n} - 1), i -> (get({times}, i) - get({times}, i - 1)) / 1000D)"
-    mean = f"((get({times}, {n} - 1) - get({times}, 0)) / 1000D / ({n} - 1))"
-    ss = f"aggregate({gaps}, 0D, (acc, g) -> acc + (g - {mean}) * (g - {mean}))"
-    denom = f"({n} - 1)" if population else f"({n} - 2)"
-    return f"IF({n} < {min_events}, 0D, sqrt({ss} / {denom}))"
+    ``profile`` is that of :func:`session_features`.
+    """
+    seg = _SEG.format(p="e.path")
+    stream = profile == "stream"
+    df = win.withColumns(
+        {
+            "refs": F.expr("array_sort(filter(transform(ev, e -> e.referrer), r -> length(r) > 0))"),
+            "brs": F.expr("filter(transform(ev, e -> e.br), b -> b IS NOT NULL)"),
+            "bls": F.expr("filter(transform(ev, e -> e.bl), b -> b IS NOT NULL)"),
+            "times": F.expr("transform(ev, e -> e.ts_us)" if stream else f"transform(filter(ev, e -> {seg}), e -> e.ts_us)"),
+            "ttfbs": F.expr(
+                "filter(transform(ev, e -> e.ttfb_ms), x -> x != 0)" if stream else "transform(ev, e -> coalesce(e.ttfb_ms, 0L))"
+            ),
+        }
+    )
+    df = with_run_lengths(df, "refs", "ref_counts")
+    paths = f"transform(filter(ev, e -> {seg}), e -> e.path)" if stream else "filter(transform(ev, e -> e.path), p -> p IS NOT NULL)"
+    summary = {
+        "start": "ev[0].ts_us",
+        "first_ja4": "ev[0].ja4",
+        "first_asn": "ev[0].asn",
+        "n": "size(ev)",
+        "errors": f"size(filter(ev, e -> coalesce(e.status, {200 if stream else 0}) != 200))",
+        "paths": f"array_distinct({paths})",
+        "ttfb_n": "size(ttfbs)",
+        "ttfb_sum": "aggregate(ttfbs, 0L, (a, x) -> a + x)",
+        "bl_n": "size(bls)",
+        "bl_sum": "aggregate(bls, 0D, (a, x) -> a + x)",
+        "times_n": "size(times)",
+        "first_time": "get(times, 0)",
+        "last_time": "get(times, size(times) - 1)",
+        "gap_deviation": _gap_deviation("times"),
+        "first_br": "get(brs, 0)",
+        "last_br": "get(brs, size(brs) - 1)",
+        "br_changes": "IF(size(brs) < 2, 0, size(filter(sequence(1, size(brs) - 1), i -> get(brs, i) != get(brs, i - 1))))",
+        "refs": "zip_with(array_distinct(refs), ref_counts, (r, c) -> named_struct('ref', r, 'n', c))",
+    }
+    return df.select(
+        "channel_id", "session_id", "window_start", "window_end", F.struct(*[F.expr(e).alias(n) for n, e in summary.items()]).alias("s")
+    )
 
 
-def features_from_events(
-    win: DataFrame, window_minutes: float, profile: str = "stream", mobile_asns=(), keep_first_ja4: bool = False
+def features_from_summaries(
+    parts: DataFrame, window_minutes: float, profile: str = "stream", mobile_asns=(), keep_first_ja4: bool = False
 ) -> DataFrame:
-    """Feature columns from :func:`window_events` rows.
+    """Feature columns from ``parts``: each window's summaries in time order, as an array.
 
     ``profile='stream'`` gives the definitions of the running detection job;
     ``profile='design'`` the designed variant (all paths count as segments,
     missing TTFB is 0, population deviation of segment gaps, missing status is
     an error, no buffer length gives null).
     """
-    if profile not in ("stream", "design"):
-        raise ValueError(f"unknown feature profile {profile!r}")
-    seg = _SEG.format(p="e.path")
-    df = win.withColumn("n_events", F.size("ev").cast("long"))
-    df = df.withColumn(
-        "refs", F.expr("array_sort(filter(transform(ev, e -> e.referrer), r -> r IS NOT NULL AND length(r) > 0))")
+    stream = profile == "stream"
+
+    def total(field: str, zero: str = "0L") -> str:
+        return f"aggregate(parts, {zero}, (a, p) -> a + p.{field})"
+
+    df = parts.withColumns(
+        {
+            "n_events": F.expr(total("n")),
+            "timed": F.expr("filter(parts, p -> p.times_n > 0)"),
+            "rated": F.expr("filter(parts, p -> p.first_br IS NOT NULL)"),
+            "refs": F.expr("array_sort(flatten(transform(parts, p -> p.refs)))"),
+        }
+    ).withColumns(
+        {
+            "times_n": F.expr(total("times_n")),
+            "mean_gap": F.expr(
+                f"try_divide((get(timed, size(timed) - 1).last_time - get(timed, 0).first_time) / 1000D, {total('times_n')} - 1)"
+            ),
+        }
     )
-    df = with_run_lengths(df, "refs", "ref_counts").withColumn("brs", F.expr("filter(transform(ev, e -> e.br), b -> b IS NOT NULL)")).withColumn(
-        "bls", F.expr("filter(transform(ev, e -> e.bl), b -> b IS NOT NULL)")
+    # Squared deviations from the window's mean gap: within slices, of the slices' own means, and of the gaps between slices.
+    own_mean = "((p.last_time - p.first_time) / 1000D / (p.times_n - 1))"
+    within = (
+        "aggregate(timed, 0D, (a, p) -> a + IF(p.times_n < 2, 0D, "
+        f"p.gap_deviation + (p.times_n - 1) * ({own_mean} - mean_gap) * ({own_mean} - mean_gap)))"
     )
-    if profile == "stream":
-        df = df.withColumn("times", F.expr("transform(ev, e -> e.ts_us)"))
-        unique_segments = f"size(array_distinct(transform(filter(ev, e -> {seg}), e -> e.path)))"
-        df = df.withColumn("ttfbs", F.expr("filter(transform(ev, e -> e.ttfb_ms), x -> x IS NOT NULL AND x != 0)"))
-        avg_ttfb = "IF(size(ttfbs) = 0, 0D, aggregate(ttfbs, 0D, (a, x) -> a + x) / size(ttfbs))"
-        cadence = _gap_std("times", population=False, min_events=3)
-        non200 = "size(filter(ev, e -> coalesce(e.status, 200) != 200)) / n_events"
-        bl_avg = "IF(size(bls) = 0, 0D, aggregate(bls, 0D, (a, x) -> a + x) / size(bls))"
-    else:
-        df = df.withColumn("times", F.expr(f"transform(filter(ev, e -> {seg}), e -> e.ts_us)"))
-        unique_segments = "size(array_distinct(filter(transform(ev, e -> e.path), p -> p IS NOT NULL)))"
-        avg_ttfb = "aggregate(ev, 0D, (a, e) -> a + coalesce(e.ttfb_ms, 0)) / n_events"
-        cadence = _gap_std("times", population=True, min_events=3)
-        non200 = "size(filter(ev, e -> e.status IS NULL OR e.status != 200)) / n_events"
-        bl_avg = "IF(size(bls) = 0, CAST(NULL AS DOUBLE), aggregate(bls, 0D, (a, x) -> a + x) / size(bls))"
-    br_changes = "IF(size(brs) < 2, 0, size(filter(sequence(1, size(brs) - 1), i -> get(brs, i) != get(brs, i - 1))))"
-    first = F.col("ev")[0]
+    gap = "((timed[i].first_time - timed[i - 1].last_time) / 1000D - mean_gap)"
+    between = f"IF(size(timed) < 2, 0D, aggregate(sequence(1, size(timed) - 1), 0D, (a, i) -> a + {gap} * {gap}))"
+    gaps = "(times_n - 2)" if stream else "(times_n - 1)"
+    switched = "IF(size(rated) < 2, 0, size(filter(sequence(1, size(rated) - 1), i -> rated[i].first_br != rated[i - 1].last_br)))"
+    # Equal referrers stand side by side: c log2 c of each one's count, in one pass.
+    runs = (
+        "aggregate(refs, named_struct('ref', '', 'c', 0L, 'n', 0L, 'h', 0D), (a, r) -> named_struct('ref', r.ref, "
+        "'c', IF(r.ref = a.ref, a.c, 0L) + r.n, 'n', a.n + r.n, 'h', a.h + IF(r.ref = a.ref OR a.c = 0, 0D, a.c * log2(a.c))), "
+        "a -> IF(a.n = 0, 0D, greatest(0D, log2(a.n) - (a.h + a.c * log2(a.c)) / a.n)))"
+    )
+    first = F.col("parts")[0]
+    no_buffer = "0D" if stream else "CAST(NULL AS DOUBLE)"
     return df.select(
         "channel_id",
         "session_id",
@@ -176,19 +222,41 @@ def features_from_events(
         "window_end",
         "n_events",
         (F.col("n_events") / F.lit(float(window_minutes))).alias("reqs_per_min"),
-        F.expr(unique_segments).cast("long").alias("unique_segments"),
-        F.expr(avg_ttfb).cast("double").alias("avg_ttfb_ms"),
-        F.expr(cadence).alias("cadence_std_ms"),
-        F.expr(non200).cast("double").alias("non200_rate"),
-        F.expr(bl_avg).alias("cmcd_bl_avg"),
-        F.expr(br_changes).cast("long").alias("cmcd_br_changes"),
-        C.ja4_rarity(first["ja4"]).alias("ja4_rarity_score"),
-        C.asn_type(first["asn"], mobile_asns=mobile_asns).alias("asn_type"),
-        F.expr(entropy_of_counts("ref_counts", "size(refs)")).alias("referrer_entropy"),
-        *([first["ja4"].alias("first_ja4")] if keep_first_ja4 else []),
+        F.expr("size(array_distinct(flatten(transform(parts, p -> p.paths))))").cast("long").alias("unique_segments"),
+        F.expr(f"coalesce(try_divide({total('ttfb_sum')}, {total('ttfb_n')}), 0D)").cast("double").alias("avg_ttfb_ms"),
+        F.expr(f"IF(times_n < 3, 0D, sqrt(({within} + {between}) / {gaps}))").alias("cadence_std_ms"),
+        F.expr(f"{total('errors')} / n_events").cast("double").alias("non200_rate"),
+        F.expr(f"coalesce(try_divide({total('bl_sum', '0D')}, {total('bl_n')}), {no_buffer})").alias("cmcd_bl_avg"),
+        F.expr(f"{total('br_changes')} + {switched}").cast("long").alias("cmcd_br_changes"),
+        C.ja4_rarity(first["first_ja4"]).alias("ja4_rarity_score"),
+        C.asn_type(first["first_asn"], mobile_asns=mobile_asns).alias("asn_type"),
+        F.expr(runs).alias("referrer_entropy"),
+        *([first["first_ja4"].alias("first_ja4")] if keep_first_ja4 else []),
     )
 
 
+def features_from_events(win: DataFrame, window_minutes: float, profile: str = "stream", **options) -> DataFrame:
+    """Feature columns of whole windows from :func:`window_events` rows, batch or stream."""
+    parts = summarise_events(win, profile).withColumn("parts", F.array("s"))
+    return features_from_summaries(parts, window_minutes, profile, **options)
+
+
+#: Slices of a window: a session's requests of one slice are handled together.
+SLICES = 5
+
+
+def features_by_slices(cdn: DataFrame, window: str = "5 minutes", profile: str = "stream", **options) -> DataFrame:
+    """The same from valid requests of a batch table, for tumbling windows, each cut into ``SLICES``."""
+    minutes = window_minutes_of(window)
+    slices = summarise_events(window_events(cdn, f"{round(minutes * 60_000 / SLICES)} milliseconds"), profile)
+    parts = (
+        slices.groupBy("channel_id", "session_id", F.window("window_start", window).alias("w"))
+        .agg(F.array_sort(F.collect_list("s")).alias("parts"))
+        .select("channel_id", "session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "parts")
+    )
+    return features_from_summaries(parts, minutes, profile, **options)
+
+
 def window_minutes_of(duration: str) -> float:
     """Length of a Spark interval string such as '5 minutes' in minutes."""
     amount, unit = duration.split()
@@ -207,8 +275,12 @@ def session_features(
     below three requests); JA4 rarity and ASN type come from the first request
     (``mobile_asns`` optionally marks carrier networks as ``mobile``).
     """
-    win = window_events(valid_requests(cdn), window, slide)
-    return features_from_events(win, window_minutes_of(window), profile, mobile_asns)
+    if profile not in ("stream", "design"):
+        raise ValueError(f"unknown feature profile {profile!r}")
+    valid = valid_requests(cdn)
+    if slide is None:
+        return features_by_slices(valid, window, profile, mobile_asns=mobile_asns)
+    return features_from_events(window_events(valid, window, slide), window_minutes_of(window), profile, mobile_asns=mobile_asns)
 
 
 def session_features_design(cdn: DataFrame, window: str = "5 minutes") -> DataFrame:
@@ -225,7 +297,7 @@ def multi_horizon_features(cdn: DataFrame, horizons=(("30s", "30 seconds"), ("5m
     valid = valid_requests(cdn)
     parts = []
     for tag, duration in horizons:
-        feats = features_from_events(window_events(valid, duration), window_minutes_of(duration))
+        feats = features_by_slices(valid, duration)
         parts.append(feats.select(F.lit(tag).alias("horizon"), "*"))
     out = parts[0]
     for p in parts[1:]:
@@ -438,7 +510,7 @@ def frequency_rarity_features(cdn: DataFrame, as_of=None, hours: float = 24) ->
     end = C.ts_literal(as_of)
     start = C.seconds_before(end, hours * 3600)
     recent = cdn.where((F.col("ts") >= start) & (F.col("ts") < end))
-    feats = features_from_events(window_events(valid_requests(recent)), 5.0, keep_first_ja4=True)
+    feats = features_by_slices(valid_requests(recent), keep_first_ja4=True)
     freq = ja4_frequency(cdn, as_of, hours).select(F.col("ja4").alias("first_ja4"), F.col("rarity").alias("_r"))
     joined = feats.join(freq, "first_ja4", "left")
     rarity = F.when(~C.present("first_ja4"), F.lit(0.0)).otherwise(F.coalesce(F.col("_r"), F.lit(1.0)))
