@@ -163,3 +163,26 @@ def test_sliding_windows_match_batch(spark, tmp_path):
     assert_same_rows(jobs.publish_decisions(spark, out).select(*COLS).toPandas(), expected)
     # Every decision is stored once, as a row and as an audit record.
     assert spark.read.parquet(f"{out}/final/decisions").count() == spark.read.text(f"{out}/final/audit").count() == len(expected)
+
+
+def test_an_earlier_event_in_a_later_batch_joins_its_span(spark, tmp_path):
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i, seconds in enumerate((100, 50)):
+        row = (i, "cdn-logs", 0, T0 + dt.timedelta(seconds=110), json.dumps(_msg(i, "viewer", seconds)))
+        batch = spark.createDataFrame([row], "feed_offset long, topic string, feed_partition int, arrival_ts timestamp, value string")
+        batch.coalesce(1).write.mode("append").parquet(feed_dir)
+        jobs.await_all(jobs.start_session_state_stream(spark, jobs.read_feed_stream(spark, feed_dir), out))
+    (span,) = jobs.read_session_state(spark, out).collect()
+    assert span.request_count == 2 and span.last_activity - span.first_seen == dt.timedelta(seconds=50)
+
+
+def test_actions_in_force_while_the_stream_runs(spark, tmp_path):
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    make_feed(spark, feed_dir)
+    jobs.run_decision_stream(spark, feed_dir, out)
+    planned = [r for r in jobs.publish_enforcement(spark, out).collect()]
+    assert planned and spark.read.text(f"{out}/final/action_audit").count() == len(planned)
+    for minutes in (5, 7, 12, 600):
+        now = T0 + dt.timedelta(minutes=minutes)
+        expected = {r.session_id: r.action for r in planned if r.timestamp.timestamp() <= now.timestamp() < r.ended_at.timestamp()}
+        assert {r.session_id: r.action for r in jobs.actions_in_force(spark, out, now).collect()} == expected
