@@ -192,6 +192,7 @@ def features_from_summaries(
     ).withColumns(
         {
             "times_n": F.expr(total("times_n")),
+            "refs_n": F.expr("aggregate(refs, 0L, (a, r) -> a + r.n)"),
             "mean_gap": F.expr(
                 f"try_divide((get(timed, size(timed) - 1).last_time - get(timed, 0).first_time) / 1000D, {total('times_n')} - 1)"
             ),
@@ -207,11 +208,11 @@ def features_from_summaries(
     between = f"IF(size(timed) < 2, 0D, aggregate(sequence(1, size(timed) - 1), 0D, (a, i) -> a + {gap} * {gap}))"
     gaps = "(times_n - 2)" if stream else "(times_n - 1)"
     switched = "IF(size(rated) < 2, 0, size(filter(sequence(1, size(rated) - 1), i -> rated[i].first_br != rated[i - 1].last_br)))"
-    # Equal referrers stand side by side: c log2 c of each one's count, in one pass.
-    runs = (
-        "aggregate(refs, named_struct('ref', '', 'c', 0L, 'n', 0L, 'h', 0D), (a, r) -> named_struct('ref', r.ref, "
-        "'c', IF(r.ref = a.ref, a.c, 0L) + r.n, 'n', a.n + r.n, 'h', a.h + IF(r.ref = a.ref OR a.c = 0, 0D, a.c * log2(a.c))), "
-        "a -> IF(a.n = 0, 0D, greatest(0D, log2(a.n) - (a.h + a.c * log2(a.c)) / a.n)))"
+    # Equal referrers stand side by side: the entropy of their counts, in one pass.
+    term = "IF(a.c = 0, 0D, a.c / refs_n * log2(a.c / refs_n))"
+    entropy = (
+        "aggregate(refs, named_struct('ref', '', 'c', 0L, 'h', 0D), (a, r) -> named_struct('ref', r.ref, "
+        f"'c', IF(r.ref = a.ref, a.c, 0L) + r.n, 'h', a.h - IF(r.ref = a.ref, 0D, {term})), a -> a.h - {term})"
     )
     first = F.col("parts")[0]
     no_buffer = "0D" if stream else "CAST(NULL AS DOUBLE)"
@@ -230,7 +231,7 @@ def features_from_summaries(
         F.expr(f"{total('br_changes')} + {switched}").cast("long").alias("cmcd_br_changes"),
         C.ja4_rarity(first["first_ja4"]).alias("ja4_rarity_score"),
         C.asn_type(first["first_asn"], mobile_asns=mobile_asns).alias("asn_type"),
-        F.expr(runs).alias("referrer_entropy"),
+        F.expr(entropy).alias("referrer_entropy"),
         *([first["first_ja4"].alias("first_ja4")] if keep_first_ja4 else []),
     )
 

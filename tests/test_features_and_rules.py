@@ -203,3 +203,27 @@ def test_frequency_rarity(spark):
     assert got["s1"] == got["s2"] == 0.0
     assert abs(got["s3"] - (1 - math.log(2) / math.log(9))) < 1e-12
     assert got["s4"] == 0.0
+
+
+def test_slices_of_a_flooding_session_add_up_to_its_windows(spark):
+    import random
+
+    from helpers import assert_same_rows
+    from pyspark.sql import functions as F
+
+    from sightline.operators import features
+
+    # Made up: one session sends nine in ten requests, with ties, gaps and missing values.
+    rng = random.Random(9)
+    rows = []
+    for i in range(3000):
+        flood = i % 10 > 0
+        rows.append((
+            f"r{i}", 1_790_000_000_000_000 + rng.randrange(900) * 1_000_000 + rng.choice([0, 0, 123]), "ch", "flood" if flood else f"s{i % 4}",
+            rng.choice([None, "/a.ts", f"/{i}.m4s", "/x.m3u8"]), rng.choice([None, 200, 404]), rng.choice([None, 0, 70]), rng.choice([None, 0, 16509]),
+            rng.choice([None, "", "bot"]), rng.choice([None, "", "a", "b", f"r{i % 50}"]), {"br": rng.choice(["1", "2", "x"]), "bl": rng.choice(["5", "NaN"])},
+        ))
+    cdn = spark.createDataFrame(rows, "request_id string, us long, channel_id string, session_id string, path string, status int, ttfb_ms long, asn long, ja4 string, referrer string, cmcd map<string,string>").withColumn("ts", F.timestamp_micros("us"))
+    for profile in ("stream", "design"):
+        whole = features.features_from_events(features.window_events(features.valid_requests(cdn)), 5.0, profile)
+        assert_same_rows(features.session_features(cdn, profile=profile).toPandas(), whole.toPandas())
