@@ -36,8 +36,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_texts(docs, ranks_path())
+    """Token ids of every document and its training position, sorted by it."""
+    # Stored files are read back in any order.  Sorting comes before encoding,
+    # since a range sort reads its input twice.
+    in_order = docs.orderBy("training_position", "doc_id")
+    return bpe.encode_texts(in_order, ranks_path(), carried=("training_position",))
 
 
 STAGES = [

@@ -99,11 +99,11 @@ class Encoder:
         return ids
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """doc_id and the token ids of each text; null and empty texts have none.
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id and the token ids of each text, then the ``carried`` columns; null and empty texts have no ids.
 
-    Every row is encoded by itself, so repeated rows repeat their ids.  Other
-    columns of ``docs`` are ignored.
+    Every row is encoded by itself and in its place, so repeated rows repeat
+    their ids and sorted rows stay sorted.  Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -117,10 +117,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
                 ids = pa.array([encoder.encode(text.as_py()) for text in some.column(1)], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([some.column(0), ids, *some.columns[2:]], ["doc_id", "ids", *carried])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", *carried)}
+    schema = ", ".join([f"doc_id {kinds['doc_id']}", "ids array<int>", *[f"{name} {kinds[name]}" for name in carried]])
+    return docs.select("doc_id", text_or_empty().alias("text"), *carried).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

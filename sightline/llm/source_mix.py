@@ -153,10 +153,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_passes: i
 
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents as trained on: one row per copy, with the columns of ``docs``, range-sorted by position."""
+    """The documents as trained on: one row per copy, with the columns of ``docs`` and training_position, range-sorted by it."""
     places = mixed.where("copies > 0").select(F.col("doc_id").alias("placed_id"), F.explode("positions").alias("training_position"))
     return (
         docs.join(places, F.col("doc_id") == F.col("placed_id"))
         .orderBy("training_position", "placed_id")
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[docs[c] for c in docs.columns], "training_position")
     )
