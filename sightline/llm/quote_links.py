@@ -4,9 +4,11 @@ A reply repeats what it answers behind ``>`` marks, one more mark per level.
 Taking one mark off a reply's quotation gives back the quoted message's words
 and what that message quoted itself.  Both are hashed together and joined to
 the messages; where no message has these words in answer to those, the words
-alone decide.  Of several messages with the quoted text, the newest one before
-the reply is its parent.  Following the links gives conversations in reply
-order, without quotations.
+alone decide, and then single paragraphs.  Every level of quotation is looked
+up: where the message answered is empty or unknown, the reply follows the
+nearest known one quoted below it.  Of several messages with the quoted text,
+the newest one before the reply is its parent.  Following the links gives
+conversations in reply order, without quotations.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from sightline.llm.common import SPACES, staged, text_or_empty
 
 QUOTE_MARKS = r"^[ \t]*(>[ \t]?)+"
 LINE_BREAK = "\r?\n"
+EMPTY_LINES = r"\n[\x20\x09-\x0D]*\n"
 
 
 def _level(line: Column) -> Column:
@@ -32,60 +35,57 @@ def own_words(text: Column) -> Column:
 
 
 def passage_keys(messages: DataFrame) -> DataFrame:
-    """message_id and the hashes of what each message says and quotes, regardless of case and white space.
+    """The hashes of what each message says (level 0) and quotes (deeper levels), regardless of case and white space.
 
-    ``own`` and ``quoted`` cover one level of quotation, ``own_in_context`` and
-    ``quoted_in_context`` that level and the next; null where there are no words.
+    One row per passage: message_id, level, rank, length and key.  A level is
+    hashed together with the next one (rank 2), by itself (rank 1) and by
+    paragraph (rank 0); a paragraph ends at an empty line or another level.
     """
     lines = F.transform(
         F.split(text_or_empty(), LINE_BREAK),
         lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("words")),
     )
 
-    def at(level: int) -> Column:
-        words = F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["words"])
-        return F.lower(F.trim(F.regexp_replace(F.array_join(words, "\n"), SPACES, " "))).alias(f"at{level}")
+    def plain(words: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(words, SPACES, " ")))
 
-    def key(level: int, *further: str) -> Column:
-        words = F.col(f"at{level}")
-        return F.when(words != "", F.unhex(F.md5(F.concat_ws("\n", words, *further))))
+    def at(level: Column) -> Column:
+        """The lines of a level, with an empty one in place of every other."""
+        return F.array_join(F.transform("lines", lambda x: F.when(x["level"] == level, x["words"]).otherwise("")), "\n")
 
-    return (
-        messages.select("message_id", lines.alias("lines"))
-        .select("message_id", at(0), at(1), at(2))
-        .select(
-            "message_id",
-            key(0).alias("own"),
-            key(0, "at1").alias("own_in_context"),
-            key(1).alias("quoted"),
-            key(1, "at2").alias("quoted_in_context"),
+    def passage(rank: int, words: Column, *further: Column) -> Column:
+        return F.struct(
+            F.lit(rank).alias("rank"), F.length(words).alias("length"), F.unhex(F.md5(F.concat_ws("\n", words, *further))).alias("key")
         )
+
+    # A text with many levels is long by its marks alone, so a row per level stays in proportion.
+    levels = (
+        messages.select("message_id", lines.alias("lines"))
+        .select("message_id", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
+        .select("message_id", "level", at(F.col("level")).alias("said"), plain(at(F.col("level") + 1)).alias("answered"))
+        .withColumn("words", plain(F.col("said")))
+        .where("words != ''")
     )
+    paragraphs = F.array_distinct(F.filter(F.transform(F.split("said", EMPTY_LINES), plain), lambda words: words != ""))
+    whole = F.array(passage(2, F.col("words"), F.col("answered")), passage(1, F.col("words")))
+    return levels.select("message_id", "level", F.inline(F.concat(whole, F.transform(paragraphs, lambda words: passage(0, words)))))
 
 
 def link_replies(keys: DataFrame) -> DataFrame:
     """message_id and parent_id: the newest earlier message with the quoted text; none for messages that quote nothing known.
 
-    Thousands of messages may share a text, so the search runs over slices of
-    the sorted hashes and ids, and a slice without an answer takes the newest
-    message of the slices before it.
+    The least deep level with a known passage decides, and in it the highest
+    rank, then the longest paragraph.  Thousands of messages may share a text,
+    so the search runs over slices of the sorted hashes and ids, and a slice
+    without an answer takes the newest message of the slices before it.
     """
-    def passage(column: str, in_context: bool, said: bool) -> Column:
-        return F.struct(F.lit(in_context).alias("in_context"), F.col(column).alias("key"), F.lit(said).alias("said"))
-
-    passages = keys.select(
-        "message_id",
-        F.inline(F.array(
-            passage("own", False, True), passage("own_in_context", True, True),
-            passage("quoted", False, False), passage("quoted_in_context", True, False),
-        )),
-    ).where("key is not null")
-    # A message's quotation sorts before its own words, so it never finds itself.
+    # A message's quotations sort before its own words, so it never finds itself.
     order = ["message_id", "said"]
+    text = ["key", "rank"]
     sliced = staged(
-        passages.repartitionByRange("key", "in_context", *order).withColumn("slice", F.spark_partition_id()), "quoted-passages"
+        keys.withColumn("said", F.col("level") == 0).repartitionByRange(*text, *order).withColumn("slice", F.spark_partition_id()),
+        "quoted-passages",
     )
-    text = ["key", "in_context"]
     said_by = F.when(F.col("said"), F.col("message_id"))
     so_far = Window.partitionBy(*text, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices_before = Window.partitionBy(*text).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,10 +97,10 @@ def link_replies(keys: DataFrame) -> DataFrame:
     found = (
         sliced.withColumn("near", F.max(said_by).over(so_far)).where("not said")
         .join(carried, [*text, "slice"], "left")
-        .select("message_id", "in_context", F.coalesce("near", "carried").alias("parent"))
+        .select("message_id", "level", "rank", "length", F.coalesce("near", "carried").alias("parent"))
     )
-    best = F.coalesce(F.max(F.when(F.col("in_context"), F.col("parent"))), F.max("parent"))
-    return found.where("parent < message_id").groupBy("message_id").agg(best.alias("parent_id"))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "rank", "length", "parent"))
+    return found.where("parent < message_id").groupBy("message_id").agg(best["parent"].alias("parent_id"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -195,3 +195,16 @@ def test_copied_conversations_stay_apart(spark):
     found = quote_links.build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string").repartition(5))
     assert {tuple(r)[:4] for r in found.collect()} == {(10 * c, t, 10 * c + t, 10 * c + t - 1 if t else None) for c in range(300) for t in range(3)}
     assert quote_links.build_conversations(found.select("message_id", "role", "text").where("false")).collect() == []
+
+
+def test_replies_follow_paragraphs_and_deeper_quotations(spark):
+    # Invented mail: 2 is empty, 3 answers it, 4 answers a message that is missing, 5 and 6 quote one paragraph of 1 and of 4.
+    rows = [
+        (1, "ann", "Hello all,\n\nshall we meet\non Monday?\n\nAnn"), (2, "bob", None),
+        (3, "ann", "Nobody?\n> \n>> Hello all,\n>>\n>> shall we meet\n>> on Monday?\n>>\n>> Ann"),
+        (4, "eve", "Too late.\n\nNext week then.\n> This one is lost.\n>> Nobody?"), (5, "bob", "Yes!\n> shall we meet\n> on Monday?"),
+        (6, "ann", "> Next week then.\nFine.\n> not in any message"), (7, "bob", "Good.\n> Fine.\n>> Next week then."),
+    ]
+    found = quote_links.build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 3, 5: 1, 6: 4, 7: 6}
+    assert {r.message_id: r.reply_depth for r in found} == {1: 0, 2: 0, 3: 1, 4: 2, 5: 1, 6: 3, 7: 4}
