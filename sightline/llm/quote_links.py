@@ -110,13 +110,14 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     conversation is named by its first message; rows are in reply order when
     sorted by reply_depth and message_id.  Messages that quote nothing known
     begin a conversation; null and empty texts stay as empty messages of their
-    own, and repeated rows stay repeated.  Rows with a null id are left out.
+    own, and repeated rows stay repeated.  Messages with a null id are linked to
+    nothing: each stands by itself, at depth 0 of a conversation without a name.
     """
-    messages = messages.where("message_id is not null")
+    named = messages.where("message_id is not null")
     # Every message points to an ancestor and knows how far up it is; each round
     # doubles the distance, so a thread of a million replies takes 20 rounds.  Those
     # that have arrived at a first message take no part in later rounds.
-    up = staged(link_replies(staged(passage_keys(messages), "passage-keys")), "reply-links")
+    up = staged(link_replies(staged(passage_keys(named), "passage-keys")), "reply-links")
     climbing = up.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived"))
     arrived = climbing.where("arrived")
     while not climbing.isEmpty():
@@ -135,8 +136,10 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         arrived = arrived.unionByName(further.where("arrived"))
         climbing = further.where("not arrived")
     found = arrived.join(up, "message_id").select(F.col("message_id").alias("reply_id"), "ancestor", "depth", "parent_id")
-    said = messages.select("message_id", "role", own_words(text_or_empty()).alias("text"))
-    return said.join(found, F.col("message_id") == F.col("reply_id"), "left").select(
+    said = [m.select("message_id", "role", own_words(text_or_empty()).alias("text")) for m in (named, messages.where("message_id is null"))]
+    # Kept out of the join, which would bring all null ids to one task.
+    alone = said[1].select("*", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in found.columns])
+    return said[0].join(found, F.col("message_id") == F.col("reply_id"), "left").unionByName(alone).select(
         F.coalesce("ancestor", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("reply_depth"),
         "message_id",

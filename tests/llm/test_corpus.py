@@ -208,3 +208,12 @@ def test_replies_follow_paragraphs_and_deeper_quotations(spark):
     found = quote_links.build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 3, 5: 1, 6: 4, 7: 6}
     assert {r.message_id: r.reply_depth for r in found} == {1: 0, 2: 0, 3: 1, 4: 2, 5: 1, 6: 3, 7: 4}
+
+
+def test_messages_without_an_id_stay(spark):
+    # Invented mail.
+    rows = [(None, "ann", "Hello"), (1, "ann", "Hello"), (2, "bob", "Hi.\n> Hello"), (None, "bob", "Hi.\n> Hello")]
+    found = quote_links.build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, 0, None, None, "ann", "Hello"), (1, 0, 1, None, "ann", "Hello"), (1, 1, 2, 1, "bob", "Hi."), (None, 0, None, None, "bob", "Hi."),
+    ], key=str)
