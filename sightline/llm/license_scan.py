@@ -3,9 +3,11 @@
 Every rolling word k-gram of every text is hashed and joined to the places
 where that k-gram stands in a small table of licence phrases and notices.  A
 match of text position p and template position t votes for the diagonal
-p - t: the words of one quotation all vote for the same diagonal.  Diagonals
-that differ by a few inserted or missing words are merged, and a span counts
-when enough of its template's words are found.
+p - t: the words of one quotation all vote for the same diagonal.  On a diagonal
+with a vote, text and template are compared word by word, so that a changed word
+costs one word and not every k-gram around it.  Diagonals that differ by a few
+inserted or missing words are merged, and a span counts when enough of its
+template's words are found.
 """
 
 from __future__ import annotations
@@ -84,6 +86,7 @@ def template_positions(spark: SparkSession, phrases: dict[str, str], notices: di
         F.col("at").alias("template_at"),
         F.slice("words", F.col("at") + 1, F.col("k")).alias("template_words"),
         F.size("words").alias("template_size"),
+        F.col("words").alias("template_all"),
     )
 
 
@@ -109,10 +112,15 @@ def license_spans(
         & (F.col("k") == F.col("template_k"))
         & (F.slice("words", F.col("at") + 1, F.col("k")) == F.col("template_words")),
     )
-    # Votes of one diagonal: how many of the template's k-grams stand at their own distance from its start.
+    # The template's words that stand at their own distance from its start; any vote of a diagonal finds them all.
+    diagonal = F.col("at") - F.col("template_at")
+    in_place = F.filter(
+        F.sequence(F.lit(0), F.col("template_size") - 1),
+        lambda i: F.get("words", diagonal + i) == F.get("template_all", i),
+    )
     votes = (
-        hits.groupBy("doc_id", "template", "label", "template_k", "template_size", (F.col("at") - F.col("template_at")).alias("diagonal"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("start"), (F.max("at") + F.max("k") - 1).alias("end"))
+        hits.groupBy("doc_id", "template", "label", "template_k", "template_size", diagonal.alias("diagonal"))
+        .agg(F.flatten(F.collect_set(in_place)).alias("found"), F.min("at").alias("start"), (F.max("at") + F.max("k") - 1).alias("end"))
     )
     # Neighbouring diagonals belong to one place: a word more or less shifts the rest of a notice by one.
     in_order = Window.partitionBy("doc_id", "template").orderBy("start", "diagonal")
@@ -126,7 +134,7 @@ def license_spans(
         .agg(
             F.min("start").alias("first_word"),
             F.max("end").alias("last_word"),
-            F.least(F.lit(1.0), F.sum(F.col("votes") + F.col("template_k") - 1) / F.col("template_size")).alias("cover"),
+            (F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.col("template_size")).alias("cover"),
         )
     )
     exact = F.col("template_k") == SHORT_GRAM

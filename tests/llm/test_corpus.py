@@ -217,3 +217,14 @@ def test_messages_without_an_id_stay(spark):
     assert sorted(map(tuple, found), key=str) == sorted([
         (None, 0, None, None, "ann", "Hello"), (1, 0, 1, None, "ann", "Hello"), (1, 1, 2, 1, "bob", "Hi."), (None, 0, None, None, "bob", "Hi."),
     ], key=str)
+
+
+def test_license_notices_with_a_replaced_word(spark):
+    rows = [("This work is licensed under the Creative Commons Attribution 4.0 International License", "cc-by-4.0")]
+    for notice, label in license_scan.NOTICES.items():
+        words = notice.split()
+        rows += [(" ".join([*words[:i], "other", *words[i + 1 :]]), label) for i in range(len(words)) if words[i].isalpha()]
+    found = license_scan.license_labels(spark.createDataFrame([(i, row[0]) for i, row in enumerate(rows)], "doc_id long, text string")).collect()
+    by_id = {r.doc_id: r for r in found}
+    assert all(label in by_id[i].labels.split(",") and 0.9 < by_id[i].score for i, (_, label) in enumerate(rows))
+    assert abs(by_id[0].score - 12 / 13) < 1e-9
