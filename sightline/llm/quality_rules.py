@@ -56,7 +56,7 @@ def _repeat_words(words: str) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts of each text: doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
+    """Counts of each text: doc_id, lang, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words."""
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     prepared = docs.select("doc_id", "lang", "source", text.alias("text"), split_words(text).alias("words"))
@@ -67,6 +67,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.size(lines).cast("long").alias("n_lines"),
         _once(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
         _repeat_words("words").cast("long").alias("n_repeat_words"),
     )
@@ -76,7 +77,7 @@ def _shares(counts: DataFrame) -> DataFrame:
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return counts.withColumns({
         "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     })

@@ -228,3 +228,17 @@ def test_license_notices_with_a_replaced_word(spark):
     by_id = {r.doc_id: r for r in found}
     assert all(label in by_id[i].labels.split(",") and 0.9 < by_id[i].score for i, (_, label) in enumerate(rows))
     assert abs(by_id[0].score - 12 / 13) < 1e-9
+
+
+def test_prose_with_many_repeated_lines_fails(spark):
+    rng = random.Random(6)
+
+    def paragraphs(n):
+        return [" ".join(f"w{rng.randrange(10**5):05}" for _ in range(15)) for _ in range(n)]
+
+    mixed = paragraphs(60) + ["Read more"] * 40
+    rng.shuffle(mixed)
+    rows = [(i, "\n".join(paragraphs(60)), "en", "web") for i in range(20)] + [(20, "\n".join(mixed), "en", "web")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id: "dup_line_share" in r.failed_rules for r in judged} == {i: i == 20 for i in range(21)}
+    assert {r.doc_id for r in judged if r.kept} == set(range(20))
