@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.session import staged
 
-__all__ = ["SPACES", "split_words", "staged", "text_or_empty"]
+__all__ = ["SPACES", "pick_rows", "row_key", "split_words", "staged", "text_or_empty"]
 
 # White space as the text rules define it: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -20,3 +20,13 @@ def text_or_empty(column: str = "text") -> Column:
 def split_words(text: Column, breaks: str = SPACES) -> Column:
     """The non-empty parts of ``text`` between matches of ``breaks``."""
     return F.array_remove(F.split(text, breaks), "")
+
+
+def row_key(text: Column) -> Column:
+    """Names a row by its id and ``text``, so that rows without an id stay apart; they sort behind all others."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex(F.sha2(text, 256)).alias("text"))
+
+
+def pick_rows(docs: DataFrame, text: Column, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key, made with ``text``, is in the column row_key of ``kept``."""
+    return docs.withColumn("row_key", row_key(text)).join(kept.select("row_key").distinct(), "row_key", "left_semi").select(*docs.columns)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import SPACES, staged, text_or_empty
+from sightline.llm.common import SPACES, pick_rows, staged, text_or_empty
 from sightline.session import scratch_path
 
 # State lives in RocksDB.  Its log files are not allocated ahead: each partition
@@ -44,7 +44,9 @@ def remember(arrivals: DataFrame, folder: str, files_per_batch: int = 1000) -> D
     spark = arrivals.sparkSession
     path = arrivals.inputFiles()[0].rsplit("/", 1)[0]
     stream = spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    known = stream.groupBy("digest").agg(F.min(F.struct("doc_id", "file")).alias("first"), F.count(F.lit(1)).alias("n_docs"))
+    # A missing id is never the smallest while another row has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file"))
+    known = stream.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("n_docs"))
     before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
     for name, value in STATE_ON_DISK.items():
         spark.conf.set(name, value)
@@ -70,8 +72,8 @@ def remember(arrivals: DataFrame, folder: str, files_per_batch: int = 1000) -> D
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """doc_id, keep_id, group_size, kept and text_sha256 of every row.
 
-    Of equal texts the smallest id stays; rows that repeat an id share its
-    decision.  Null texts equal empty ones.  Texts count as equal only if all
+    Of equal texts the smallest id stays, a null one only if no other row has
+    the text; rows that repeat an id and text share their decision.  Null texts equal empty ones.  Texts count as equal only if all
     their bytes are, whatever ``digest`` says.  Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -116,5 +118,5 @@ def _decided(found: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text no row with a smaller id has."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("text"))
+    return pick_rows(docs, normalised(), find_copies(docs).where("kept").select(key.alias("row_key")))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import staged, text_or_empty
+from sightline.llm.common import pick_rows, row_key, staged, text_or_empty
 from sightline.operators.graph import connected_components
 from sightline.session import ship_package
 
@@ -146,5 +146,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 def representatives(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each component is kept: the one with the smallest id."""
-    kept = near_duplicates(docs, shingle_words, radius).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    # With the text in their key, rows without an id are documents of their own.
+    keyed = docs.select(row_key(text_or_empty()).alias("doc_id"), "text")
+    kept = near_duplicates(keyed, shingle_words, radius).where("doc_id = component_id")
+    return pick_rows(docs, text_or_empty(), kept.select(F.col("doc_id").alias("row_key")))

@@ -55,6 +55,11 @@ def _targets(sources: DataFrame, max_passes: float) -> DataFrame:
         level = new
 
 
+def _size() -> Column:
+    """Words of a document."""
+    return F.size(split_words(text_or_empty())).cast("long")
+
+
 def _position(share: Column) -> Column:
     """Time in 0..1 at which a source has met ``share`` of its demand: the inverse of its integrated weight."""
     start, end = F.col("start_weight"), F.col("end_weight")
@@ -93,10 +98,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_passes: i
     an id and source are mixed one by one.
     """
     weights = rank_weights(docs) if weights is None else weights
+    # Documents without an id are shuffled by their text.
+    shuffled = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text_or_empty()))
     sized = staged(
-        docs.select(
-            "doc_id", "source", F.size(split_words(text_or_empty())).cast("long").alias("size"), F.xxhash64("doc_id").alias("shuffled")
-        ),
+        docs.select("doc_id", "source", _size().alias("size"), shuffled.alias("shuffled")),
         "mix-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -154,9 +159,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_passes: i
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents as trained on: one row per copy, with the columns of ``docs`` and training_position, range-sorted by it."""
-    places = mixed.where("copies > 0").select(F.col("doc_id").alias("placed_id"), F.explode("positions").alias("training_position"))
+    # Rows alike in id, source and size are interchangeable here: each takes one of their plans.
+    plans = mixed.where("copies > 0").groupBy(F.struct("doc_id", "source", "size").alias("alike")).agg(F.collect_list("positions").alias("plans"))
+    in_turn = Window.partitionBy("alike").orderBy(text_or_empty())
     return (
-        docs.join(places, F.col("doc_id") == F.col("placed_id"))
-        .orderBy("training_position", "placed_id")
-        .select(*[docs[c] for c in docs.columns], "training_position")
+        docs.withColumn("alike", F.struct("doc_id", "source", _size().alias("size")))
+        .withColumn("turn", F.row_number().over(in_turn) - 1)
+        .join(plans, "alike")
+        .select(*docs.columns, F.explode(F.get("plans", F.col("turn"))).alias("training_position"))
+        .orderBy("training_position", "doc_id")
     )

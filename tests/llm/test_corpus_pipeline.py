@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from sightline.llm import exact_dedup
 
 
 def test_tokens_come_in_training_order(spark, tmp_path):
@@ -16,3 +17,14 @@ def test_tokens_come_in_training_order(spark, tmp_path):
     places = [(r.training_position, r.doc_id) for r in found]
     assert places == sorted((r.training_position, r.doc_id) for r in mixed.collect()) and len(places) > 300
     assert all(r.ids for r in found)
+
+
+def test_texts_of_rows_without_an_id_stay_once(spark):
+    rng = random.Random(7)
+    a, b, c = (" ".join(f"w{rng.randrange(10**5)}" for _ in range(60)) for _ in range(3))
+    rows = [(None, a, "s"), (7, a, "s"), (3, a, "s"), (None, b, "s"), (None, c, "s"), (None, c + " ", "s"), (9, "other words", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.keep_id for r in exact_dedup.find_copies(docs).collect() if r.doc_id in (3, 7)} == {3}
+    left = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_copies(spark, docs.where(docs.text != c + " "), ""), "")
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(3, a), (None, b), (None, c), (9, "other words")], key=str)
+    assert {r.text for r in corpus_pipeline.mix(spark, left, "").collect()} == {a, b, c, "other words"}
