@@ -28,5 +28,15 @@ def row_key(text: Column) -> Column:
 
 
 def pick_rows(docs: DataFrame, text: Column, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key, made with ``text``, is in the column row_key of ``kept``."""
-    return docs.withColumn("row_key", row_key(text)).join(kept.select("row_key").distinct(), "row_key", "left_semi").select(*docs.columns)
+    """One row of ``docs`` for each key, made with ``text``, in the column row_key of ``kept``.
+
+    ``kept`` names a key as often as ``docs`` has it.
+    """
+    counts = staged(kept.groupBy("row_key").agg(F.count(F.lit(1)).alias("n")), "kept-rows")
+    keyed = docs.withColumn("row_key", row_key(text))
+    picked = keyed.join(counts.where("n = 1"), "row_key", "left_semi")
+    repeated = counts.where("n > 1")
+    # Only rows that are there more than once need to be brought together.
+    if not repeated.isEmpty():
+        picked = picked.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return picked.select(*docs.columns)

@@ -117,6 +117,6 @@ def _decided(found: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a smaller id has."""
+    """One row of ``docs`` for each text: one with the smallest id."""
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("text"))
     return pick_rows(docs, normalised(), find_copies(docs).where("kept").select(key.alias("row_key")))

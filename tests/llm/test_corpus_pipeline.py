@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from sightline.llm import exact_dedup
+from sightline.llm import exact_dedup, source_mix
 
 
 def test_tokens_come_in_training_order(spark, tmp_path):
@@ -28,3 +28,15 @@ def test_texts_of_rows_without_an_id_stay_once(spark):
     left = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_copies(spark, docs.where(docs.text != c + " "), ""), "")
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(3, a), (None, b), (None, c), (9, "other words")], key=str)
     assert {r.text for r in corpus_pipeline.mix(spark, left, "").collect()} == {a, b, c, "other words"}
+
+
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(10**5)}" for _ in range(50)), "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[:20] * 3, "doc_id long, text string, source string")
+    once = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(map(tuple, once.collect())) == rows
+    assert sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect())) == rows
+    # Without that, each repeated row is trained on as often as planned for it.
+    copies = source_mix.mix_sources(docs).agg({"copies": "sum"}).first()[0]
+    assert corpus_pipeline.mix(spark, docs, "").count() == copies
