@@ -38,8 +38,9 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """How often and when each document is trained on."""
-    return source_mix.mix_sources(read_table(spark, folder, "documents"))
+    """How often and when each document is trained on, by first training position; documents left out come last."""
+    mixed = source_mix.mix_sources(read_table(spark, folder, "documents"))
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import brute
 import numpy as np
 import pytest
 
-from sightline.llm import bpe, exact_dedup, license_scan, quality_model, quality_rules, quote_links, simhash, source_mix, suffix_dedup, warc
+from sightline.llm import bpe, exact_dedup, license_scan, quality_model, quality_rules, queries, quote_links, simhash, source_mix, suffix_dedup, warc
 
 DOCS = "doc_id long, text string, lang string, source string, size string, words string"
 
@@ -242,3 +242,10 @@ def test_prose_with_many_repeated_lines_fails(spark):
     judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
     assert {r.doc_id: "dup_line_share" in r.failed_rules for r in judged} == {i: i == 20 for i in range(21)}
     assert {r.doc_id for r in judged if r.kept} == set(range(20))
+
+
+def test_mixed_corpus_is_in_training_order(spark, tmp_path):
+    rows = [(i, "w " * (i % 7), "ab"[i % 2]) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    firsts = [r.positions[0] if r.positions else 2 for r in queries.mix_corpus(spark, str(tmp_path)).collect()]
+    assert len(firsts) == 300 and firsts == sorted(firsts) and firsts[0] < 1 and firsts[-1] == 2
