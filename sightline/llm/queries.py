@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import bpe, exact_dedup, license_scan, quality_model, quality_rules, simhash, source_mix, suffix_dedup, warc
+from sightline.llm import bpe, exact_dedup, license_scan, minhash, quality_model, quality_rules, simhash, source_mix, suffix_dedup, warc
 from sightline.sources.tables import read_table
 
 
@@ -60,6 +60,11 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with at least 85 % of their five-word shingles in common, and which of them stays."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=5, percent=85)
+
+
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     return bpe.token_digests(read_table(spark, folder, "documents"), ranks_path())
