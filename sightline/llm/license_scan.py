@@ -3,9 +3,10 @@
 Every rolling word k-gram of every text is hashed and joined to the places
 where that k-gram stands in a small table of licence phrases and notices.  A
 match of text position p and template position t votes for the diagonal
-p - t: the words of one quotation all vote for the same diagonal.  On a diagonal
-with a vote, text and template are compared word by word, so that a changed word
-costs one word and not every k-gram around it.  Diagonals that differ by a few
+p - t: the words of one quotation all vote for the same diagonal.  Votes are small
+rows, counted before anything is compared.  Each diagonal with a vote is then
+compared with its template once, word by word, so that a changed word costs one
+word and not every k-gram around it.  Diagonals that differ by a few
 inserted or missing words are merged, and a span counts when enough of its
 template's words are found.
 """
@@ -62,7 +63,8 @@ def _grams(texts: DataFrame) -> DataFrame:
 def _exploded(grams: DataFrame, *keep: str) -> DataFrame:
     """One row per k-gram: its hash, its size ``k`` and the position of its first word."""
     long = F.col("i") >= F.size("words")
-    return grams.select(*keep, "words", F.posexplode("grams").alias("i", "gram")).select(
+    # An outer explode: before a plain one Spark would compute all k-grams once more, to drop texts without any.
+    return grams.select(*keep, "words", F.posexplode_outer("grams").alias("i", "gram")).select(
         *keep,
         "words",
         "gram",
@@ -84,53 +86,57 @@ def template_positions(spark: SparkSession, phrases: dict[str, str], notices: di
         F.col("k").alias("template_k"),
         F.col("gram").alias("template_gram"),
         F.col("at").alias("template_at"),
-        F.slice("words", F.col("at") + 1, F.col("k")).alias("template_words"),
         F.size("words").alias("template_size"),
-        F.col("words").alias("template_all"),
+        F.col("words").alias("template_words"),
     )
 
 
+def _row_keys(text: Column) -> list[Column]:
+    """What tells rows apart, also those that share an id or have none."""
+    return [F.col("doc_id"), F.xxhash64(text).alias("text_hash")]
+
+
 def license_spans(
     docs: DataFrame,
     phrases: dict[str, str] | None = None,
     notices: dict[str, str] | None = None,
     min_cover: float = 0.8,
 ) -> DataFrame:
-    """Places of licence phrases and notices: doc_id, label, exact, first_word, last_word, cover.
+    """Places of licence phrases and notices: doc_id, text_hash, label, exact, first_word, last_word, cover.
 
     ``exact`` marks phrases, which must be complete; notices count from
-    ``min_cover`` of their words on.  Null and empty texts have no places;
-    repeated rows and ids give the places of each row.  Other columns of
-    ``docs`` are ignored.
+    ``min_cover`` of their words on.  Null and empty texts have no places.
+    text_hash tells texts of one id, or without an id, apart; the places of
+    wholly equal rows are given once.  Other columns of ``docs`` are ignored.
     """
     templates = template_positions(docs.sparkSession, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
-    words = docs.select("doc_id", _words(text_or_empty()).alias("words"))
+    words = docs.select(*_row_keys(text_or_empty()), _words(text_or_empty()).alias("words"))
     # The templates are a few hundred k-grams, however many documents there are.
-    hits = _exploded(_grams(words), "doc_id").join(
-        F.broadcast(templates),
-        (F.col("gram") == F.col("template_gram"))
-        & (F.col("k") == F.col("template_k"))
-        & (F.slice("words", F.col("at") + 1, F.col("k")) == F.col("template_words")),
-    )
-    # The template's words that stand at their own distance from its start; any vote of a diagonal finds them all.
+    hits = _exploded(_grams(words), "doc_id", "text_hash").join(F.broadcast(templates), F.col("gram") == F.col("template_gram"))
+    # A vote carries the few words that lie along its template.
     diagonal = F.col("at") - F.col("template_at")
-    in_place = F.filter(
-        F.sequence(F.lit(0), F.col("template_size") - 1),
-        lambda i: F.get("words", diagonal + i) == F.get("template_all", i),
-    )
+    begin = F.greatest(diagonal, F.lit(0))
+    along = F.slice("words", begin + 1, F.col("template_size") + diagonal - begin)
+    row, template = ["doc_id", "text_hash"], ["template", "label", "template_k", "template_size"]
     votes = (
-        hits.groupBy("doc_id", "template", "label", "template_k", "template_size", diagonal.alias("diagonal"))
-        .agg(F.flatten(F.collect_set(in_place)).alias("found"), F.min("at").alias("start"), (F.max("at") + F.max("k") - 1).alias("end"))
+        hits.select(*row, *template, "template_words", "at", "k", diagonal.alias("diagonal"), along.alias("along"))
+        .groupBy(*row, *template, "diagonal")
+        .agg(F.first("along").alias("along"), F.first("template_words").alias("template_words"), F.min("at").alias("start"), (F.max("at") + F.max("k") - 1).alias("end"))
+    )
+    missing = F.greatest(-F.col("diagonal"), F.lit(0))
+    in_place = F.filter(
+        F.sequence(F.lit(0), F.col("template_size") - 1), lambda i: F.get("along", i - missing) == F.get("template_words", i)
     )
     # Neighbouring diagonals belong to one place: a word more or less shifts the rest of a notice by one.
-    in_order = Window.partitionBy("doc_id", "template").orderBy("start", "diagonal")
+    in_order = Window.partitionBy(*row, "template").orderBy("start", "diagonal")
     slack = F.floor(F.col("template_size") / 10)
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(in_order)) > slack) | (
         F.col("start") > F.lag("end").over(in_order) + 1 + slack
     ) | (F.col("template_k") == SHORT_GRAM)
     merged = (
-        votes.withColumn("place", F.sum(F.when(apart, 1).otherwise(0)).over(in_order))
-        .groupBy("doc_id", "template", "label", "template_k", "template_size", "place")
+        votes.select(*row, *template, "diagonal", "start", "end", in_place.alias("found"))
+        .withColumn("place", F.sum(F.when(apart, 1).otherwise(0)).over(in_order))
+        .groupBy(*row, *template, "place")
         .agg(
             F.min("start").alias("first_word"),
             F.max("end").alias("last_word"),
@@ -139,7 +145,7 @@ def license_spans(
     )
     exact = F.col("template_k") == SHORT_GRAM
     return merged.where(F.when(exact, F.col("cover") == 1).otherwise(F.col("cover") >= min_cover)).select(
-        "doc_id", "label", exact.alias("exact"), "first_word", "last_word", "cover"
+        *row, "label", exact.alias("exact"), "first_word", "last_word", "cover"
     )
 
 
@@ -147,14 +153,14 @@ def license_labels(docs: DataFrame, **options) -> DataFrame:
     """One row per document with its licence labels, found or not.
 
     Documents without a match get zero places, null positions, empty labels
-    and score 0; the score is the best cover of any template.  Rows that share
-    an id share their places.
+    and score 0; the score is the best cover of any template.  Every row has
+    the labels of its own text, whether its id is missing or repeated.
     """
     def labels(kept: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(kept, F.col("label")))), ",")
 
     exact = F.col("exact")
-    found = license_spans(docs, **options).groupBy("doc_id").agg(
+    found = license_spans(docs, **options).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.count(F.when(exact, 1)).alias("n_base"),
         F.min(F.when(exact, F.col("first_word"))).alias("first_word"),
         F.max(F.when(exact, F.col("first_word"))).alias("last_word"),
@@ -163,8 +169,8 @@ def license_labels(docs: DataFrame, **options) -> DataFrame:
         F.max("cover").alias("score"),
     )
     return (
-        docs.select("doc_id", F.size(_words(text_or_empty())).cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
+        docs.select(*_row_keys(text_or_empty()), F.size(_words(text_or_empty())).cast("long").alias("n_words"))
+        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")
         .select(
             "doc_id",
             "n_words",

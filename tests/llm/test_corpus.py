@@ -57,6 +57,19 @@ def test_license_notice_with_a_changed_word(spark):
     assert row.labels == "apache-2.0" and row.base_labels == "" and 0.8 <= row.score <= 1
 
 
+def test_license_places_of_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None, "cc by"), (None, "all rights reserved, cc by"), (7, "x cc by"), (7, "x cc by"), (7, "CC-BY cc by"), (None, None)]
+    found = license_scan.license_labels(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted([(r.doc_id, r.n_words, r.n_base, r.labels) for r in found], key=str) == sorted([
+        (None, 2, 1, "cc-by"), (None, 5, 2, "cc-by,reserved"), (7, 3, 1, "cc-by"), (7, 3, 1, "cc-by"), (7, 4, 2, "cc-by"), (None, 0, 0, ""),
+    ], key=str)
+
+
+def test_license_phrases_by_the_hundred_thousand(spark):
+    row = license_scan.license_labels(spark.createDataFrame([(1, "CC BY " * 100_000)], "doc_id long, text string")).first()
+    assert tuple(row)[1:] == (200_000, 100_000, 0, 199_998, "cc-by", "cc-by", 1.0)
+
+
 @pytest.mark.parametrize("length, crowd", [(200, 10_000), (200, 1), (77, 10_000)])
 def test_repeated_passages(docs, texts, length, crowd, monkeypatch):
     found = suffix_dedup.repeated_passages
