@@ -6,15 +6,19 @@ around one piece are brought together, equal surroundings once, and compared
 through their Burrows-Wheeler transform: intervals of suffixes with a common
 prefix are extended backwards, all intervals of one prefix length before the
 next length, until the prefixes reach ``min_length``.  Intervals that hold a
-single occurrence are dropped on the way.
+single occurrence are dropped on the way.  Where one piece has more surroundings
+than a task takes, Spark extends the intervals in the same way, as groups of
+equal rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,7 @@ from sightline.session import ship_package
 PIECE = 32
 # Window starts hashed at a time, and text that one expansion holds.
 STARTS = 1 << 19
-EXPANSION_BYTES = 1 << 22
+EXPANSION_BYTES = 1 << 20
 # Random but fixed values of a rolling hash; the base is odd, so it has an inverse.
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
@@ -94,6 +98,11 @@ def window_groups(data: np.ndarray, ends: np.ndarray, min_length: int, hasher: H
         yield start + first, count, _mix(pieces[lead[begin]] + np.uint64(1)), hasher.of(start, start + count + min_length - 1)
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the distinct ones."""
+    return np.unique(values, return_inverse=True)[1].astype(np.int32)
+
+
 def repeated_windows(texts: list[bytes], weights: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``min_length`` bytes that occur twice or more: their text's number and their start in it.
 
@@ -101,41 +110,41 @@ def repeated_windows(texts: list[bytes], weights: np.ndarray, min_length: int) -
     to 32 bytes at a time) is the transform.  Ordering by it gives the order of the
     longer suffixes, and cuts each interval into those of longer prefixes.
     """
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    sizes = np.fromiter(map(len, texts), np.int32, len(texts))
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     symbols = np.zeros(len(data) - 8, dtype=np.uint64)
     for i in range(8):
         symbols |= data[i : len(data) - 8 + i].astype(np.uint64) << np.uint64(56 - 8 * i)
     counts = np.maximum(sizes - min_length + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    begins = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+    begins = np.cumsum(sizes, dtype=np.int32) - sizes
     # Suffixes from which a whole window can still be reached, at the window's last bytes.
-    window = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     odd = min_length % 8
-    place = begins[owner] + window + min_length - odd
-    interval, weights = np.zeros(len(owner), dtype=np.int64), np.asarray(weights)
-    # Symbols of 8 bytes and, joined from these, of 16 and 32: fewer, longer steps.
-    ranks = {8: np.unique(symbols, return_inverse=True)[1]}
-    for width in (8, 16):
-        own = ranks[width]
-        after = own[np.minimum(np.arange(len(own)) + width, len(own) - 1)]
-        ranks[2 * width] = np.unique(own * (len(own) + 1) + after, return_inverse=True)[1]
+    place = np.arange(len(owner), dtype=np.int32) + np.repeat(begins - np.cumsum(counts, dtype=np.int32) + counts, counts) + np.int32(min_length - odd)
+    interval, weights = np.zeros(len(owner), dtype=np.int32), np.asarray(weights)
     if odd:
-        interval = np.unique(symbols[np.minimum(place, len(symbols) - 1)] >> np.uint64(64 - 8 * odd), return_inverse=True)[1]
+        interval = _numbered(symbols[np.minimum(place, len(symbols) - 1)] >> np.uint64(64 - 8 * odd))
     n_intervals = int(interval.max(initial=0)) + 1
+    # Symbols of 8 bytes and, joined from these, of 16 and 32: fewer, longer steps.
+    ranks, width = _numbered(symbols), 8
+    del symbols
     steps = [8] * (min_length % 16 // 8) + [16] * (min_length % 32 // 16) + [32] * (min_length // 32)
-    for width in steps:
-        place = place - width
-        key = ranks[width][place] * n_intervals + interval
+    for step in steps:
+        if step != width:
+            for width in (16, 32) if step == 32 and width == 8 else (step,):
+                after = ranks[np.minimum(np.arange(len(ranks), dtype=np.int32) + width // 2, len(ranks) - 1)]
+                ranks = _numbered(ranks.astype(np.int64) * (len(ranks) + 1) + after)
+        place = place - np.int32(step)
+        key = ranks[place].astype(np.int64) * n_intervals + interval
         order = np.argsort(key)
         key = key[order]
         first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-        sizes = np.diff(np.r_[first, len(key)])
+        held_sizes = np.diff(np.r_[first, len(key)])
         # Only intervals with more than one occurrence can hold a repeat.
         held = np.add.reduceat(weights[owner[order]], first) > 1 if len(first) else np.zeros(0, bool)
-        order = order[np.repeat(held, sizes)]
+        order = order[np.repeat(held, held_sizes)]
         n_intervals = int(held.sum())
-        interval = np.repeat(np.arange(n_intervals), sizes[held])
+        interval = np.repeat(np.arange(n_intervals, dtype=np.int32), held_sizes[held])
         place, owner = place[order], owner[order]
     return owner, place - begins[owner]
 
@@ -153,31 +162,28 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _groups(docs: DataFrame, min_length: int) -> DataFrame:
-    """doc_id, start, count, key and content of all groups of windows of all texts."""
+    """doc_id, text_hash, start, count, key and content of all groups of windows of all texts."""
     def find(batches: Rows) -> Rows:
         hasher = Hasher(STARTS + min_length)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(2).to_pylist()
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             ends = np.cumsum(sizes)
             data = np.frombuffer(b"".join(texts), np.uint8)
             for start, count, key, content in window_groups(data, ends, min_length, hasher):
                 row = np.searchsorted(ends, start, side="right")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array((start - (ends - sizes)[row]).astype(np.int32)), pa.array(count.astype(np.int16)), _signed(key), _signed(content)],
-                    ["doc_id", "start", "windows", "key", "content"],
+                    [*(batch.column(i).take(pa.array(row)) for i in (0, 1)), pa.array((start - (ends - sizes)[row]).astype(np.int32)), pa.array(count.astype(np.int16)), _signed(key), _signed(content)],
+                    ["doc_id", "text_hash", "start", "windows", "key", "content"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {kind}, start int, windows smallint, key long, content long")
+    return docs.mapInArrow(find, f"doc_id {kind}, text_hash long, start int, windows smallint, key long, content long")
 
 
 def _expanded(groups: DataFrame, min_length: int) -> DataFrame:
     """key, content, first and count of the runs of repeated windows within each group."""
     def expand(batches: Rows) -> Rows:
-        held: list[pa.RecordBatch] = []
-        size = 0
-
         def settle(rows: pa.Table) -> Rows:
             owner, start = repeated_windows(rows["bytes"].to_pylist(), rows["copies"].to_numpy(), min_length)
             owner, start, count = _runs(owner, start)
@@ -185,59 +191,66 @@ def _expanded(groups: DataFrame, min_length: int) -> DataFrame:
                 found = rows.select(["key", "content"]).take(pa.array(owner)).combine_chunks()
                 yield from found.append_column("first", pa.array(start.astype(np.int32))).append_column("count", pa.array(count.astype(np.int32))).to_batches()
 
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= EXPANSION_BYTES:
-                # Rows of one key stay together: the last key's wait for the next batch.
-                rows = pa.Table.from_batches(held)
-                keys = rows["key"].to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))
-                yield from settle(rows.slice(0, cut))
-                held, size = rows.slice(cut).to_batches(), rows.nbytes * (len(rows) - cut) // len(rows)
-        if held:
-            yield from settle(pa.Table.from_batches(held))
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([*held, *([] if batch is None else [batch])]) if held or batch is not None else None
+            if not rows:
+                continue
+            # Rows of one key stay together: the last key's wait for the next batch.
+            keys = rows["key"].to_numpy()
+            ends = np.r_[np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)] if batch is None else []].astype(int)
+            sizes, done = np.cumsum(pc.binary_length(rows["bytes"]).to_numpy()), 0
+            while done < (ends[-1] if len(ends) else 0):
+                before = sizes[done - 1] if done else 0
+                fitting = ends[(ends > done) & (sizes[ends - 1] <= before + EXPANSION_BYTES)]
+                end = int(fitting[-1] if len(fitting) else ends[ends > done][0])
+                yield from settle(rows.slice(done, end - done))
+                done = end
+            held = rows.slice(done).to_batches()
 
     ordered = groups.select("key", "content", "copies", "bytes").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(expand, "key long, content long, first int, count int")
 
 
-def repeated_passages(docs: DataFrame, min_length: int = 200, crowd: int = 10_000) -> DataFrame:
-    """Stretches of bytes to remove: doc_id, first byte and end of each, overlaps included.
+def repeated_passages(docs: DataFrame, min_length: int = 200, crowd: int = 2_000) -> DataFrame:
+    """Stretches of bytes to remove: doc_id, text_hash, first byte and end of each, overlaps included.
 
-    ``docs`` holds doc_id and bytes.  A piece that stands in more than
-    ``crowd`` different surroundings would be too much for one task; its
-    windows are counted one by one instead, spread by their hashes.
+    ``docs`` holds doc_id, text_hash and bytes.  A piece that stands in more
+    than ``crowd`` different surroundings would be too much for one task; the
+    intervals of its windows are extended by Spark, spread by their contents.
     """
     found = staged(_groups(docs, min_length), "window-groups")
     # Stored, so that the join below deals rows out by itself and a frequent key's rows can be split.
     shared = staged(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
     found = staged(found.join(shared, "key", "left_semi"), "shared-groups")
     # Copies of the same surroundings are read from one of their documents.
-    kinds = found.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("copies"))
+    kinds = found.groupBy("key", "content").agg(F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("copies"))
     crowds = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("n_kinds"))
     kinds = kinds.join(crowds, "key").select("key", "content", "copies", "at.*", (F.col("n_kinds") > crowd).alias("crowded"))
-    wanted = kinds.groupBy("doc_id").agg(F.collect_list(F.struct("key", "content", "copies", "start", "windows", "crowded")).alias("groups"))
+    wanted = kinds.groupBy(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")).agg(F.collect_list(F.struct("key", "content", "copies", "start", "windows", "crowded")).alias("groups"))
     last = (F.col("g.windows") + min_length - 1).cast("int")
     read = staged(
-        docs.join(wanted, "doc_id")
+        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash")))
         .select("bytes", F.explode("groups").alias("g"))
         .select("g.key", "g.content", "g.copies", "g.crowded", F.substring("bytes", F.col("g.start") + 1, last).alias("bytes")),
         "surroundings",
     )
-    repeated = _expanded(read.where("not crowded"), min_length).unionByName(_counted(read.where("crowded"), min_length))
+    repeated = _expanded(read.where("not crowded"), min_length).unionByName(_extended(read.where("crowded"), min_length))
     return found.join(repeated, ["key", "content"]).select(
-        "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("first") + F.col("count") + min_length - 1).alias("end")
+        "doc_id", "text_hash", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("first") + F.col("count") + min_length - 1).alias("end")
     )
 
 
-def _counted(groups: DataFrame, min_length: int) -> DataFrame:
-    """As ``_expanded``, window by window, for pieces with very many surroundings."""
-    windows = groups.select("key", "content", "copies", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)).alias("first")).select(
-        "key", "content", "copies", "first", F.sha2(F.substring(F.col("bytes"), F.col("first") + 1, F.lit(min_length)), 256).alias("window")
-    )
-    common = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    return windows.join(common, "window", "left_semi").select("key", "content", "first", F.lit(1).alias("count"))
+def _extended(groups: DataFrame, min_length: int) -> DataFrame:
+    """As ``_expanded``, for pieces with very many surroundings: an interval is all windows that end in the same bytes."""
+    first = F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)).alias("first")
+    lengths = [min_length // 2, min_length]
+    suffixes = [F.md5(F.substring(F.col("bytes"), F.col("first") + 1 + min_length - n, F.lit(n))).alias(f"last_{n}") for n in lengths]
+    windows = groups.select("key", "content", "copies", "bytes", first).select("key", "content", "copies", "first", *suffixes)
+    for n in lengths:
+        held = windows.groupBy(f"last_{n}").agg(F.sum("copies").alias("n")).where("n > 1")
+        windows = windows.join(held, f"last_{n}", "left_semi")
+    return windows.select("key", "content", "first", F.lit(1).alias("count"))
 
 
 def cut_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -245,13 +258,14 @@ def cut_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed stretches) and
     kept (the remaining bytes).  Repeats count within a document too, and are
-    judged on the texts as given.  Null texts are empty; ids must be unique
-    for repeats of whole rows to be told apart, else they are cut alike.
-    Other columns are ignored.
+    judged on the texts as given.  Null texts are empty.  Rows may lack an id
+    or share one: every row counts and is cut by itself.  Other columns are
+    ignored.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", F.encode(text_or_empty(), "UTF-8").alias("bytes"))
-    stretches = repeated_passages(texts, min_length).groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("stretches"))
+    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), F.encode(text_or_empty(), "UTF-8").alias("bytes"))
+    cuts = repeated_passages(texts, min_length).withColumnsRenamed({"doc_id": "cut_id", "text_hash": "cut_hash"})
+    stretches = cuts.groupBy("cut_id", "cut_hash").agg(F.collect_set(F.struct("first", "end")).alias("stretches"))
 
     def cut(batches: Rows) -> Rows:
         for batch in batches:
@@ -271,4 +285,5 @@ def cut_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(stretches, "doc_id", "left").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    same_row = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
+    return texts.join(stretches, same_row, "left").select("doc_id", "bytes", "stretches").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

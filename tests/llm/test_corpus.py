@@ -78,6 +78,17 @@ def test_repeated_passages(docs, texts, length, crowd, monkeypatch):
     assert got == brute.cut_repeats(texts, length)
 
 
+def test_repeated_passages_of_rows_with_missing_and_repeated_ids(spark, none):
+    passage = "".join(chr(97 + i * i % 23) for i in range(97)) * 3
+    rows = [(None, f"A {passage} B"), (1, passage), (2, f"{passage}."), (2, "other"), (2, f"no {passage}"), (None, None), (3, "alone " * 20), (3, "alone " * 20)]
+    found = suffix_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 200).collect()
+    plain = brute.cut_repeats(dict(enumerate(text for _, text in rows)), 200)
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, brute.sha256(bytes(r.kept))) for r in found), key=str) == sorted(
+        ((doc, *plain[i]) for i, (doc, _) in enumerate(rows)), key=str
+    )
+    assert suffix_dedup.cut_repeats(none, 200).collect() == []
+
+
 def test_exact_copies(docs, none, texts):
     got = {r.doc_id: tuple(r)[1:] for r in exact_dedup.find_copies(docs).collect()}
     assert got == brute.copies(texts)
