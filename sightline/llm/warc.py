@@ -25,6 +25,8 @@ from sightline.session import scratch_path, ship_package
 CHUNK = 1 << 20
 # A new archive is begun when one has grown beyond this many bytes.
 ARCHIVE_BYTES = 1 << 28
+# More archives than this share reading tasks.
+MOST_READERS = 50_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Pages have no capture time; records carry a fixed one so that reruns agree.
 UNDATED = "1970-01-01T00:00:00Z"
@@ -192,7 +194,8 @@ def read_archives(spark: SparkSession, archives: DataFrame, payloads: bool = Fal
                             some, held = [], 0
                     yield pa.RecordBatch.from_pylist(some, schema)
 
-    spread = archives.select("archive").repartition(F.col("archive"))
+    # A stated number of tasks, since Spark would join tasks for a list as short as this.
+    spread = archives.select("archive").repartition(min(max(archives.count(), 1), MOST_READERS))
     return spread.mapInArrow(read, ", ".join(f"{name} {kind}" for name, kind in kept.items()))
 
 
