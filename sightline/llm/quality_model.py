@@ -207,6 +207,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
     return fit(values, kept["label"].to_numpy(dtype=float))
 
 
+def _scores(model: AdditiveModel, texts: pa.Array) -> np.ndarray:
+    """Scores of all texts; null ones count as empty."""
+    return model.score(np.array([text_features(t.as_py() or "") for t in texts], dtype=float).reshape(-1, len(FEATURES)))
+
+
 def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from ``threshold`` on) of every row.
 
@@ -219,8 +224,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([text_features(t.as_py()) for t in batch.column(1)], dtype=float).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(values))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, batch.column(1)))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(score, f"doc_id {kind}, score double")
@@ -233,6 +237,16 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that the model, trained on their own labels, does not reject."""
-    rejected = score_quality(docs, train(docs, labels), threshold).where("predicted = 0").select(F.col("doc_id").alias("rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    """The rows of ``docs`` that the model, trained on their own labels, does not reject.
+
+    Every row is judged by its own text, whether its id is missing or repeated.
+    """
+    model = train(docs, labels)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column(at)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
