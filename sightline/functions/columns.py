@@ -49,6 +49,11 @@ def add_seconds(ts: Column, seconds: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + seconds.cast("long") * F.lit(1_000_000))
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without surrounding white space: spaces, tabs and line breaks."""
+    return F.trim(col_of(c), F.lit(" \t\n\v\f\r"))
+
+
 def present(c: Column | str) -> Column:
     """Non-null and non-empty, compared as stored (a single space counts)."""
     c = col_of(c)

@@ -1,4 +1,4 @@
-"""Data quality, pipeline metrics, alert episodes, retention and erasure.
+"""Data quality, pipeline metrics and alert episodes.
 
 Metrics are grouped aggregates per (source or topic, hour or minute); alert
 episodes are gaps-and-islands over a per-rule series of minutes, whose length
@@ -160,106 +160,6 @@ def evaluate_alerts(series: DataFrame, rules=DEFAULT_ALERT_RULES) -> DataFrame:
     )
 
 
-# Retention policy: table -> (cold after days or None, expired after days).
-RETENTION = {
-    "cdn_requests": (None, 90),
-    "decision_log": (180, 7 * 365),
-}
-
-
-def retention_tiers(df: DataFrame, table_name: str, as_of=None, ts: str = "ts", policy=None) -> DataFrame:
-    """Adds ``tier``: hot, cold or expired by age (``as_of - ts``); null ts is expired."""
-    cold_days, expire_days = (policy or RETENTION)[table_name]
-    end = C.ts_literal(as_of)
-    age_s = (F.unix_micros(end) - F.unix_micros(ts)) / F.lit(1e6)
-    tier = F.when(F.col(ts).isNull(), F.lit("expired")).when(age_s >= expire_days * 86400, F.lit("expired"))
-    if cold_days is not None:
-        tier = tier.when(age_s >= cold_days * 86400, F.lit("cold"))
-    return df.withColumn("tier", tier.otherwise(F.lit("hot")))
-
-
-def retention_sweep(tables: dict, as_of=None) -> DataFrame:
-    """Row counts per (table_name, tier) for the given ``{name: DataFrame}``."""
-    out = None
-    for name, df in tables.items():
-        counted = retention_tiers(df.select("ts"), name, as_of).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
-        counted = counted.select(F.lit(name).alias("table_name"), "tier", "rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
-
-
-def run_retention(tables: dict, out_dir: str, as_of=None) -> None:
-    """Rewrite each table without expired rows; cold rows go to a separate cold folder."""
-    base = out_dir.rstrip("/")
-    for name, df in tables.items():
-        tiered = retention_tiers(df, name, as_of)
-        tiered.where(F.col("tier") == "hot").drop("tier").write.mode("errorifexists").parquet(f"{base}/hot/{name}")
-        tiered.where(F.col("tier") == "cold").drop("tier").write.mode("errorifexists").parquet(f"{base}/cold/{name}")
-
-
-def erasure_subjects(requests: DataFrame, beacons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sessions to erase, viewers to erase), each distinct.
-
-    A viewer's sessions are every session that viewer had in player beacons.
-    """
-    subj = requests.select("subject_type", F.trim("subject_id").alias("subject_id")).distinct()
-    viewers = subj.where(F.col("subject_type") == "viewer").select(F.col("subject_id").alias("viewer_id"))
-    direct = subj.where(F.col("subject_type") == "session").select(F.col("subject_id").alias("session_id"))
-    via_viewer = beacons.select("viewer_id", "session_id").join(viewers, "viewer_id", "left_semi").select(F.trim("session_id").alias("session_id"))
-    sessions = direct.unionByName(via_viewer).distinct()
-    return sessions, viewers.distinct()
-
-
-def erase_subjects(tables: dict, sessions: DataFrame, viewers: DataFrame) -> dict:
-    """Each table without the subjects' rows (anti-joins on session, viewer or user id)."""
-    out = {}
-    for name, df in tables.items():
-        kept = df
-        if "session_id" in df.columns:
-            kept = kept.join(sessions, F.trim(kept["session_id"]) == sessions["session_id"], "left_anti")
-        if name == "player_beacons":
-            kept = kept.join(viewers, "viewer_id", "left_anti")
-        if name == "chat_log":
-            kept = kept.join(viewers.withColumnRenamed("viewer_id", "user_id"), "user_id", "left_anti")
-        out[name] = kept
-    return out
-
-
-def subject_erasure(tables: dict, requests: DataFrame) -> DataFrame:
-    """Rows before, removed and after per table when erasing the requested subjects."""
-    sessions, viewers = erasure_subjects(requests, tables["player_beacons"])
-    kept = erase_subjects(tables, sessions, viewers)
-    counts = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table_name"), F.lit(True).alias("before")).unionByName(
-            kept[name].select(F.lit(name).alias("table_name"), F.lit(False).alias("before"))
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    agg = counts.groupBy("table_name").agg(
-        F.count_if("before").alias("rows_before"), F.count_if(~F.col("before")).alias("rows_after")
-    )
-    return agg.select(
-        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"
-    )
-
-
-def run_subject_erasure(tables: dict, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Rewrite every table without the subjects' rows and record the requests as done.
-
-    Returns the per-table counts.  Tables are written under ``out_dir``; the
-    request log gets ``done_at`` set to the run time.
-    """
-    base = out_dir.rstrip("/")
-    sessions, viewers = erasure_subjects(requests, tables["player_beacons"])
-    sessions = sessions.checkpoint(eager=True)
-    viewers = viewers.checkpoint(eager=True)
-    kept = erase_subjects(tables, sessions, viewers)
-    for name, df in kept.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    requests.withColumn("done_at", F.current_timestamp()).write.mode("errorifexists").parquet(f"{base}/erasure_done")
-    return subject_erasure(tables, requests)
-
-
 # Reference SQL (DuckDB) for the feed and log quality reports.
 _AS_OF = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
 _PARSE_TS = (
@@ -311,44 +211,6 @@ SELECT minute, topic, count(*) AS messages, count(*) / 60.0 AS events_per_second
 FROM p GROUP BY minute, topic
 """
 
-RETENTION_SWEEP_SQL = f"""
-SELECT table_name, tier, count(*) AS rows FROM (
-  SELECT 'cdn_requests' AS table_name,
-         CASE WHEN ts IS NULL OR epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(90 AS BIGINT) * 86400 * 1000000 THEN 'expired' ELSE 'hot' END
-           AS tier
-  FROM cdn_requests
-  UNION ALL
-  SELECT 'decision_log',
-         CASE WHEN ts IS NULL OR epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(7 AS BIGINT) * 365 * 86400 * 1000000 THEN 'expired'
-              WHEN epoch_us({_AS_OF}) - epoch_us(ts) >= CAST(180 AS BIGINT) * 86400 * 1000000 THEN 'cold' ELSE 'hot' END
-  FROM decision_log
-) GROUP BY 1, 2
-"""
-
-SUBJECT_ERASURE_SQL = """
-WITH subj AS (SELECT DISTINCT subject_type, trim(subject_id) AS sid FROM erasure_requests),
-viewers AS (SELECT sid FROM subj WHERE subject_type = 'viewer'),
-sessions AS (
-  SELECT sid FROM subj WHERE subject_type = 'session'
-  UNION SELECT DISTINCT session_id FROM player_beacons WHERE viewer_id IN (SELECT sid FROM viewers)
-), counts AS (
-  SELECT 'cdn_requests' AS table_name, count(*) AS rows_before,
-         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) AS rows_removed FROM cdn_requests
-  UNION ALL SELECT 'player_beacons', count(*), count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)
-         OR viewer_id IN (SELECT sid FROM viewers)) FROM player_beacons
-  UNION ALL SELECT 'chat_log', count(*), count(*) FILTER (WHERE user_id IN (SELECT sid FROM viewers)) FROM chat_log
-  UNION ALL SELECT 'decision_log', count(*), count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions))
-         FROM decision_log
-  UNION ALL SELECT 'challenge_results', count(*),
-         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM challenge_results
-  UNION ALL SELECT 'enforcement_log', count(*),
-         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM enforcement_log
-  UNION ALL SELECT 'session_reviews', count(*),
-         count(*) FILTER (WHERE trim(session_id) IN (SELECT sid FROM sessions)) FROM session_reviews
-)
-SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM counts
-"""
-
 EVALUATE_ALERTS_SQL = f"""
 WITH m AS (
   SELECT *, CASE WHEN obj THEN value END AS j FROM (

@@ -19,6 +19,7 @@ from sightline.operators import (
     features,
     graph,
     ml,
+    outages,
     player,
     prepare,
     quality,
@@ -28,11 +29,12 @@ from sightline.operators import (
     rollups,
     scoring,
     surges,
+    upkeep,
 )
 from sightline.plans import decisions as decision_jobs
 from sightline.session import scratch_path
 from sightline.sources import ingest
-from sightline.sources.sinks import export_table
+from sightline.sources.sinks import export_table, write_table
 from sightline.sources.tables import Tables, table_path
 from sightline.streaming import correlation
 from sightline.streaming import jobs as streams
@@ -71,11 +73,11 @@ def player_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrites the tables without expired rows, cold ones apart, and counts the rows of each tier."""
-    t = _t(spark, folder)
-    tables = {"cdn_requests": t.cdn_requests, "decision_log": t.decision_log}
-    quality.run_retention(tables, scratch_path(spark, "retention_sweep"))
-    return quality.retention_sweep(tables)
+    """Takes expired rows out of the tables, moves cold ones apart and counts the rows of each tier."""
+    t, out = _t(spark, folder), scratch_path(spark, "retention_sweep")
+    write_table(rollups.viewer_5m(t.cdn_requests), f"{out}/viewer_5m", sort_by=("channel_id", "session_id"), day_from="window_start")
+    tables = {"cdn_requests": t.cdn_requests, "viewer_5m": spark.read.parquet(f"{out}/viewer_5m"), "decision_log": t.decision_log}
+    return upkeep.run_retention(tables, out)
 
 
 ERASURE_TABLES = (
@@ -92,7 +94,7 @@ ERASURE_TABLES = (
 def subject_erasure(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = {name: getattr(t, name) for name in ERASURE_TABLES}
-    return quality.run_subject_erasure(tables, t.erasure_requests, scratch_path(spark, "subject_erasure"))
+    return upkeep.run_subject_erasure(tables, t.erasure_requests, scratch_path(spark, "subject_erasure"))
 
 
 def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +411,12 @@ def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.evaluate_alerts(quality.minute_series(t.event_feed, t.cdn_requests))
 
 
+def source_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed topics and the scoring API when they sent nothing, over the last two days."""
+    t = _t(spark, folder)
+    return outages.source_outages(outages.signs_of_life(t.event_feed, t.score_requests))
+
+
 def detection_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return review.detection_quality_alerts(t.decision_log, t.session_reviews)

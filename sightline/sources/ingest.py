@@ -144,8 +144,7 @@ def player_event_ingest(beacons: DataFrame) -> DataFrame:
         F.coalesce(C.whole_number(data["buffer_length"]), C.finite_decimal(data["buffer_length"]).try_cast("long")).alias(
             "buffer_len_ms"
         ),
-        # Error codes are kept only when they are whole numbers, as text.
-        C.whole_number(data["error_code"]).cast("string").alias("error_code"),
+        data["error_code"].alias("error_code"),
     )
 
 
@@ -194,7 +193,6 @@ SELECT sid || '_' || CAST(CAST(floor(epoch_us(timestamp) / 1000000) AS BIGINT) A
     AS stall_ms,
   CASE WHEN regexp_matches(data['buffer_length'], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
        THEN CAST(trunc(TRY_CAST(trim(data['buffer_length']) AS DOUBLE)) AS BIGINT) END AS buffer_len_ms,
-  CASE WHEN regexp_matches(data['error_code'], '^\s*[+-]?[0-9]+\s*$')
-       THEN CAST(TRY_CAST(trim(data['error_code']) AS BIGINT) AS VARCHAR) END AS error_code
+  data['error_code'] AS error_code
 FROM b
 """

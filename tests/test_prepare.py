@@ -68,7 +68,7 @@ def test_player_event_flattening(spark):
     t = dt.datetime(2026, 12, 1, 0, 0, 1, 900000)
     rows = [
         ("s1", "v1", "c1", "heartbeat", t, {"channel_id": "c9", "buffer_length": "7.9", "bitrate": "1500"}),
-        ("s1", "v1", "c1", "error", t, {"error_code": "42", "bitrate": "1500.0"}),
+        ("s1", "v1", "c1", "error", t, {"error_code": "fragLoadError", "bitrate": "1500.0"}),
     ]
     df = spark.createDataFrame(
         rows, "session_id string, viewer_id string, channel_id string, event_type string, timestamp timestamp, data map<string,string>"
@@ -76,7 +76,7 @@ def test_player_event_flattening(spark):
     got = ingest.player_event_ingest(df).collect()
     assert got[0]["channel_id"] == "c9" and got[0]["buffer_len_ms"] == 7 and got[0]["bitrate"] == 1500
     assert got[0]["event_id"] == f"s1_{int(t.replace(tzinfo=dt.timezone.utc).timestamp())}"
-    assert got[1]["error_code"] == "42" and got[1]["bitrate"] is None
+    assert got[1]["error_code"] == "fragLoadError" and got[1]["bitrate"] is None
 
 
 def test_epoch_text(spark):
