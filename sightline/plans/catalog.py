@@ -36,7 +36,7 @@ from sightline.session import scratch_path
 from sightline.sources import ingest
 from sightline.sources.sinks import export_table, write_table
 from sightline.sources.tables import Tables, table_path
-from sightline.streaming import correlation
+from sightline.streaming import correlation, live_actions
 from sightline.streaming import jobs as streams
 
 
@@ -535,10 +535,10 @@ def stream_session_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_enforcement(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores viewers from the feed and stores the actions taken against them, with the time each one ended."""
+    """Scores viewers from the feed and acts on them as it runs; each action comes with the time it ended."""
     out = scratch_path(spark, "live_enforcement")
-    streams.run_decision_stream(spark, _feed(folder), out)
-    return streams.publish_enforcement(spark, out)
+    live_actions.run_live_enforcement(spark, _feed(folder), out)
+    return live_actions.read_actions(spark, out)
 
 
 def live_stream_correlation(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from sightline.operators import enforcement
 from sightline.plans import decisions
 from sightline.sources import feed as feed_codec
-from sightline.streaming import jobs
+from sightline.streaming import jobs, live_actions
 
 T0 = dt.datetime(2026, 12, 30, 0, 0, 0, tzinfo=dt.timezone.utc)
 COLS = ["ts", "session_id", "channel_id", "score", "confidence", "reasons", "action", "model_version"]
@@ -176,13 +177,46 @@ def test_an_earlier_event_in_a_later_batch_joins_its_span(spark, tmp_path):
     assert span.request_count == 2 and span.last_activity - span.first_seen == dt.timedelta(seconds=50)
 
 
-def test_actions_in_force_while_the_stream_runs(spark, tmp_path):
-    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
-    make_feed(spark, feed_dir)
-    jobs.run_decision_stream(spark, feed_dir, out)
-    planned = [r for r in jobs.publish_enforcement(spark, out).collect()]
-    assert planned and spark.read.text(f"{out}/final/action_audit").count() == len(planned)
+def test_actions_are_taken_ended_and_kept_over_restarts(spark, tmp_path):
+    staged, feed_dir, out = str(tmp_path / "staged"), tmp_path / "feed", str(tmp_path / "out")
+    feed = make_feed(spark, staged, n_files=4)
+    feed_dir.mkdir()
+    files = sorted(name for name in os.listdir(staged) if name.endswith(".parquet"))
+    counts = []
+    for some in (files[:2], files[2:]):
+        for name in some:
+            os.link(os.path.join(staged, name), feed_dir / name)
+        live_actions.run_live_enforcement(spark, str(feed_dir), out, max_files_per_trigger=1)
+        counts.append(live_actions.read_actions(spark, out).count())
+    planned = enforcement.action_periods(enforcement.enforcement_planning(batch_expected(feed)))
+    taken = live_actions.read_actions(spark, out)
+    assert 0 < counts[0] <= counts[1]
+    assert_same_rows(taken.toPandas(), planned.select(*taken.columns).toPandas())
+    assert live_actions.read_action_audit(spark, out).count() == counts[1]
+    rows = planned.collect()
     for minutes in (5, 7, 12, 600):
         now = T0 + dt.timedelta(minutes=minutes)
-        expected = {r.session_id: r.action for r in planned if r.timestamp.timestamp() <= now.timestamp() < r.ended_at.timestamp()}
-        assert {r.session_id: r.action for r in jobs.actions_in_force(spark, out, now).collect()} == expected
+        expected = {r.session_id: r.action for r in rows if r.timestamp.timestamp() <= now.timestamp() < r.ended_at.timestamp()}
+        assert {r.session_id: r.action for r in live_actions.actions_in_force(spark, out, now).collect()} == expected
+
+
+def test_actions_are_replaced_withdrawn_and_forgotten(spark, tmp_path):
+    out = str(tmp_path / "out")
+
+    def decide(batch_id, *rows):
+        schema = "session_id string, channel_id string, ts timestamp, action string, score double, confidence double, reasons array<string>, model_version string, features map<string,string>"
+        made = [(s, c, T0 + dt.timedelta(minutes=m), action, 0.9, None, [], None, None) for s, c, m, action in rows]
+        live_actions.plans_of(spark.createDataFrame(made, schema), batch_id).write.mode("append").parquet(f"{out}/plans")
+        query = live_actions.start_enforcement_stream(spark, out)
+        query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        found = {(r.session_id, r.channel_id, (r.timestamp - T0.replace(tzinfo=None)).seconds // 60): (r.action, (r.ended_at - r.timestamp).seconds // 60, r.replaced) for r in live_actions.read_actions(spark, out).collect()}
+        return found, states[-1]
+
+    assert decide(0, ("s", "a", 5, "block"), ("s", "b", 5, "count"), ("t", "a", 5, "suppress"))[0] == {("s", "a", 5): ("block", 60, False), ("t", "a", 5): ("suppress", 15, False)}
+    # A shorter action of another channel takes over; an earlier decision turns out harmless.
+    assert decide(1, ("s", "b", 10, "challenge"), ("t", "a", 5, "count"))[0] == {("s", "a", 5): ("block", 5, True), ("s", "b", 10): ("challenge", 5, False)}
+    # Hours later another session moves time on, and nothing of the first is kept in state.
+    found, kept = decide(2, ("u", "a", 600, "block"))
+    assert found == {("s", "a", 5): ("block", 5, True), ("s", "b", 10): ("challenge", 5, False), ("u", "a", 600): ("block", 60, False)}
+    assert kept < 6
