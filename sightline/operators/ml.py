@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.quantiles import percentiles
 from sightline.operators.features import FEATURE_COLUMNS
 from sightline.session import ship_package, staged
 
@@ -279,16 +280,13 @@ def train_bot_model(features: DataFrame, reviews: DataFrame, test_share: float =
 
 
 def baseline_deviation(features: DataFrame, cols=("reqs_per_min", "cadence_std_ms", "non200_rate", "referrer_entropy")) -> DataFrame:
-    """Robust z-scores of each window against its channel's median and MAD.
-
-    ``median`` is Spark's exact percentile, which keeps one count per distinct
-    value per group and merges map-side, so a large channel costs memory in
-    its number of distinct feature values, not in its number of windows.
-    """
-    med = features.groupBy("channel_id").agg(*[F.median(c).alias(f"m_{c}") for c in cols])
-    with_med = features.join(med, "channel_id")
-    mad = with_med.groupBy("channel_id").agg(*[F.median(F.abs(F.col(c) - F.col(f"m_{c}"))).alias(f"d_{c}") for c in cols])
-    j = with_med.join(mad, "channel_id")
+    """Robust z-scores of each window against its channel's median and MAD, both exact."""
+    features = staged(features.select("channel_id", "session_id", "window_start", *cols), "baseline-features")
+    med = percentiles(features, ["channel_id"], list(cols), (0.5,)).withColumnsRenamed({f"{c}_0": f"m_{c}" for c in cols})
+    with_med = features.join(staged(med, "medians"), "channel_id", "left")
+    apart = with_med.select("channel_id", *[F.abs(F.col(c) - F.col(f"m_{c}")).alias(c) for c in cols])
+    mad = percentiles(apart, ["channel_id"], list(cols), (0.5,)).withColumnsRenamed({f"{c}_0": f"d_{c}" for c in cols})
+    j = with_med.join(mad, "channel_id", "left")
     zs = []
     for c in cols:
         scale = F.lit(1.4826) * F.col(f"d_{c}")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
+from sightline.functions.quantiles import null_safe, percentiles
+from sightline.session import staged
 from sightline.sources import feed as feed_codec
 
 
@@ -78,29 +80,33 @@ def feed_event_times(feed: DataFrame) -> DataFrame:
 
 def processing_metrics(feed: DataFrame) -> DataFrame:
     """Per minute of arrival and topic: message rate, delay percentiles, active sessions."""
-    ev = feed_event_times(feed)
-    delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
-    ev = ev.withColumn("delay", delay)
-    agg = ev.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute"), "topic").agg(
+    ev = _delays(feed)
+    per_minute = ["minute", "topic"]
+    agg = ev.groupBy(*per_minute).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.percentile("delay", F.array(*[F.lit(q) for q in (0.5, 0.95, 0.99)])).alias("delays"),
-        # A set rather than a distinct count, which would carry the delays of every session through a shuffle.
         F.size(F.collect_set(F.when(F.col("event_ts").isNotNull() & C.present("session_id"), F.col("session_id"))))
         .cast("long")
         .alias("active_sessions"),
     )
-    return agg.select(
+    return null_safe(agg, percentiles(ev, per_minute, ["delay"], (0.5, 0.95, 0.99)), per_minute).select(
         "minute",
         "topic",
         "messages",
         (F.col("messages") / F.lit(60.0)).alias("events_per_second"),
-        F.get("delays", F.lit(0)).alias("delay_p50"),
-        F.get("delays", F.lit(1)).alias("delay_p95"),
-        F.get("delays", F.lit(2)).alias("delay_p99"),
+        F.col("delay_0").alias("delay_p50"),
+        F.col("delay_1").alias("delay_p95"),
+        F.col("delay_2").alias("delay_p99"),
         "active_sessions",
     )
 
 
+def _delays(feed: DataFrame) -> DataFrame:
+    """Each message's minute of arrival and seconds of delay, stored: both are read more than once."""
+    delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
+    times = feed_event_times(feed)
+    return staged(times.select(F.date_trunc("minute", "arrival_ts").alias("minute"), "topic", "event_ts", "session_id", delay.alias("delay")), "delays")
+
+
 # Alert rules: (name, metric column, threshold, minutes the condition must hold).
 DEFAULT_ALERT_RULES = (
     ("high_ingest", "events_per_second", 15000.0, 1),
@@ -112,13 +118,9 @@ DEFAULT_ALERT_RULES = (
 
 def minute_series(feed: DataFrame, cdn: DataFrame) -> DataFrame:
     """Per minute: events per second and p95 delay of the feed, error rate of requests."""
-    ev = feed_event_times(feed).withColumn(
-        "delay", (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
-    )
-    f = ev.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute")).agg(
-        (F.count(F.lit(1)) / F.lit(60.0)).alias("events_per_second"),
-        F.percentile("delay", 0.95).alias("delay_p95"),
-    )
+    ev = _delays(feed)
+    rate = ev.groupBy("minute").agg((F.count(F.lit(1)) / F.lit(60.0)).alias("events_per_second"))
+    f = rate.join(percentiles(ev, ["minute"], ["delay"], (0.95,)), "minute", "left").withColumnRenamed("delay_0", "delay_p95")
     c = (
         cdn.where(F.col("ts").isNotNull())
         .groupBy(F.date_trunc("minute", "ts").alias("minute"))

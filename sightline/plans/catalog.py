@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import (
+    adaptive,
     api,
     audience,
     engagement,
@@ -32,7 +33,7 @@ from sightline.operators import (
     upkeep,
 )
 from sightline.plans import decisions as decision_jobs
-from sightline.session import scratch_path
+from sightline.session import scratch_path, staged
 from sightline.sources import ingest
 from sightline.sources.sinks import export_table, write_table
 from sightline.sources.tables import Tables, table_path
@@ -411,6 +412,13 @@ def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.evaluate_alerts(quality.minute_series(t.event_feed, t.cdn_requests))
 
 
+def adaptive_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions judged by what is normal for real players in each viewer's country."""
+    t = _t(spark, folder)
+    made = staged(decision_jobs.batch_decisions(t.cdn_requests), "decisions")
+    return adaptive.adaptive_decisions(made, t.cdn_requests, t.player_beacons, adaptive.mobile_carriers(t.ip_ranges))
+
+
 def source_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed topics and the scoring API when they sent nothing, over the last two days."""
     t = _t(spark, folder)
