@@ -1,23 +1,20 @@
 """Player telemetry: throughput smoothing, per-minute session analytics, stalls.
 
-The player's moving average rounds at every step, which rules out a closed
-form or an associative combine, so it is a sequential scan per player session
-(``applyInPandas`` over one session's segments, sorted; a session's segment
-count is bounded by its playback time, six-second segments give 600 an
-hour).  The other operators are ordered window passes per session.
+A session may be long, or a broken player may flood it, so no step passes over
+a whole session: each works on bounded stretches and then carries a few values
+from one stretch to the next.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
-from sightline.session import ship_package
+from sightline.functions import smoothing
+from sightline.session import staged
 
-EWMA_SCHEMA = "session_id string, timestamp timestamp, segment_sn bigint, kbps bigint, ewma_kbps bigint"
+BUCKET_US = 3600 * 1_000_000
 
 STALL_OPENERS = ("stall_start", "buffer_empty")
 
@@ -44,44 +41,64 @@ def segment_loads(beacons: DataFrame) -> DataFrame:
     ).where(F.col("kbps").isNotNull() & (F.col("lt") > 0))
 
 
-def _ewma_batches(batches):
-    """Moving average over rows sorted by (session, time, segment), batch by batch.
+def _load_slices(loads: DataFrame, slice_rows: int) -> DataFrame:
+    """Segment loads in order, in arrays of at most ``slice_rows`` from one hour of one session."""
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(BUCKET_US))
+    in_order = Window.partitionBy("session_id", "hour").orderBy("timestamp", F.asc_nulls_last("sn"), "kbps")
+    numbered = loads.withColumn("hour", hour).withColumn("n", F.row_number().over(in_order))
+    return (
+        # The window's partitioning serves this grouping too.
+        numbered.groupBy("session_id", "hour", F.floor((F.col("n") - 1) / F.lit(slice_rows)).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "timestamp", "sn", "kbps"))).alias("loads"))
+        # A struct key also joins rows whose time or session is missing.
+        .select(F.struct("session_id", "hour", "part").alias("slice"), "loads")
+    )
+
+
+def _slice_starts(slices: DataFrame) -> DataFrame:
+    """The moving average with which each slice begins.
 
-    The running average is carried across Arrow batches, so memory stays at
-    one batch however many segments a session has.
+    Slices are summed up where they are; only the summaries of a session come
+    together.  Slices too short for a summary keep their values, at most one an
+    hour, and so do all slices of a session with impossible measurements.
     """
-    session, avg = None, 0
-    for pdf in batches:
-        sessions = pdf["session_id"].to_numpy()
-        kbps = pdf["kbps"].to_numpy(dtype=np.int64)
-        out = np.empty(len(kbps), dtype=np.int64)
-        for i in range(len(kbps)):
-            if sessions[i] != session:
-                session, avg = sessions[i], 0
-            k = int(kbps[i])
-            avg = k if avg == 0 else int(np.floor(0.7 * avg + 0.3 * k + 0.5))
-            out[i] = avg
-        yield pd.DataFrame(
-            {
-                "session_id": sessions,
-                "timestamp": pdf["timestamp"],
-                "segment_sn": pdf["sn"].astype("Float64").round().astype("Int64"),
-                "kbps": kbps,
-                "ewma_kbps": out,
-            }
-        )
+    values = F.transform("loads", lambda load: load["kbps"])
+    session = F.struct("slice.session_id").alias("session")
+    odd = slices.where(~smoothing.is_usual(values)).select(session).distinct().withColumn("odd", F.lit(True))
+    known = slices.select("slice", session, values.alias("values"), smoothing.summary(values).alias("summary")).join(odd, "session", "left")
+    kept = F.when(F.col("odd").isNotNull() | F.col("summary.steps").isNull(), F.col("values"))
+    chained = known.groupBy("session").agg(
+        F.sort_array(F.collect_list(F.struct("slice", kept.alias("values"), "summary"))).alias("slices")
+    )
+    starts = F.aggregate(
+        "slices",
+        F.array(F.lit(0).cast("long")),
+        lambda found, one: F.array_append(found, smoothing.average_after_slice(F.element_at(found, -1), one)),
+    )
+    return chained.select(F.explode(F.arrays_zip(F.col("slices.slice").alias("slice"), F.slice(starts, 1, F.size("slices")).alias("start"))).alias("s")).select("s.*")
 
 
-def throughput_ewma(beacons: DataFrame) -> DataFrame:
+def throughput_ewma(beacons: DataFrame, slice_rows: int = 256) -> DataFrame:
     """Per player session, each segment's throughput and the rounded moving average after it.
 
-    Segments are hash-partitioned by session and sorted within partitions;
-    one ordered pass per partition carries the average from row to row.
+    Loads are cut into slices of at most ``slice_rows``, which are stored.  The
+    average at each slice's start comes from short summaries of the slices
+    before it; then every slice is worked out by itself.
     """
-    ship_package(beacons.sparkSession)
     loads = segment_loads(beacons).select("session_id", "timestamp", "sn", "kbps")
-    ordered = loads.repartition("session_id").sortWithinPartitions("session_id", "timestamp", F.asc_nulls_last("sn"))
-    return ordered.mapInPandas(_ewma_batches, EWMA_SCHEMA)
+    slices = staged(_load_slices(loads, slice_rows), "segment-loads")
+    averages = smoothing.running_averages(F.transform("loads", lambda load: load["kbps"]), F.col("start"))
+    return (
+        slices.join(_slice_starts(slices), "slice")
+        .select("slice.session_id", F.explode(F.arrays_zip("loads", averages.alias("average"))).alias("row"))
+        .select(
+            "session_id",
+            "row.loads.timestamp",
+            F.round("row.loads.sn").cast("long").alias("segment_sn"),
+            "row.loads.kbps",
+            F.col("row.average").alias("ewma_kbps"),
+        )
+    )
 
 
 def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None) -> DataFrame:
@@ -162,9 +179,6 @@ def player_session_analytics(beacons: DataFrame, ewma: DataFrame | None = None)
     )
 
 
-BUCKET_US = 3600 * 1_000_000
-
-
 def stall_intervals(beacons: DataFrame) -> DataFrame:
     """Closed playback stalls: first opener after the previous stall end, to the next stall end.
 

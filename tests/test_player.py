@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 from sightline.operators import player
 
@@ -29,23 +30,57 @@ def beacons():
     return rows
 
 
-def test_ewma_matches_loop_across_small_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = player.throughput_ewma(spark.createDataFrame(beacons(), SCHEMA)).toPandas()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def smoothed(values):
+    avg, out = 0, []
+    for k in values:
+        avg = k if avg == 0 else math.floor(0.7 * avg + 0.3 * k + 0.5)
+        out.append(avg)
+    return out
+
+
+def test_moving_average_of_beacons(spark):
+    got = player.throughput_ewma(spark.createDataFrame(beacons(), SCHEMA)).toPandas()
     expected = []
     for s, n in (("p1", 40), ("p2", 25)):
-        avg = 0
-        for i in range(n):
-            kbps = math.floor((200000 + 7919 * (i % 11)) * 8 / (100 + 13 * (i % 7)) + 0.5)
-            avg = kbps if avg == 0 else math.floor(0.7 * avg + 0.3 * kbps + 0.5)
-            expected.append((s, i, kbps, avg))
+        kbps = [math.floor((200000 + 7919 * (i % 11)) * 8 / (100 + 13 * (i % 7)) + 0.5) for i in range(n)]
+        expected += [(s, i, k, avg) for i, (k, avg) in enumerate(zip(kbps, smoothed(kbps)))]
     got = got.sort_values(["session_id", "segment_sn"])
     assert list(zip(got.session_id, got.segment_sn, got.kbps, got.ewma_kbps)) == expected
 
 
+def test_moving_average_across_slices(spark):
+    """Long sessions in many slices equal the plain loop, whatever they hold."""
+    draw = random.Random(5)
+    sessions = {
+        "steady": [3000] * 700,
+        "one kbps apart": [3000 + i % 2 for i in range(700)],
+        "wild": [draw.randrange(1, 90000) for _ in range(900)],
+        "silent, then low": [0] * 300 + [draw.randrange(0, 4) for _ in range(500)],
+        "below zero": [draw.randrange(-3, 4) for _ in range(600)],
+        "beyond any network": [2**42] + [draw.randrange(0, 9000) for _ in range(400)],
+        "single": [7],
+        None: [draw.randrange(1, 5000) for _ in range(200)],
+    }
+    rows = [
+        # Made-up beacons: one byte in 8 ms is 1 kbps.
+        (s, "v", "ch", "segment_loaded", T0 + dt.timedelta(seconds=6 * i), {"segment_sn": str(i), "bytes": str(k), "load_time_ms": "8"})
+        for s, values in sessions.items()
+        for i, k in enumerate(values)
+    ]
+    table = spark.createDataFrame(rows, SCHEMA)
+    for slice_rows in (256, 90):
+        got = {}
+        for r in player.throughput_ewma(table, slice_rows).collect():
+            got.setdefault(r["session_id"], []).append((r["segment_sn"], r["kbps"], r["ewma_kbps"]))
+        assert {s: sorted(found) for s, found in got.items()} == {
+            s: list(zip(range(len(values)), values, smoothed(values))) for s, values in sessions.items()
+        }
+
+
+def test_moving_average_without_beacons(spark):
+    assert player.throughput_ewma(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
 def test_stall_intervals(spark):
     got = player.stall_intervals(spark.createDataFrame(beacons(), SCHEMA)).collect()
     assert len(got) == 1
