@@ -9,11 +9,12 @@ collected arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
 from sightline.operators import features
+from sightline.operators.as_of import latest_as_of
 
 WINDOW = "5 minutes"
 
@@ -72,8 +73,10 @@ def correlate_streams(cdn: DataFrame, beacons: DataFrame, chat: DataFrame, chall
     chat_w = chat.groupBy("channel_id", "user_id", F.window("ts", WINDOW).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    # A session's windows ask for their viewers' messages, not every message for all sessions of its sender.
+    asked = win.select("session_id", "channel_id", "window_start").join(pairs, "session_id")
     chat_s = (
-        chat_w.join(pairs, "user_id")
+        asked.join(chat_w, ["channel_id", "user_id", "window_start"])
         .groupBy("session_id", "channel_id", "window_start")
         .agg(F.sum("n").cast("long").alias("chat_messages"))
     )
@@ -132,21 +135,10 @@ def channel_features(cdn: DataFrame, dec: DataFrame, chat: DataFrame) -> DataFra
 
     # As-of join: each (session, window end) takes the session's latest decision
     # on the same channel at or before the window end.
-    marks = per_session.select(
-        "channel_id", "session_id", "window_start", F.col("window_end").alias("t"), F.lit(1).alias("kind")
-    )
-    d = dec.select(
-        "channel_id", "session_id", F.col("ts").alias("t"), F.lit(0).alias("kind"), "action", "score"
-    )
-    both = marks.unionByName(d, allowMissingColumns=True)
-    w = (
-        Window.partitionBy("channel_id", "session_id")
-        .orderBy("t", "kind", "score")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    latest = both.withColumn("latest", F.last("action", ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    adjusted = latest.groupBy("channel_id", "window_start").agg(
-        F.count_if(F.coalesce(F.col("latest"), F.lit("count")) == "count").alias("ccv_adjusted")
+    marks = per_session.select("channel_id", "session_id", "window_start", F.col("window_end").alias("ts"))
+    decisions = dec.where(F.col("action").isNotNull()).select("channel_id", "session_id", "ts", "score", "action")
+    adjusted = latest_as_of(marks, decisions, ["channel_id", "session_id"], "ts").groupBy("channel_id", "window_start").agg(
+        F.count_if(F.coalesce("latest.action", F.lit("count")) == "count").alias("ccv_adjusted")
     )
     msgs = chat.where(F.col("event_type") == "message").groupBy(
         "channel_id", F.window("ts", WINDOW).start.alias("window_start")

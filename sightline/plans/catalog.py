@@ -28,6 +28,7 @@ from sightline.operators import (
     retraining,
     review,
     rollups,
+    scorers,
     scoring,
     surges,
     upkeep,
@@ -197,6 +198,12 @@ def ensemble_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.ensemble_scores(features.session_features(_t(spark, folder).cdn_requests))
 
 
+def scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Both rule sets, the isolation forest and their ensemble, measured on moderators' verdicts."""
+    t = _t(spark, folder)
+    return scorers.compare_scorers(features.session_features(t.cdn_requests), t.session_reviews)
+
+
 def runbook_actions(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.runbook_actions(_t(spark, folder).decision_log)
 
