@@ -313,23 +313,32 @@ def consistency_features(cdn: DataFrame, window: str = "5 minutes") -> DataFrame
     CMCD ``mtp`` values (0 when none or mean 0); ``geo_consistency`` is the
     share of the window's requests from its most common country (1 if none).
     """
-    win = window_events(valid_requests(cdn), window, fields=("mtp", "country"))
-    df = win.withColumn("mtps", F.expr("filter(transform(ev, e -> e.mtp), x -> x IS NOT NULL)")).withColumn(
-        "countries",
-        F.expr("array_sort(filter(transform(ev, e -> e.country), c -> c IS NOT NULL AND length(c) > 0))"),
+    key = ("channel_id", "session_id", "window_start")
+    requests = valid_requests(cdn).select(
+        "channel_id", "session_id", F.window("ts", window).start.alias("window_start"), "request_id",
+        _FIELDS["country"]().alias("country"), _FIELDS["mtp"]().alias("mtp"),
     )
-    df = with_run_lengths(df, "countries", "country_counts").withColumn(
-        "mtp_mean", F.expr("try_divide(aggregate(mtps, 0D, (a, x) -> a + x), size(mtps))")
+    # Repeated deliveries of a request are identical and become one row.
+    per_country = requests.groupBy(*key, "request_id", "country", "mtp").agg(F.lit(1)).groupBy(*key, "country").agg(
+        F.count(F.lit(1)).alias("n"), F.count("mtp").alias("measured"), F.avg("mtp").alias("mean"), F.var_pop("mtp").alias("variance")
     )
-    sd = "sqrt(aggregate(mtps, 0D, (a, x) -> a + (x - mtp_mean) * (x - mtp_mean)) / size(mtps))"
-    mtp = f"IF(size(mtps) = 0 OR mtp_mean = 0, 0D, greatest(0D, 1D - {sd} / mtp_mean))"
-    geo = "IF(size(countries) = 0, 1D, array_max(country_counts) / size(ev))"
-    return df.select(
-        "channel_id",
-        "session_id",
-        "window_start",
-        F.expr(mtp).alias("cmcd_mtp_consistency"),
-        F.expr(geo).cast("double").alias("geo_consistency"),
+    # A window has as many parts as countries; spreads around their means add up to that around the common mean.
+    part = F.when(F.col("measured") > 0, F.struct("measured", "mean", "variance"))
+    windows = per_country.groupBy(*key).agg(
+        F.sum("n").alias("n"),
+        F.max(F.when(F.length("country") > 0, F.col("n"))).alias("top"),
+        F.sum("measured").alias("measured"),
+        F.try_divide(F.sum(F.col("measured") * F.col("mean")), F.sum("measured")).alias("mean"),
+        F.collect_list(part).alias("parts"),
+    )
+    spread = F.aggregate(
+        "parts", F.lit(0.0), lambda done, p: done + p["measured"] * (p["variance"] + F.pow(p["mean"] - F.col("mean"), F.lit(2.0)))
+    )
+    steadiness = F.lit(1.0) - F.sqrt(spread / F.col("measured")) / F.col("mean")
+    return windows.select(
+        *key,
+        F.when((F.col("measured") == 0) | (F.col("mean") == 0), 0.0).otherwise(F.greatest(F.lit(0.0), steadiness)).alias("cmcd_mtp_consistency"),
+        F.coalesce(F.col("top") / F.col("n"), F.lit(1.0)).alias("geo_consistency"),
     )
 
 
