@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
+from sightline.functions.ranking import numbered
 
 
 def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -479,14 +480,13 @@ def access_log_callers(lines: DataFrame, k: int = 10, min_count: int = 1000, mar
         .agg(F.count(F.lit(1)).alias("calls"))
     )
     # Every caller ranked above an over-limit caller is over the limit too, and
-    # every caller above a top-k caller is in the top k, so ranking only these
-    # candidates gives the global ranks without a single-partition sort of all.
+    # every caller above a top-k caller is in the top k, so the ranks among
+    # these candidates are the ranks among all.
     order = [F.desc("calls"), F.asc("caller")]
     head = calls.orderBy(*order).limit(k)
     candidates = head.unionByName(calls.where(F.col("calls") > min_count)).distinct()
-    w = Window.orderBy(*order)
-    return candidates.select(
-        "caller", "calls", F.row_number().over(w).cast("int").alias("rank"), (F.col("calls") > min_count).alias("over_limit")
+    return numbered(candidates, order, "rank").select(
+        "caller", "calls", F.col("rank").cast("int").alias("rank"), (F.col("calls") > min_count).alias("over_limit")
     )
 
 

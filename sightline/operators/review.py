@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
+from sightline.functions.ranking import numbered
 from sightline.operators.features import valid_requests
 from sightline.operators.reports import distinct_decisions, latest_review
 
@@ -103,6 +104,32 @@ def detection_quality_alerts(dec: DataFrame, reviews: DataFrame, rules=QUALITY_R
     )
 
 
+def manual_review_queue(dec: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Blocked sessions that nobody has judged since, riskiest first, with the evidence against them.
+
+    A session waits from its first block on.  Only a later verdict of bot or
+    legitimate takes it off the list.
+    """
+    waiting = distinct_decisions(dec.where(F.col("action") == "block")).groupBy("session_id").agg(
+        F.min("ts").alias("waiting_since"),
+        F.count(F.lit(1)).alias("block_decisions"),
+        F.max("score").alias("max_score"),
+        F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set("reasons"))))).alias("reasons"),
+        F.array_sort(F.collect_set("channel_id")).alias("channels"),
+    )
+    verdict = F.regexp_replace(F.lower("manual_review_result"), r"^\s+|\s+$", "").isin("bot", "legitimate")
+    reviewed = reviews.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.max(F.when(verdict, F.col("review_date"))).alias("judged_at")
+    )
+    open_cases = waiting.join(reviewed, "session_id", "left").where(
+        F.col("judged_at").isNull() | (F.col("judged_at") < F.col("waiting_since"))
+    )
+    return numbered(open_cases, [F.desc("max_score"), F.asc("waiting_since"), F.asc("session_id")]).select(
+        "position", "session_id", "waiting_since", "block_decisions", "max_score", "reasons", "channels",
+        F.coalesce("reviews", F.lit(0)).alias("reviews"),
+    )
+
+
 def cohort_detection_quality(dec: DataFrame, reviews: DataFrame, cdn: DataFrame) -> DataFrame:
     """Detection quality per quarter for each country and network type, with the gap to all viewers of the quarter."""
     first = valid_requests(cdn).groupBy("session_id").agg(
@@ -230,3 +257,18 @@ WITH {_LABELS}, l AS (
 ), r AS (SELECT *, tp / nullif(tp + fn, 0) AS recall, fp / nullif(fp + tn, 0) AS fpr FROM c)
 SELECT *, coalesce(threshold = min(threshold) FILTER (WHERE fpr <= 0.01) OVER (PARTITION BY model_version), false) AS recommended FROM r
 """
+
+MANUAL_REVIEW_QUEUE_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT * REPLACE (CAST(features AS VARCHAR) AS features) FROM decision_log WHERE action = 'block'
+), w AS (
+  SELECT session_id, min(ts) AS waiting_since, count(*) AS block_decisions, max(score) AS max_score,
+         list_sort(list_distinct(flatten(list(reasons)))) AS reasons, list_sort(list_distinct(list(channel_id))) AS channels
+  FROM d GROUP BY session_id
+)
+SELECT row_number() OVER (ORDER BY max_score DESC, waiting_since, session_id) AS position, w.*,
+       (SELECT count(*) FROM session_reviews r WHERE r.session_id = w.session_id) AS reviews
+FROM w WHERE NOT EXISTS (
+  FROM session_reviews r WHERE r.session_id = w.session_id AND r.review_date >= w.waiting_since
+   AND regexp_full_match(lower(r.manual_review_result), '\s*(bot|legitimate)\s*'))
+"""

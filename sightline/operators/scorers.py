@@ -165,6 +165,50 @@ def compare_scorers(
     return names.join(measured, "scorer", "left").fillna(0, ["bots", "legitimates"])
 
 
+def rule_ablation(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each rule of the detection job is worth: the same windows judged with one rule left out at a time.
+
+    All runs are columns of one pass.  Each session becomes one row before it
+    meets its verdict, and a handful of sums gives the nine rows of the result.
+    """
+    rules = scoring.stream_rules()
+    runs = {"none": rules} | {rule.reason: [r for r in rules if r is not rule] for rule in rules}
+    actions = features.select("session_id", *[C.action_from_score(scoring.rule_score(kept)).alias(run) for run, kept in runs.items()])
+    sessions = actions.groupBy("session_id").agg(
+        *[F.count_if(F.col(run) != F.col("none")).alias(f"{run}_changed") for run in runs],
+        *[F.bool_or(F.col(run).isin("challenge", "block")).alias(run) for run in runs],
+    )
+    judged = sessions.join(ml.session_labels(reviews), "session_id", "left")
+    bot, good = F.col("label") == 1, F.col("label") == 0
+    sums = judged.agg(*[
+        F.struct(
+            F.lit(run).alias("left_out"),
+            F.coalesce(F.sum(f"{run}_changed"), F.lit(0)).alias("windows_changed"),
+            F.count_if(F.col(run)).alias("flagged_sessions"),
+            F.count_if(F.col(run) & bot).alias("tp"),
+            F.count_if(F.col(run) & good).alias("fp"),
+            F.count_if(~F.col(run) & bot).alias("fn"),
+            F.count_if(~F.col(run) & good).alias("tn"),
+        ).alias(run)
+        for run in runs
+    ])
+
+    def recall(run: Column) -> Column:
+        return F.try_divide(run["tp"], run["tp"] + run["fn"])
+
+    def fpr(run: Column) -> Column:
+        return F.try_divide(run["fp"], run["fp"] + run["tn"])
+
+    one, everything = F.col("run"), F.col("none")
+    return sums.select("none", F.explode(F.array(*runs)).alias("run")).select(
+        "run.*",
+        recall(one).alias("recall"),
+        fpr(one).alias("fpr"),
+        (recall(everything) - recall(one)).alias("recall_lost"),
+        (fpr(everything) - fpr(one)).alias("fpr_saved"),
+    )
+
+
 def _scorer_comparison_sql() -> str:
     rules = scoring.stream_decisions_sql(SESSION_FEATURES_SQL)
     return f"""
@@ -199,3 +243,40 @@ LEFT JOIN n USING (scorer) LEFT JOIN a USING (scorer) LEFT JOIN m USING (scorer)
 
 # Reference SQL (DuckDB) for the comparison of the two rule sets.
 SCORER_COMPARISON_SQL = _scorer_comparison_sql()
+
+
+def _rule_ablation_sql() -> str:
+    names = [rule for rule, _, _ in scoring._STREAM_RULES_SQL]
+    runs = {"none": scoring._STREAM_RULES_SQL} | {
+        name: [rule for rule in scoring._STREAM_RULES_SQL if rule[0] != name] for name in names
+    }
+    windows = " UNION ALL ".join(
+        f"SELECT '{run}' AS left_out, f.*, {scoring._LADDER_SQL.format(s=scoring._rule_sql(rules)[0])} AS action FROM f"
+        for run, rules in runs.items()
+    )
+    return f"""
+WITH f AS ({SESSION_FEATURES_SQL}), w AS ({windows}), c AS (
+  SELECT w.left_out, count(*) FILTER (WHERE w.action != b.action) AS windows_changed
+  FROM w JOIN w b ON b.left_out = 'none' AND b.channel_id = w.channel_id AND b.session_id = w.session_id
+   AND b.window_start = w.window_start GROUP BY w.left_out
+), l AS (
+  SELECT session_id, lower(trim(arg_max_null(manual_review_result, (review_date, review_id)))) AS result
+  FROM session_reviews GROUP BY session_id
+), s AS (
+  SELECT left_out, session_id, bool_or(action IN ('challenge', 'block')) AS flagged FROM w GROUP BY left_out, session_id
+), n AS (
+  SELECT left_out, count(*) FILTER (WHERE flagged) AS flagged_sessions,
+         count(*) FILTER (WHERE flagged AND result = 'bot') AS tp, count(*) FILTER (WHERE flagged AND result = 'legitimate') AS fp,
+         count(*) FILTER (WHERE NOT flagged AND result = 'bot') AS fn,
+         count(*) FILTER (WHERE NOT flagged AND result = 'legitimate') AS tn
+  FROM s LEFT JOIN l USING (session_id) GROUP BY left_out
+), r AS (
+  SELECT *, tp / nullif(tp + fn, 0) AS recall, fp / nullif(fp + tn, 0) AS fpr FROM n
+)
+SELECT r.left_out, windows_changed, r.flagged_sessions, r.tp, r.fp, r.fn, r.tn, r.recall, r.fpr,
+       b.recall - r.recall AS recall_lost, b.fpr - r.fpr AS fpr_saved
+FROM r JOIN c USING (left_out) JOIN r b ON b.left_out = 'none'
+"""
+
+
+RULE_ABLATION_SQL = _rule_ablation_sql()

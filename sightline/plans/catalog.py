@@ -204,6 +204,16 @@ def scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return scorers.compare_scorers(features.session_features(t.cdn_requests), t.session_reviews)
 
 
+def rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return scorers.rule_ablation(features.session_features(t.cdn_requests), t.session_reviews)
+
+
+def manual_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return review.manual_review_queue(t.decision_log, t.session_reviews)
+
+
 def runbook_actions(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.runbook_actions(_t(spark, folder).decision_log)
 
