@@ -186,6 +186,12 @@ def batch_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(out, decision_jobs.batch_decisions(cdn))
 
 
+def backfill_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a decision, with its audit record, for every session window that has none."""
+    t, out = _t(spark, folder), scratch_path(spark, "backfill_decisions")
+    return decision_jobs.run_backfill(t.cdn_requests, t.decision_log, f"{out}/decisions", f"{out}/audit")
+
+
 def adjusted_viewers_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     return decision_jobs.adjusted_viewers_from_logs(_t(spark, folder).cdn_requests)
 
