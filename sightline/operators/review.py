@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import columns as C
+from sightline.functions.quantiles import percentiles
 from sightline.functions.ranking import numbered
 from sightline.operators.features import valid_requests
 from sightline.operators.reports import distinct_decisions, latest_review
+from sightline.session import staged
 
 FLAGGED = ("challenge", "block")
 
@@ -130,6 +132,49 @@ def manual_review_queue(dec: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+ENFORCED = {"suppress": "suppressed", "challenge": "challenged", "block": "blocked"}
+
+
+def transparency_report(cdn: DataFrame, actions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per month: sessions acted upon, how often moderators found that wrong, and how soon bots were stopped.
+
+    Repeated rows change nothing: every session becomes one row a month before
+    it is counted.  The time to a bot's first action counts in that action's month.
+    """
+    labels = latest_review(reviews).where(F.col("result").isin("bot", "legitimate"))
+
+    def month(at: str) -> Column:
+        return F.date_trunc("month", at).cast("date").alias("month")
+
+    requests = valid_requests(cdn)
+    audience = requests.select(month("ts"), "session_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("sessions"))
+    taken = actions.where(F.col("action").isin(*ENFORCED))
+    enforced = (
+        taken.groupBy(month("timestamp"), "session_id")
+        .agg(*[F.bool_or(F.col("action") == action).alias(name) for action, name in ENFORCED.items()])
+        .join(labels, "session_id", "left").groupBy("month")
+        .agg(
+            *[F.count_if(name).alias(name) for name in ENFORCED.values()],
+            F.count(F.lit(1)).alias("enforced"),
+            F.count("result").alias("reviewed"),
+            F.count_if(F.col("result") == "legitimate").alias("overturned"),
+        )
+    )
+    stopped = taken.groupBy("session_id").agg(F.min("timestamp").alias("acted")).join(labels.where("result = 'bot'"), "session_id", "left_semi")
+    seen = requests.join(stopped, "session_id", "left_semi").groupBy("session_id").agg(F.min("ts").alias("seen"))
+    delays = stopped.join(seen, "session_id").where(F.col("seen") <= F.col("acted")).select(
+        month("acted"), ((F.unix_micros("acted") - F.unix_micros("seen")) / 1e6).alias("seconds")
+    )
+    medians = percentiles(staged(delays, "delays"), ["month"], ["seconds"], (0.5,))
+    counts = ("sessions", *ENFORCED.values(), "enforced", "reviewed", "overturned")
+    return audience.join(enforced, "month", "full").join(medians, "month", "left").select(
+        "month",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
+        F.try_divide("overturned", "reviewed").alias("overturn_rate"),
+        F.col("seconds_0").alias("median_seconds_to_action"),
+    )
+
+
 def cohort_detection_quality(dec: DataFrame, reviews: DataFrame, cdn: DataFrame) -> DataFrame:
     """Detection quality per quarter for each country and network type, with the gap to all viewers of the quarter."""
     first = valid_requests(cdn).groupBy("session_id").agg(
@@ -272,3 +317,37 @@ FROM w WHERE NOT EXISTS (
   FROM session_reviews r WHERE r.session_id = w.session_id AND r.review_date >= w.waiting_since
    AND regexp_full_match(lower(r.manual_review_result), '\s*(bot|legitimate)\s*'))
 """
+
+TRANSPARENCY_REPORT_SQL = """
+WITH q AS (
+  SELECT DISTINCT session_id, ts FROM cdn_requests
+  WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND length(session_id) > 0 AND length(channel_id) > 0
+), e AS (
+  SELECT DISTINCT session_id, action, timestamp AS ts FROM enforcement_log WHERE action IN ('suppress', 'challenge', 'block')
+), l AS (
+  SELECT session_id, lower(trim(arg_max_null(manual_review_result, (review_date, review_id)))) AS result
+  FROM session_reviews GROUP BY session_id HAVING result IN ('bot', 'legitimate')
+), s AS (
+  SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT session_id) AS sessions FROM q GROUP BY 1
+), a AS (
+  SELECT CAST(date_trunc('month', ts) AS DATE) AS month,
+    count(DISTINCT session_id) FILTER (WHERE action = 'suppress') AS suppressed,
+    count(DISTINCT session_id) FILTER (WHERE action = 'challenge') AS challenged,
+    count(DISTINCT session_id) FILTER (WHERE action = 'block') AS blocked,
+    count(DISTINCT session_id) AS enforced,
+    count(DISTINCT session_id) FILTER (WHERE result IS NOT NULL) AS reviewed,
+    count(DISTINCT session_id) FILTER (WHERE result = 'legitimate') AS overturned
+  FROM e LEFT JOIN l USING (session_id) GROUP BY 1
+), f AS (
+  SELECT session_id, min(e.ts) AS acted, (SELECT min(q.ts) FROM q WHERE q.session_id = e.session_id) AS seen
+  FROM e WHERE session_id IN (SELECT session_id FROM l WHERE result = 'bot') GROUP BY session_id
+), m AS (
+  SELECT CAST(date_trunc('month', acted) AS DATE) AS month,
+         quantile_cont((epoch_us(acted) - epoch_us(seen)) / 1e6, 0.5) AS median_seconds_to_action
+  FROM f WHERE seen <= acted GROUP BY 1
+)
+SELECT month, coalesce(sessions, 0) AS sessions, coalesce(suppressed, 0) AS suppressed, coalesce(challenged, 0) AS challenged,
+       coalesce(blocked, 0) AS blocked, coalesce(enforced, 0) AS enforced, coalesce(reviewed, 0) AS reviewed,
+       coalesce(overturned, 0) AS overturned, overturned / nullif(reviewed, 0) AS overturn_rate, median_seconds_to_action
+FROM s FULL JOIN a USING (month) LEFT JOIN m USING (month)
+"""

@@ -215,6 +215,11 @@ def rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return scorers.rule_ablation(features.session_features(t.cdn_requests), t.session_reviews)
 
 
+def transparency_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return review.transparency_report(t.cdn_requests, t.enforcement_log, t.session_reviews)
+
+
 def manual_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return review.manual_review_queue(t.decision_log, t.session_reviews)
