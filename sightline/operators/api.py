@@ -130,7 +130,7 @@ def run_api_scoring(requests: DataFrame, decisions_path: str, rejects_path: str)
 
 # Reference SQL (DuckDB): the same validation with DuckDB's JSON types.
 def _api_sql() -> str:
-    from sightline.operators.scoring import _rule_sql
+    from sightline.operators.scoring import rule_sql
 
     num_text = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
     int_text = r"'^\s*[+-]?[0-9]+\s*$'"
@@ -185,7 +185,7 @@ def _api_sql() -> str:
         ("impossible_segment_ratio", 0.3, "unique_segments > 3 * greatest(1, CAST(trunc(reqs_per_min / 10) AS BIGINT))"),
         ("perfect_timing_pattern", 0.4, "cadence_std_ms = 0 AND reqs_per_min > 10"),
     ]
-    score, reasons = _rule_sql(rules)
+    score, reasons = rule_sql(rules)
     select = ",\n    ".join(f"{c} AS {n}" for n, c in cols.items())
     ladder = (
         "CASE WHEN raw >= 0.8 THEN 'block' WHEN raw >= 0.5 THEN 'challenge' WHEN raw >= 0.3 THEN 'suppress' "

@@ -246,12 +246,12 @@ SCORER_COMPARISON_SQL = _scorer_comparison_sql()
 
 
 def _rule_ablation_sql() -> str:
-    names = [rule for rule, _, _ in scoring._STREAM_RULES_SQL]
-    runs = {"none": scoring._STREAM_RULES_SQL} | {
-        name: [rule for rule in scoring._STREAM_RULES_SQL if rule[0] != name] for name in names
+    names = [rule for rule, _, _ in scoring.STREAM_RULES_SQL]
+    runs = {"none": scoring.STREAM_RULES_SQL} | {
+        name: [rule for rule in scoring.STREAM_RULES_SQL if rule[0] != name] for name in names
     }
     windows = " UNION ALL ".join(
-        f"SELECT '{run}' AS left_out, f.*, {scoring._LADDER_SQL.format(s=scoring._rule_sql(rules)[0])} AS action FROM f"
+        f"SELECT '{run}' AS left_out, f.*, {scoring.LADDER_SQL.format(s=scoring.rule_sql(rules)[0])} AS action FROM f"
         for run, rules in runs.items()
     )
     return f"""

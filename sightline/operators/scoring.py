@@ -212,7 +212,7 @@ FROM decision_log
 """
 
 
-def _rule_sql(rules: list[tuple[str, float, str]]) -> tuple[str, str]:
+def rule_sql(rules: list[tuple[str, float, str]]) -> tuple[str, str]:
     """(score, reasons) SQL for ordered (reason, weight, condition) rules."""
     # Weights are doubles (not exact decimals), added in rule order.
     total = "CAST(0.0 AS DOUBLE)"
@@ -222,13 +222,13 @@ def _rule_sql(rules: list[tuple[str, float, str]]) -> tuple[str, str]:
     return f"least(CAST(1.0 AS DOUBLE), {total})", f"list_filter([{reasons}], lambda x: x IS NOT NULL)"
 
 
-_V1_RULES_SQL = [
+V1_RULES_SQL = [
     ("datacenter_asn", 0.4, "asn_type = 'hosting'"),
     ("lockstep_cadence", 0.3, "cadence_std_ms < 10"),
     ("high_error_rate", 0.2, "non200_rate > 0.1"),
     ("cmcd_inconsistent", 0.25, "cmcd_bl_avg > 10000 AND non200_rate > 0.05"),
 ]
-_STREAM_RULES_SQL = [
+STREAM_RULES_SQL = [
     ("datacenter_asn", 0.4, "asn_type = 'hosting'"),
     ("lockstep_cadence", 0.3, "cadence_std_ms < 20"),
     ("high_error_rate", 0.2, "non200_rate > 0.1"),
@@ -238,29 +238,29 @@ _STREAM_RULES_SQL = [
     ("low_referrer_entropy", 0.1, "referrer_entropy < 0.5"),
     ("impossible_segment_ratio", 0.3, "unique_segments > 2 * reqs_per_min"),
 ]
-_LADDER_SQL = (
+LADDER_SQL = (
     "CASE WHEN {s} >= 0.8 THEN 'block' WHEN {s} >= 0.5 THEN 'challenge' WHEN {s} >= 0.3 THEN 'suppress' "
     "ELSE 'count' END"
 )
 
 
 def v1_rule_scores_sql(features_sql: str) -> str:
-    score, reasons = _rule_sql(_V1_RULES_SQL)
+    score, reasons = rule_sql(V1_RULES_SQL)
     return f"""
 WITH f AS ({features_sql}), s AS (SELECT *, {score} AS score, {reasons} AS reasons FROM f)
 SELECT channel_id, session_id, window_end, score, 0.9 AS confidence, reasons,
-       {_LADDER_SQL.format(s='score')} AS action, 'rules_v1.0' AS model_version
+       {LADDER_SQL.format(s='score')} AS action, 'rules_v1.0' AS model_version
 FROM s
 """
 
 
 def stream_decisions_sql(features_sql: str) -> str:
     """Stream-rule decisions (without the free-form feature map) over a features query."""
-    score, reasons = _rule_sql(_STREAM_RULES_SQL)
+    score, reasons = rule_sql(STREAM_RULES_SQL)
     return f"""
 WITH f AS ({features_sql}), s AS (SELECT *, {score} AS raw, {reasons} AS reasons FROM f)
 SELECT window_end AS ts, session_id, channel_id, round(raw, 3) AS score, 0.8 AS confidence, reasons,
-       {_LADDER_SQL.format(s='raw')} AS action, 'v2.0_advanced' AS model_version
+       {LADDER_SQL.format(s='raw')} AS action, 'v2.0_advanced' AS model_version
 FROM s
 """
 
@@ -275,14 +275,14 @@ V1_RULE_SCORES_SQL = v1_rule_scores_sql(_features_sql())
 
 
 def _ensemble_sql() -> str:
-    s1, r1 = _rule_sql(_STREAM_RULES_SQL)
-    s2, r2 = _rule_sql(_V1_RULES_SQL)
+    s1, r1 = rule_sql(STREAM_RULES_SQL)
+    s2, r2 = rule_sql(V1_RULES_SQL)
     return f"""
 WITH f AS ({_features_sql()}),
 s AS (SELECT *, {s1} AS s1, {s2} AS s2, {r1} AS r1, {r2} AS r2 FROM f),
 e AS (SELECT *, (CAST(0.5 AS DOUBLE) * s1 + CAST(0.5 AS DOUBLE) * s2) / CAST(1.0 AS DOUBLE) AS score FROM s)
 SELECT channel_id, session_id, window_end, score, 0.8 AS confidence,
-       list_sort(list_distinct(list_concat(r1, r2))) AS reasons, {_LADDER_SQL.format(s='score')} AS action,
+       list_sort(list_distinct(list_concat(r1, r2))) AS reasons, {LADDER_SQL.format(s='score')} AS action,
        'ensemble_2' AS model_version
 FROM e
 """

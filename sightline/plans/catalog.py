@@ -31,6 +31,7 @@ from sightline.operators import (
     scorers,
     scoring,
     surges,
+    telemetry,
     upkeep,
 )
 from sightline.plans import decisions as decision_jobs
@@ -122,6 +123,10 @@ def decode_cmcd(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.decode_cmcd(_t(spark, folder).cdn_requests)
 
 
+def cmcd_playback_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.cmcd_playback_validation(_t(spark, folder).cdn_requests)
+
+
 def resolve_session_key(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.resolve_session_key(_t(spark, folder).cdn_requests)
 
