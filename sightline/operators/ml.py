@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions import columns as C
 from sightline.functions.quantiles import percentiles
 from sightline.operators.features import FEATURE_COLUMNS
 from sightline.session import ship_package, staged
@@ -192,7 +193,7 @@ def anomaly_scores(features: DataFrame, trees: list[dict] | None = None, inputs=
 def session_labels(reviews: DataFrame) -> DataFrame:
     """Label per session from its latest review: bot 1, legitimate 0, else none."""
     latest = reviews.groupBy("session_id").agg(
-        F.lower(F.trim(F.max_by("manual_review_result", F.struct("review_date", "review_id")))).alias("result")
+        F.lower(C.trimmed(F.max_by("manual_review_result", F.struct("review_date", "review_id")))).alias("result")
     )
     return latest.select(
         "session_id",

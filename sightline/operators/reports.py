@@ -381,7 +381,7 @@ def false_positives_by_action(dec: DataFrame, reviews: DataFrame, as_of=None, da
 def latest_review(reviews: DataFrame) -> DataFrame:
     """Each session's latest review result, trimmed and lower-cased."""
     return reviews.groupBy("session_id").agg(
-        F.lower(F.trim(F.max_by("manual_review_result", F.struct("review_date", "review_id")))).alias("result")
+        F.lower(C.trimmed(F.max_by("manual_review_result", F.struct("review_date", "review_id")))).alias("result")
     )
 
 

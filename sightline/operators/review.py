@@ -119,7 +119,7 @@ def manual_review_queue(dec: DataFrame, reviews: DataFrame) -> DataFrame:
         F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set("reasons"))))).alias("reasons"),
         F.array_sort(F.collect_set("channel_id")).alias("channels"),
     )
-    verdict = F.regexp_replace(F.lower("manual_review_result"), r"^\s+|\s+$", "").isin("bot", "legitimate")
+    verdict = F.lower(C.trimmed("manual_review_result")).isin("bot", "legitimate")
     reviewed = reviews.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.max(F.when(verdict, F.col("review_date"))).alias("judged_at")
     )
